@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.snapshots import archive_rows, changed_rows
-from textlens.operators.terms import term_statistics, with_terms, with_words
+from textlens.operators.terms import term_statistics, with_words
 from textlens.operators.vocabulary import VocabularySettings, select_vocabulary
 from textlens.operators.word_lists import StopList
 from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable
 
-# Every document is given this term once, so its count is the number of documents.
+# The number of documents is stored as the document count of this term, which all of them hold.
 _EMPTY_TERM = ""
 
 
@@ -67,12 +67,10 @@ class RollingVocabulary:
         batch = period_start.toordinal()
         if self.vocabularies.find(batch):
             return
-        if batch < self.statistics.next_number() - 1:
-            raise ValueError(f"the period from {period_start} is older than one already counted")
-
-        terms = with_terms(with_words(petitions, self.stop_list), self.settings.max_words)
-        marked = terms.select(F.array_append("terms", _EMPTY_TERM).alias("terms"))
-        self.statistics.add(term_statistics(marked), batch)
+        words = with_words(petitions, self.stop_list)
+        documents = petitions.agg(F.count("*").alias("df")).withColumn("term", F.lit(_EMPTY_TERM))
+        counts = term_statistics(words, self.settings.max_words)
+        self.statistics.add(counts.unionByName(documents, allowMissingColumns=True), batch)
 
         totals = self.statistics.read()
         is_empty_term = F.col("term") == _EMPTY_TERM

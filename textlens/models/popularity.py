@@ -18,6 +18,7 @@ from textlens.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, Vocabul
 from textlens.operators.word_lists import StopList
 from textlens.sources.files import read_text, write_text
 from textlens.sources.tables import SCHEMAS
+from textlens.sources.versions import VersionedFolder
 
 
 class EmptyVocabularyError(ValueError):
@@ -95,7 +96,12 @@ class PopularityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PopularityModel:
-        """Read a saved model. It scores exactly as the original did."""
+        """Read a saved model, or the newest one of a job's ``model`` output.
+
+        It scores exactly as the original did.
+        """
+        if versions := VersionedFolder(spark, folder).versions():
+            folder = versions[-1].path
         stored = json.loads(read_text(spark, f"{folder}/settings.json"))
         settings = ModelSettings(
             VocabularySettings(**stored["vocabulary"]), ForestSettings(**stored["forest"])

@@ -31,7 +31,8 @@ def check_records(records: DataFrame) -> DataFrame:
     trimmed, and only rejected records keep their ``record_text``.
     """
     fields = F.col("fields")
-    raw = {name: csv_text.field_value(fields, position) for position, name in enumerate(FIELDS)}
+    texts = {f"{name}_text": csv_text.field_value(fields, i) for i, name in enumerate(FIELDS)}
+    raw = dict(zip(FIELDS, map(F.col, texts)))
     typed = raw | {name: read(raw[name]) for name, read in _READERS.items()}
 
     fault = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(FIELDS), "field_count")
@@ -41,13 +42,15 @@ def check_records(records: DataFrame) -> DataFrame:
 
     is_data = F.col("record_no") > 0
     is_rejected = F.col("reason").isNotNull()
+    outcome = F.when(is_rejected, REJECTED).when(is_data, VALID).otherwise(HEADER)
     return (
-        records.withColumn("fields", evaluated_once(csv_text.split_fields(F.col("record_text"))))
+        records.withColumn("fields", csv_text.split_fields(F.col("record_text")))
+        .withColumns(texts)
         .withColumns(typed)
         .withColumn("reason", F.when(is_data, fault))
         .select(
             *_PLACE,
-            F.when(is_rejected, REJECTED).when(is_data, VALID).otherwise(HEADER).alias("outcome"),
+            evaluated_once(outcome).alias("outcome"),
             "reason",
             F.when(is_rejected, F.col("record_text")).alias("record_text"),
             *FIELDS,

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -17,6 +16,8 @@ from textlens.functions.columns import array_literal
 
 # A search pass cuts a range of values into about 2 ** 12 cells.
 _CELL_BITS = 12
+# A range that is known to hold no more values than this is sorted by one task.
+_SORT_LIMIT = 100_000
 _RANGES_PER_PARTITION = 4
 
 
@@ -38,28 +39,48 @@ class ValueRange:
         shift = max((self.high - self.low).bit_length() - _CELL_BITS, 0)
         return F.when(self.holds(), F.shiftright(F.col(self.column).cast("bigint"), shift))
 
+    def value_at(self, rank: int) -> Column:
+        """Aggregate: the value at a rank, for a range that is small or holds only equal values."""
+        if self.low == self.high:
+            return F.lit(self.low)
+        return F.sort_array(F.collect_list(F.when(self.holds(), F.col(self.column))))[rank - 1]
+
 
 def value_range(df: DataFrame, column: str) -> ValueRange:
     """Count and bound the non-null values of an integer column."""
     return ValueRange(column, *df.agg(F.count(column), F.min(column), F.max(column)).first())
 
 
-def values_at_ranks(df: DataFrame, wanted: Sequence[tuple[ValueRange, int]]) -> list[int]:
+def values_at_ranks(
+    df: DataFrame, wanted: Sequence[tuple[ValueRange, int]], sort_limit: int = _SORT_LIMIT
+) -> list[int]:
     """For each range and rank, find the value at that ascending position, counted from 1.
 
-    Nothing is sorted. Each pass counts the rows per cell of every open range and narrows it to
-    the cell that holds the rank, so 64-bit values take six passes at most and dense ids two or
-    three. Only cell counts are shuffled, and the ranges are pushed down to the scan.
+    Each pass counts the rows per cell of every large range and narrows it to the cell that holds
+    the rank. That shuffles only counts, and the ranges are pushed down to the scan. Once a range
+    is known to hold few values, or only equal ones, the rank is read off. A trillion evenly spread
+    ids need two such passes, and no 64-bit values need more than six.
     """
     for values, rank in wanted:
         if not 1 <= rank <= values.count:
             raise ValueError(f"{values.column} has no rank {rank} among {values.count} values")
         if not isinstance(values.low, int):
             raise TypeError(f"exact ranks need an integer column, and {values.column} is none")
-    while open_ranges := {values for values, _ in wanted if values.low < values.high}:
-        cells = _cells(df, list(open_ranges))
+
+    def undecided() -> set[ValueRange]:
+        return {values for values, _ in wanted if values.low < values.high}
+
+    while large := [values for values in undecided() if values.count > sort_limit]:
+        cells = _cells(df, large)
         wanted = [_narrow(cells.get(values, [values]), rank) for values, rank in wanted]
-    return [values.low for values, _ in wanted]
+    if not undecided():
+        return [values.low for values, _ in wanted]
+    picks = [values.value_at(rank) for values, rank in wanted]
+    return list(_within(df, undecided()).agg(*picks).first())
+
+
+def _within(df: DataFrame, ranges: Iterable[ValueRange]) -> DataFrame:
+    return df.where(reduce(or_, (values.holds() for values in ranges)))
 
 
 def _cells(df: DataFrame, ranges: list[ValueRange]) -> dict[ValueRange, list[ValueRange]]:
@@ -69,14 +90,14 @@ def _cells(df: DataFrame, ranges: list[ValueRange]) -> dict[ValueRange, list[Val
         for values in ranges
     ]
     counted = (
-        df.where(reduce(or_, (values.holds() for values in ranges)))
+        _within(df, ranges)
         .select(F.posexplode(F.array(*placements)).alias("range", "placed"))
         .where(F.col("placed.cell").isNotNull())
         .groupBy("range", "placed.cell")
         .agg(F.count("*"), F.min("placed.value"), F.max("placed.value"))
         .collect()
     )
-    cells = defaultdict(list)
+    cells = {values: [] for values in ranges}
     for index, _, count, low, high in sorted(counted):
         cells[ranges[index]].append(ValueRange(ranges[index].column, count, low, high))
     return cells

@@ -23,47 +23,56 @@ def with_terms(df: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
 
     Terms bridge whatever cleaning dropped between two words, but never two rows.
     """
-    by_length, columns = _terms_by_length(df, max_words)
-    return by_length.select(*df.columns, F.concat(*columns).alias("terms"))
+    by_length = {1: "words"} | {n: f"_terms_of_{n}" for n in range(2, max_words + 1)}
+    extended = df
+    for n in range(2, max_words + 1):
+        extended = NGram(n=n, inputCol="words", outputCol=by_length[n]).transform(extended)
+    return extended.select(*df.columns, F.concat(*by_length.values()).alias("terms"))
 
 
 def term_occurrences(df: DataFrame, *keep: str, max_words: int = MAX_TERM_WORDS) -> DataFrame:
     """One row per ``term`` of ``words``, with its length and the position of its first word."""
-    by_length, columns = _terms_by_length(df, max_words)
-    groups = [
-        F.struct(F.lit(length).alias("n_words"), F.col(column).alias("_terms"))
-        for length, column in enumerate(columns, start=1)
-    ]
+    starts = df.select(*keep, F.posexplode(_runs(max_words)).alias("pos", "run"))
+    cells = [cell for n in range(1, max_words + 1) for cell in (F.lit(n), _term("run", n))]
     return (
-        by_length.select(*keep, F.inline(F.array(*groups)))
-        .select(*keep, "n_words", F.posexplode("_terms").alias("pos", "term"))
+        starts.select(*keep, "pos", F.stack(F.lit(max_words), *cells).alias("n_words", "term"))
+        .where(F.col("term").isNotNull())
+        .select(*keep, "n_words", "pos", "term")
     )
 
 
-def term_statistics(df: DataFrame, column: str = "terms") -> DataFrame:
-    """Per ``term`` of an array column, its occurrences ``cf`` and the rows ``df`` that hold it.
+def term_statistics(df: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
+    """Per ``term`` of ``words``, its occurrences ``cf`` and the number of rows ``df`` with it.
 
-    Sorting a row's terms puts its repeats side by side, so both counts come from one partially
-    aggregated shuffle by term, and no row id is shuffled.
+    Sorting a row's runs of words puts those that begin with the same term side by side, so a
+    comparison with the previous run tells whether a term is new in its row. Both counts then come
+    from one partially aggregated shuffle by term, without row ids. No term spans a null word.
     """
-    no_term = F.lit(None).cast("string")
+    runs = (
+        df.select(F.sort_array(_runs(max_words)).alias("run"))
+        .withColumn("previous", F.concat(F.array(F.lit(None)), "run"))
+        .select(F.inline(F.arrays_zip("run", "previous")))
+    )
+    cells, is_repeat = [], F.lit(True)
+    for n in range(1, max_words + 1):
+        is_repeat &= F.col(f"run.word{n}").eqNullSafe(F.col(f"previous.word{n}"))
+        cells += [_term("run", n), is_repeat]
     return (
-        df.select(F.sort_array(column).alias("term"))
-        .withColumn("previous", F.array_prepend("term", no_term))
-        .select(F.inline(F.arrays_zip("term", "previous")))
+        runs.select(F.stack(F.lit(max_words), *cells).alias("term", "is_repeat"))
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(
-            F.count("*").alias("cf"),
-            F.count_if(~F.col("term").eqNullSafe(F.col("previous"))).alias("df"),
-        )
+        .agg(F.count("*").alias("cf"), F.count_if(~F.col("is_repeat")).alias("df"))
     )
 
 
-def _terms_by_length(df: DataFrame, max_words: int) -> tuple[DataFrame, list[str]]:
-    """Add an array column for each term length, and name these columns from the shortest on."""
-    columns = ["words"]
-    for length in range(2, max_words + 1):
-        columns.append(f"_terms_of_{length}")
-        df = NGram(n=length, inputCol="words", outputCol=columns[-1]).transform(df)
-    return df, columns
+def _runs(max_words: int) -> Column:
+    """For each of ``words``, a struct of it and its successors, null beyond the end."""
+    words = F.col("words")
+    shifted = [F.slice(words, n, F.size(words)).alias(f"word{n}") for n in range(1, max_words + 1)]
+    return F.arrays_zip(*shifted)
+
+
+def _term(run: str, n_words: int) -> Column:
+    """The first words of a run, space-joined; null if one of them is."""
+    parts = [part for n in range(1, n_words + 1) for part in (F.lit(" "), F.col(f"{run}.word{n}"))]
+    return F.concat(*parts[1:])

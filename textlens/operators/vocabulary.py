@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from textlens.execution import local_table
 from textlens.functions.statistics import inverse_document_frequency
-from textlens.operators.terms import MAX_TERM_WORDS, term_statistics, with_terms
+from textlens.operators.terms import MAX_TERM_WORDS, term_statistics
 
 VOCABULARY_SCHEMA = (
     "term string, term_index int, cf bigint, df bigint, n_docs bigint, "
@@ -20,9 +20,6 @@ VOCABULARY_SCHEMA = (
 # A vocabulary is sent to every task, so its size has a hard limit.
 MAX_VOCABULARY_SIZE = 500_000
 
-# Stands in for a rare word. No real word contains it.
-_GAP = "|"
-
 
 @dataclass(frozen=True)
 class VocabularySettings:
@@ -73,13 +70,8 @@ def fit_vocabulary(
     most multi-word terms occur only once, as in long texts.
     """
     n_docs = df.agg(F.count("*")).scalar()
-    words = df.select("words")
-    if prune:
-        words = words.select(_with_gaps(words, settings).alias("words"))
-    statistics = term_statistics(with_terms(words, settings.max_words))
-    if prune:
-        statistics = statistics.where(~F.col("term").contains(_GAP))
-    return select_vocabulary(statistics, n_docs, settings)
+    words = df.select(_frequent_words_only(df, settings).alias("words")) if prune else df
+    return select_vocabulary(term_statistics(words, settings.max_words), n_docs, settings)
 
 
 def select_vocabulary(
@@ -107,21 +99,21 @@ def _commonest(statistics: DataFrame, min_df: int, limit: int) -> DataFrame:
     return statistics.where(F.col("df") >= min_df).orderBy(F.desc("cf"), "term").limit(limit)
 
 
-def _with_gaps(df: DataFrame, settings: VocabularySettings) -> Column:
-    """``words`` with a gap for each word that is too rare to be part of any vocabulary term.
+def _frequent_words_only(df: DataFrame, settings: VocabularySettings) -> Column:
+    """``words`` with a null for each word that is too rare to be part of any vocabulary term.
 
     No term is more frequent than any of its words. A word that is rarer than ``max_features``
     single words can thus neither enter the vocabulary nor stand in a term that does.
     """
     limit = 10 * settings.max_features
-    leaders = _commonest(term_statistics(df, "words"), settings.min_df, limit).collect()
+    leaders = _commonest(term_statistics(df, max_words=1), settings.min_df, limit).collect()
     least_cf = leaders[settings.max_features - 1].cf if len(leaders) >= settings.max_features else 0
     frequent = [word.term for word in leaders if word.cf >= least_cf]
     if len(frequent) == limit:
         # So many words tie at the cut that some were not fetched. Count them all.
         return F.col("words")
-    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in [_GAP, *frequent])
-    return F.expr(f"transform(words, word -> if(word IN ({listed}), word, '{_GAP}'))")
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in frequent) or "NULL"
+    return F.expr(f"transform(words, word -> if(word IN ({listed}), word, NULL))")
 
 
 def preview_vocabulary(vocabulary: DataFrame, n: int = 10) -> DataFrame:

@@ -40,6 +40,14 @@ class StopList:
         rows = [(word, ENGLISH) for word in english] + [(word, CUSTOM) for word in custom]
         return cls(local_table(spark, rows, SCHEMAS["stop_words"]))
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> StopList:
+        """Read a ``.parquet`` table, or add a text file's lines to Spark's English stop words."""
+        if path.endswith(".parquet"):
+            return cls(spark.read.parquet(path))
+        custom = spark.read.text(path).toDF("word").withColumn("list_name", F.lit(CUSTOM))
+        return cls(cls.of(spark).table.unionByName(custom))
+
     def only(self, list_name: str) -> StopList:
         """The entries of one list."""
         return replace(self, table=self.table.where(F.col("list_name") == list_name))
@@ -81,6 +89,13 @@ class Blocklist:
         """A blocklist of the given fragments."""
         return cls(local_table(spark, zip(fragments), SCHEMAS["blocked_fragments"]))
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Blocklist:
+        """Read a ``.parquet`` table, or a text file with one fragment per line."""
+        if path.endswith(".parquet"):
+            return cls(spark.read.parquet(path))
+        return cls(spark.read.text(path).toDF("fragment"))
+
     def fragments(self) -> DataFrame:
         """The non-empty fragments, possibly with repeats."""
         return self.table.select("fragment").where(F.col("fragment") != "")

@@ -26,19 +26,18 @@ class AppendTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self.spark.read.parquet(*(version.path for version in self._existing_versions()))
+        return self.scan(*self._existing_versions())
 
     def earlier(self, rows: DataFrame, column: str, batch: int) -> DataFrame:
         """The rows stored before ``batch`` whose ``column`` lies in the range that ``rows`` span.
 
         If the column rises with time, Parquet statistics then skip most of the stored files.
         """
-        paths = [version.path for version in self.versions() if version.number < batch]
-        if not paths:
+        versions = [version for version in self.versions() if version.number < batch]
+        if not versions:
             return rows.limit(0)
         low, high = rows.agg(F.min(column), F.max(column)).first()
-        stored = self.spark.read.schema(rows.schema).parquet(*paths)
-        return stored.where(F.col(column).between(low, high))
+        return self.scan(*versions).where(F.col(column).between(low, high)).select(rows.columns)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
         """One row for each non-null ``key`` of ``rows`` that no earlier batch has stored.
@@ -52,8 +51,8 @@ class AppendTable(VersionedFolder):
 class _MergedTable(VersionedFolder, ABC):
     """A full version and the deltas since, merged by key.
 
-    After ``max_deltas`` deltas the merged table is written out in full, which keeps reading
-    cheap. With ``max_deltas=0`` every version is a plain, complete Parquet table.
+    Beyond ``max_deltas`` deltas the table is compacted, which keeps reading cheap. With
+    ``max_deltas=0`` the newest version is always a plain, complete Parquet table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_deltas: int = 16):
@@ -63,21 +62,20 @@ class _MergedTable(VersionedFolder, ABC):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._scan(_since_last_full(self._existing_versions()))
+        parts = [self.scan(version) for version in _since_last_full(self._existing_versions())]
         return parts[0] if len(parts) == 1 else self._merge(parts)
 
+    def compact(self) -> None:
+        """Write the current rows out in full, so that readers need none of the earlier versions."""
+        self.write(self.read(), self.latest().number, FULL)
+
     def _store(self, rows: DataFrame, batch: int) -> None:
-        live = _since_last_full(self.versions())
-        if not live:
-            self.write(rows, batch, FULL)
-        elif len(live) <= self.max_deltas:
-            self.write(rows, batch, DELTA)
-        else:
-            self.write(self._merge([*self._scan(live), rows]), batch, FULL)
-
-    def _scan(self, versions: list[Version]) -> list[DataFrame]:
-        schema = self.spark.read.parquet(versions[0].path).schema
-        return [self.spark.read.schema(schema).parquet(version.path) for version in versions]
+        if not self.find(batch):
+            if batch < self.next_number():
+                raise ValueError(f"batch {batch} is older than one that {self.folder} already holds")
+            self.write(rows, batch, DELTA if self.versions() else FULL)
+        if len(_since_last_full(self.versions())) > 1 + self.max_deltas:
+            self.compact()
 
     @abstractmethod
     def _merge(self, parts: list[DataFrame]) -> DataFrame:

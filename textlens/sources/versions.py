@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from textlens.sources.files import list_names, write_text
 
@@ -34,6 +35,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._schema: StructType | None = None
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -53,8 +55,9 @@ class VersionedFolder:
 
     def publish(self, number: int, write: Callable[[str], None], kind: str = FULL) -> Version:
         """Have ``write`` fill a new subfolder as version ``number``, unless that one exists."""
-        if finished := self.find(number):
-            return finished
+        for finished in self.versions():
+            if (finished.number, finished.kind) == (number, kind):
+                return finished
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         version = self._version(name)
         write(version.path)
@@ -64,7 +67,14 @@ class VersionedFolder:
     def write(self, rows: DataFrame, number: int, kind: str = FULL) -> DataFrame:
         """Publish ``rows`` as Parquet and return what version ``number`` holds."""
         version = self.publish(number, rows.write.parquet, kind)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+        self._schema = rows.schema
+        return self.scan(version)
+
+    def scan(self, *versions: Version) -> DataFrame:
+        """Read Parquet versions as one table. All versions of a folder share one schema."""
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(versions[0].path).schema
+        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
     def _existing_versions(self) -> list[Version]:
         versions = self.versions()

@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textlens.execution import cached
 from textlens.sources.stored_tables import UpsertTable
 
 
@@ -62,6 +61,4 @@ class AggregateJob(StreamJob):
         if self.table.find(batch):
             # The state store advances only when a batch is read to its end, even a repeated one.
             rows.write.format("noop").mode("append").save()
-            return
-        with cached(rows) as changed:
-            self.table.upsert(changed, batch)
+        self.table.upsert(rows, batch)
