@@ -28,10 +28,10 @@ TOKENS = [
     *"학교 급식 도로 안전 개선 강화 회의 의사 법 합니다 합니다. 합니다.. 가나다라마바사아자차".split(),
     *"가나다라마바사아자차카 The the. (the) and no no. cat cats Cat's dogs glass s's it's".split(),
     *"2019 １２ 1's 3.14 e-mail a_b ÉCOLE école 50% a.b a+b ?! ② Ⅲ null NaN".split(),
-    *['"quoted"', "a,b", "back\\slash", "𠮟𠮟", "🙏" * 10, "ｚｚ", "넓은　칸", "no break"],
+    *['"quoted"', "a,b", "back\\slash", "𠮟𠮟", "🙏" * 10, "ｚｚ", "넓은\u3000칸", "no break"],
 ]
 SEPARATORS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", "\f", "\r"]
-BLANK_TITLES = [None, "", " ", " \t\n", "　"]
+BLANK_TITLES = [None, "", " ", " \t\n", "\u3000"]
 CATEGORIES = [None, "", "교육", "교육 ", "교통", "안전, 환경"]
 EDGE_VOTES = [None, -1, 0, 100, 101, 200_000, 200_001, 3_000_000]
 

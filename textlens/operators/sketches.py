@@ -40,6 +40,8 @@ def frequent_terms(
             F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Spark cannot combine zero sketches. A constant key gives no row at all for empty input.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("total").alias("total"),
