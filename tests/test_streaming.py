@@ -15,6 +15,7 @@ from tests.comparison import assert_rows, rows_of
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators import ingest
+from textlens.plans import streams
 from textlens.plans.board_data import BoardData
 from textlens.sources.csv_records import read_lines
 from textlens.sources.tables import read_feed
@@ -200,3 +201,17 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
         job.catch_up(read_lines(spark.readStream, str(inbox)))
     assert_rows(job.result().drop("file_name"), [(2, 2, 0, 1, 150), (2, 1, 1, 1, 170)])
     assert_rows(job.petitions.read().select("title"), [("x\ny",), ("z",), ("x",)])
+
+
+def test_streamed_scores_cover_every_snapshot(spark, sample_dir):
+    board = brute_force.Board(sample_dir)
+    known = {term for term, _, _ in board.vocabulary(board.train)}
+    titles = {row.snapshot_id: row.title for row in board.table("petition_snapshots")}
+    scores = streams.stream_popularity_scoring(spark, sample_dir).toPandas()
+    scores["title"] = scores.snapshot_id.map(titles)
+
+    assert sorted(scores.snapshot_id) == sorted(titles)
+    assert list(scores.n_known) == [len(known.intersection(board.terms(t))) for t in scores.title]
+    assert (scores.predicted == (scores.probability > 0.5)).all()
+    assert scores.groupby("title").probability.nunique().max() == 1
+    assert scores.probability[scores.n_known == 0].nunique() == 1

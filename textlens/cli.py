@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from textlens.plans import (
     forecasts,
     modelling,
     preparation,
+    streams,
     titles,
 )
 from textlens.plans.board_data import BoardData
@@ -40,7 +42,16 @@ from textlens.streaming.scoring import PopularityScoring
 from textlens.streaming.title_runs import TitleRuns
 from textlens.streaming.weekly_terms import WeeklyTerms
 
-QUERY_MODULES = (exports, preparation, titles, features, forecasts, board_reports, modelling)
+QUERY_MODULES = (
+    exports,
+    preparation,
+    titles,
+    features,
+    forecasts,
+    board_reports,
+    modelling,
+    streams,
+)
 
 # Each streaming job with the option that it cannot do without.
 STREAMS = {
@@ -71,11 +82,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(options.command), options).show(truncate=40)
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
+def available_queries(
+    modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made queries by name: the functions that take a session and a data folder."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

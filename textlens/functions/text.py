@@ -51,6 +51,28 @@ def tokens_up_to(token_list: Column | str, max_length: int) -> Column:
     return F.filter(token_list, lambda token: F.length(token) <= max_length)
 
 
+def tokens_except(token_list: str, unwanted: Iterable[str]) -> Column:
+    """The tokens that are not ``unwanted``. Unlike with ``array_except``, repeats stay."""
+    return F.expr(f"filter(`{token_list}`, token -> NOT {_token_is_among(unwanted)})")
+
+
+def tokens_or_null(token_list: str, wanted: Iterable[str]) -> Column:
+    """The tokens with a null in the place of each that is not ``wanted``."""
+    return F.expr(f"transform(`{token_list}`, token -> if({_token_is_among(wanted)}, token, NULL))")
+
+
+def _token_is_among(values: Iterable[str]) -> str:
+    """A hash-set lookup as SQL, which reaches the JVM in one call where ``isin`` takes thousands.
+
+    Values with characters that SQL treats specially are given as bytes, so none needs escaping.
+    """
+    literals = [
+        f"string(X'{value.encode().hex()}')" if set(value) & set("'\\$") else f"'{value}'"
+        for value in values
+    ]
+    return f"(token IN ({', '.join(literals)}))" if literals else "false"
+
+
 def words(token_list: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """The words inside a list of tokens, in order."""
     return F.regexp_extract_all(join_tokens(token_list), F.lit(pattern), 0)

@@ -1,4 +1,8 @@
-"""What the models share: the layout of their training rows and the form of their predictions."""
+"""What the models share: the layout of their training rows and the form of their predictions.
+
+Training rows are always checkpointed first. A learner passes over them many times, and would
+otherwise send the whole text-processing plan, vocabulary included, along with every task.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.execution import materialize
+
 # Trains a classifier on a table with ``features`` and a 0/1 ``label``.
 Learner = Callable[[DataFrame], ProbabilisticClassificationModel]
 
@@ -25,7 +31,12 @@ def dealt_by_key(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     the same whatever the input's order and the cluster's size.
     """
     partitions = max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Lay training rows out in partitions of even size, for a learner that draws no samples."""
+    return materialize(rows.hint("rebalance"))
 
 
 def binary_label() -> Column:

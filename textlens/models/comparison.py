@@ -9,7 +9,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.execution import cached, in_parallel, materialize
+from textlens.execution import in_parallel, materialize
 from textlens.models.common import Learner, predict
 from textlens.models.forest import fit_forest
 from textlens.models.linear import fit_logistic
@@ -36,16 +36,14 @@ def compare_classifiers(
     ``majority`` always guesses the commoner training label, 0 on a tie. If the training rows have
     only one label, there is nothing to learn and every model guesses it.
     """
-    with cached(train) as rows:
-        n_rows, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        commoner = int(2 * positives > n_rows)
-        guess = test.withColumns({"probability": F.lit(1.0 * commoner), "predicted": F.lit(commoner)})
+    n_rows, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    commoner = F.lit(int(2 * positives > n_rows))
+    guess = test.withColumns({"probability": commoner.cast("double"), "predicted": commoner})
 
-        def learn(fit: Learner) -> DataFrame:
-            return predict(fit(rows), test) if 0 < positives < n_rows else guess
-
-        learned = in_parallel(train.sparkSession, learn, learners.values())
+    def learn(fit: Learner) -> DataFrame:
+        return predict(fit(train), test) if 0 < positives < n_rows else guess
 
+    learned = in_parallel(train.sparkSession, learn, learners.values())
     outcomes = [
         scored.select(F.lit(name).alias("model"), "label", "probability", "predicted")
         for name, scored in [("majority", guess), *zip(learners, learned)]

@@ -28,6 +28,17 @@ class ForestSettings:
     balanced: bool = False
 
 
+class _Forest(RandomForestClassificationModel):
+    """A forest that wraps its trees on request. PySpark's spends 6,000 JVM calls on that per fit."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def fit_forest(
     vectors: DataFrame, settings: ForestSettings = ForestSettings(), key: str = "article_id"
 ) -> RandomForestClassificationModel:
@@ -41,7 +52,7 @@ def fit_forest(
     rows = vectors.select(key, "features", binary_label(), weight.alias("weight"))
     # MLlib checkpoints the rows' places in the trees, once it has a folder to do so in.
     shared_folder(vectors.sparkSession)
-    learner = RandomForestClassifier(
+    learner = _ForestLearner(
         numTrees=settings.trees,
         seed=settings.seed,
         maxDepth=settings.max_depth,

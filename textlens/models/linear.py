@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.execution import local_table
-from textlens.models.common import binary_label
+from textlens.models.common import binary_label, packed
 from textlens.operators.vectors import NO_TERM
 from textlens.operators.vocabulary import Vocabulary
 
@@ -28,7 +28,7 @@ def fit_logistic(
     learner = LogisticRegression(
         regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=_MAX_ITERATIONS
     )
-    model = learner.fit(vectors.select("features", binary_label()))
+    model = learner.fit(packed(vectors.select("features", binary_label())))
     if model.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"logistic regression did not converge in {_MAX_ITERATIONS} iterations")
     return model
@@ -69,4 +69,5 @@ def predict_log_votes(
         standardization=False,
         solver="l-bfgs",
     )
-    return learner.fit(train).transform(test.withColumn("baseline", F.lit(baseline)))
+    model = learner.fit(packed(train.select("features", "log_votes")))
+    return model.transform(test.withColumn("baseline", F.lit(baseline)))

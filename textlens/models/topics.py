@@ -82,4 +82,4 @@ def _assign(model: LDAModel, counts: DataFrame) -> DataFrame:
     mixed = model.transform(counts).withColumn("mixture", vector_to_array("mixture"))
     largest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     has_terms = F.size(known_indices("counts")) > 0
-    return mixed.withColumn("topic", F.when(has_terms, largest).otherwise(NO_TOPIC))
+    return mixed.withColumn("topic", F.coalesce(F.when(has_terms, largest), F.lit(NO_TOPIC)))

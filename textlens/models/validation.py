@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.execution import cached, in_parallel, local_table
+from textlens.execution import cached, in_parallel, local_table, materialize
 from textlens.models.common import Learner, predict
 from textlens.models.forest import fit_forest
 from textlens.models.popularity import EmptyVocabularyError, ModelSettings, PopularityModel
@@ -36,15 +36,15 @@ def fold_scores(
     The vectors were fitted before folding, so held-out titles have shaped the vocabulary a little.
     :func:`out_of_fold_predictions` avoids that.
     """
-    with cached(assign_folds(vectors, key, folds, seed)) as rows:
-        n_rows = _count_for_folds(rows, folds)
+    rows = assign_folds(materialize(vectors.select(key, "features", "label")), key, folds, seed)
+    n_rows = _count_for_folds(rows, folds)
 
-        def score(fold: int) -> tuple:
-            model = fit(rows.where(F.col("fold") != fold))
-            held = accuracy(predict(model, rows.where(F.col("fold") == fold))).first()
-            return fold, n_rows - held.n_scored, held.n_scored, held.n_correct
+    def score(fold: int) -> tuple:
+        model = fit(rows.where(F.col("fold") != fold))
+        held = accuracy(predict(model, rows.where(F.col("fold") == fold))).first()
+        return fold, n_rows - held.n_scored, held.n_scored, held.n_correct
 
-        counts = in_parallel(rows.sparkSession, score, range(folds))
+    counts = in_parallel(rows.sparkSession, score, range(folds))
     schema = "fold int, n_fit bigint, n_held bigint, n_correct bigint"
     scores = local_table(rows.sparkSession, counts, schema)
     scores = scores.withColumn("accuracy", F.col("n_correct") / F.col("n_held"))

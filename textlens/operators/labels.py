@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.execution import cached, local_table
+from textlens.execution import local_table, materialize
 from textlens.functions.columns import array_literal, sum_if
 
 # A petition above this many votes is owed an answer.
@@ -111,31 +111,25 @@ def trim_outliers(
     Returns one row per pass; the last ``cutoff`` is an upper bound that the data itself suggests.
     The table is read once, and each pass aggregates only its distinct values with their counts.
     """
-    passes = []
-    with cached(_frequencies(df.where(F.col(measure) > low), measure)) as frequencies:
-        smallest = frequencies.agg(F.min("value")).first()[0]
-        ceiling = math.inf
-        n, mean, stddev = _moments(frequencies, smallest)
-        for number in count(1):
-            if not n:
-                break
-            cutoff = None if stddev is None else mean + deviations * stddev
-            ceiling = ceiling if cutoff is None else min(ceiling, cutoff)
-            left = _moments(frequencies.where(F.col("value") <= ceiling), smallest)
-            passes.append((number, n, mean, stddev, cutoff, n - left[0]))
-            if left[0] == n:
-                break
-            n, mean, stddev = left
     schema = "round_no int, n bigint, mean double, stddev double, cutoff double, n_removed bigint"
+    frequencies = materialize(_frequencies(df.where(F.col(measure) > low), measure))
+    value, weight = F.col("value"), F.col("n")
+
+    # Measuring from the smallest value, which is never removed, keeps the squares accurate.
+    origin = frequencies.agg(F.min(value)).first()[0]
+    if origin is None:
+        return local_table(df.sparkSession, [], schema)
+    offset = (value - origin).cast("double")
+    moments = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+
+    passes, ceiling, n_before = [], math.inf, None
+    n, total, squares = frequencies.agg(*moments).first()
+    while n != n_before:
+        n_before, mean, stddev, cutoff = n, origin + total / n, None, None
+        if n > 1:
+            stddev = math.sqrt(max(squares - total * total / n, 0.0) / (n - 1))
+            cutoff = mean + deviations * stddev
+            ceiling = min(ceiling, cutoff)
+            n, total, squares = frequencies.where(value <= ceiling).agg(*moments).first()
+        passes.append((len(passes) + 1, n_before, mean, stddev, cutoff, n_before - n))
     return local_table(df.sparkSession, passes, schema)
-
-
-def _moments(frequencies: DataFrame, origin: int | None) -> tuple[int, float | None, float | None]:
-    """Count, mean and sample deviation. Measuring from ``origin`` keeps the squares small."""
-    offset, weight = (F.col("value") - origin).cast("double"), F.col("n")
-    sums = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    n, total, squares = frequencies.agg(*sums).first()
-    if not n:
-        return 0, None, None
-    stddev = math.sqrt(max(squares - total * total / n, 0.0) / (n - 1)) if n > 1 else None
-    return n, origin + total / n, stddev

@@ -44,7 +44,9 @@ def changed_rows(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     state = F.struct(*STATE_COLUMNS)
     from_archive = F.col("snapshot_id").isNull()
-    stored = current.select(
+    # Narrowed first, so that a small batch is broadcast and the stored table is not shuffled.
+    touched = current.join(snapshots.select("article_id").distinct(), "article_id", "left_semi")
+    stored = touched.select(
         "article_id",
         F.when(~from_archive, recency()).alias("stored_recency"),
         F.when(from_archive, state).otherwise(F.col("archived")).alias("archived"),

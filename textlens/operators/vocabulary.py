@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from textlens.execution import local_table
 from textlens.functions.statistics import inverse_document_frequency
+from textlens.functions.text import tokens_or_null
 from textlens.operators.terms import MAX_TERM_WORDS, term_statistics
 
 VOCABULARY_SCHEMA = (
@@ -112,8 +113,7 @@ def _frequent_words_only(df: DataFrame, settings: VocabularySettings) -> Column:
     if len(frequent) == limit:
         # So many words tie at the cut that some were not fetched. Count them all.
         return F.col("words")
-    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in frequent) or "NULL"
-    return F.expr(f"transform(words, word -> if(word IN ({listed}), word, NULL))")
+    return tokens_or_null("words", frequent)
 
 
 def preview_vocabulary(vocabulary: DataFrame, n: int = 10) -> DataFrame:

@@ -62,19 +62,13 @@ class StopList:
 
     def remove_from(self, df: DataFrame, column: str) -> DataFrame:
         """Drop the listed tokens from an array column. The others keep their order and repeats."""
-        if self._remover is None:
+        if self._inline is None:
             return _remove_by_join(df, column, self.matches())
-        cleaned = self._remover.transform(df.withColumn("_all_tokens", F.col(column)))
-        return cleaned.withColumn(column, F.col("_kept_tokens")).drop("_all_tokens", "_kept_tokens")
+        return df.withColumn(column, text.tokens_except(column, self._inline))
 
     @cached_property
-    def _remover(self) -> StopWordsRemover | None:
-        tokens = _values_if_few(self.matches().select("token"), self.inline_limit)
-        if tokens is None:
-            return None
-        return StopWordsRemover(
-            inputCol="_all_tokens", outputCol="_kept_tokens", stopWords=tokens, caseSensitive=True
-        )
+    def _inline(self) -> list[str] | None:
+        return _values_if_few(self.matches().select("token"), self.inline_limit)
 
 
 @dataclass(frozen=True)

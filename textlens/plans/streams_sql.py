@@ -1,9 +1,9 @@
-"""The results of :mod:`_checks.streaming.deliveries` in DuckDB SQL."""
+"""The results of :mod:`textlens.plans.streams` in DuckDB SQL."""
 
 from textlens.plans.board_data_sql import CLEAN, CLOUD, KEPT_ARCHIVE, LATEST
 from textlens.plans.exports_sql import WITH_LOADED
 
-CSV_LEDGER = f"""
+STREAM_CSV_INGEST = f"""
 {WITH_LOADED}
 SELECT file_name, count(record_id) AS n_records, n_records - count(reason) AS n_valid,
        count(reason) AS n_rejected, count(kept) AS n_kept,
@@ -16,7 +16,7 @@ LEFT JOIN (
 GROUP BY file_name
 """
 
-LATEST_STATE = f"""
+STREAM_LATEST_STATE = f"""
 WITH {LATEST}
 SELECT article_id, snapshot_id, seen_at, answered, votes, title, first_seen_at, peak_votes,
        (kept > avg(kept) OVER ())::INT AS label
@@ -28,7 +28,7 @@ JOIN (
 ) USING (article_id)
 """
 
-THRESHOLD_ALERTS = """
+STREAM_THRESHOLD_ALERTS = """
 SELECT article_id, min(seen_at) FILTER (votes > 200000) AS crossed_at,
        first(votes ORDER BY seen_at, snapshot_id) FILTER (votes > 200000) AS votes_at_crossing,
        min(seen_at) FILTER (answered = 1) AS answered_at,
@@ -38,7 +38,7 @@ GROUP BY article_id
 HAVING max(votes) > 200000
 """
 
-TITLE_RUNS = """
+STREAM_TITLE_FLOODS = """
 WITH posts AS (
     SELECT DISTINCT title, start_date, article_id FROM petition_snapshots
     WHERE start_date IS NOT NULL AND title <> ''
@@ -57,7 +57,7 @@ FROM posts JOIN days USING (title, start_date)
 GROUP BY title, run
 """
 
-WEEKLY_TERMS = f"""
+STREAM_TERM_WINDOWS = f"""
 WITH texts AS (
     SELECT DISTINCT snapshot_id AS article_id, article_id AS petition, title,
            date_trunc('week', make_timestamp(epoch_us(seen_at)))::DATE AS week_start
@@ -71,7 +71,7 @@ GROUP BY week_start, token
 QUALIFY rank <= 200
 """
 
-DAILY_ACCURACY = f"""
+STREAM_ACCURACY_MONITOR = f"""
 WITH {KEPT_ARCHIVE}
 SELECT forecaster, make_timestamp(epoch_us(made_at))::DATE AS made_on, count(*) AS n_forecasts,
        count(label) FILTER (predicted IN (0, 1)) AS n_scored,

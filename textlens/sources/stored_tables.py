@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.sources.versions import DELTA, FULL, Version, VersionedFolder
 
+# The stored column that tells which batch an upserted row came from.
+_BATCH = "_batch"
+
 
 class AppendTable(VersionedFolder):
     """A table that only grows."""
@@ -62,12 +64,15 @@ class _MergedTable(VersionedFolder, ABC):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = [self.scan(version) for version in _since_last_full(self._existing_versions())]
-        return parts[0] if len(parts) == 1 else self._merge(parts)
+        return self._merged().drop(_BATCH)
 
     def compact(self) -> None:
         """Write the current rows out in full, so that readers need none of the earlier versions."""
-        self.write(self.read(), self.latest().number, FULL)
+        self.write(self._merged(), self.latest().number, FULL)
+
+    def _merged(self) -> DataFrame:
+        full, *deltas = _since_last_full(self._existing_versions())
+        return self._merge(full, deltas) if deltas else self.scan(full)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         if not self.find(batch):
@@ -78,8 +83,8 @@ class _MergedTable(VersionedFolder, ABC):
             self.compact()
 
     @abstractmethod
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        """Combine a full version with one or more deltas, oldest first."""
+    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
+        """Combine a full version with one or more deltas."""
 
 
 class UpsertTable(_MergedTable):
@@ -87,15 +92,13 @@ class UpsertTable(_MergedTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the new rows of the keys that changed."""
-        self._store(rows, batch)
+        self._store(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
 
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        numbered = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts)]
-        deltas = reduce(DataFrame.unionByName, numbered[1:])
-        newest = deltas.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-        rows = numbered[0].unionByName(deltas).join(newest, self.key, "left")
-        is_current = F.col("_part") == F.coalesce("_newest", F.lit(0))
-        return rows.where(is_current).select(parts[0].columns)
+    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
+        newest = self.scan(*deltas).groupBy(*self.key).agg(F.max(_BATCH).alias("_newest"))
+        rows = self.scan(full, *deltas)
+        is_current = F.col("_newest").isNull() | (F.col(_BATCH) == F.col("_newest"))
+        return rows.join(newest, self.key, "left").where(is_current).select(rows.columns)
 
 
 class CountTable(_MergedTable):
@@ -105,9 +108,10 @@ class CountTable(_MergedTable):
         """Store one row of increments per key."""
         self._store(increments, batch)
 
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in parts[0].columns if name not in self.key]
-        return reduce(DataFrame.unionByName, parts).groupBy(*self.key).agg(*totals)
+    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
+        rows = self.scan(full, *deltas)
+        totals = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
+        return rows.groupBy(*self.key).agg(*totals)
 
 
 def _since_last_full(versions: list[Version]) -> list[Version]:
