@@ -25,11 +25,13 @@ ARROW_TYPES = {
 }
 
 TOKENS = [
-    *"학교 급식 도로 안전 개선 강화 회의 의사 법 합니다 합니다. 합니다.. 가나다라마바사아자차".split(),
-    *"가나다라마바사아자차카 The the. (the) and no no. cat cats Cat's dogs glass s's it's".split(),
+    *"학교 급식 도로 안전 개선 강화 회의 의사 법 합니다 합니다. 합니다..".split(),
+    *["가" * 10, "가" * 11],
+    *"The the. (the) and no no. cat cats Cat's dogs glass s's it's".split(),
     *"2019 １２ 1's 3.14 e-mail a_b ÉCOLE école 50% a.b a+b ?! ② Ⅲ null NaN".split(),
     *['"quoted"', "a,b", "back\\slash", "𠮟𠮟", "🙏" * 10, "ｚｚ", "넓은\u3000칸", "no break"],
 ]
+CUSTOM_STOP_WORDS = ["", "합니다", "합니다", "합니다.", "no", "ÉCOLE", "학교 급식"]
 SEPARATORS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", "\f", "\r"]
 BLANK_TITLES = [None, "", " ", " \t\n", "\u3000"]
 CATEGORIES = [None, "", "교육", "교육 ", "교통", "안전, 환경"]
@@ -104,7 +106,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "forecasts": _forecasts(rng, ids),
         "stop_words": [
             *((word, "english") for word in ["the", "The", "and", "no", "it's"]),
-            *((word, "custom") for word in ["", "합니다", "합니다", "합니다.", "no", "ÉCOLE", "학교 급식"]),
+            *((word, "custom") for word in CUSTOM_STOP_WORDS),
         ],
         "blocked_fragments": [(part,) for part in ["", "의", "의", "회", "%", ".b", "CAT", "\\"]],
         "documents": [(doc_id, _title(rng, 300)) for doc_id in range(40)],

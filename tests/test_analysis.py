@@ -7,8 +7,10 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.boards import HEADER
 from tests.comparison import assert_rows, connect, rows_of
 from textlens.jobs import analysis
 from textlens.jobs.analysis import AnalysisSettings, run_analysis
@@ -107,7 +109,8 @@ def test_a_restart_reuses_finished_stages(spark, tmp_path, small_dir, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(analysis.PopularityModel, "save", save_half)
         run(records.repartition(5), f"{tmp_path}/stopped")
-    resumed = run(records.limit(0), f"{tmp_path}/stopped")
+    unreadable = records.withColumn("record_text", F.raise_error("read again").cast("string"))
+    resumed = run(unreadable, f"{tmp_path}/stopped")
 
     assert_rows(resumed, rows_of(uninterrupted), tolerance=0)
     scores = [read_output(spark, f"{tmp_path}/{name}", "scored") for name in ("whole", "stopped")]
@@ -117,6 +120,14 @@ def test_a_restart_reuses_finished_stages(spark, tmp_path, small_dir, monkeypatc
     assert set(attempts.values()) == {1}
 
 
+def test_a_new_export_is_not_hidden_by_a_stopped_run(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for number in (1, 2):
+        (tmp_path / "exports" / f"{number}.csv").write_text(f"{HEADER}\n{number},,,,150,road\n")
+        loaded = run_analysis(spark, f"{tmp_path}/exports", f"{tmp_path}/out", "ingest", pause=True)
+        assert loaded.count() == number
+
+
 def test_csv_files_load_like_their_records(spark, tmp_path, awkward_dir):
     files = defaultdict(list)
     for record in brute_force.Board(awkward_dir).table("petition_csv"):

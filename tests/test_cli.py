@@ -15,7 +15,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def analysed(tmp_path_factory):
     """The output of an analysis of a CSV file with columns of its own."""
     folder = tmp_path_factory.mktemp("cli")
-    rows = [(n, 0, 9000 if n % 3 else 200, "학교 급식" if n % 3 else "도로", "a\nb") for n in range(60)]
+    posts = [(200, "도로"), (9000, "학교 급식"), (9000, "학교 급식")] * 20
+    rows = [(number, 0, *post, "a\nb") for number, post in enumerate(posts)]
     records = ["article_id,answered,votes,title,content", *map(boards.csv_record, rows)]
     (folder / "in.csv").write_text("\n".join(records), encoding="utf-8")
     main(f"analyse --format csv --input {folder}/in.csv --output {folder}/out --trees 5".split())

@@ -34,7 +34,7 @@ def test_each_fault_has_its_reason(spark):
 
 
 def test_validation_leaves_titles_untouched(spark):
-    texts = [csv_record((n, None, None, None, None, title)) for n, title in enumerate(FRAGILE_TITLES)]
+    texts = [csv_record((n, "", "", "", "", title)) for n, title in enumerate(FRAGILE_TITLES)]
     valid = ingest.valid_records(checked(spark, texts))
     assert_rows(valid.select("article_id", "title"), enumerate(FRAGILE_TITLES))
 
@@ -52,7 +52,8 @@ def test_the_latest_valid_export_wins(spark):
 @pytest.mark.parametrize("schema", [None, SCHEMAS["petitions"]])
 def test_written_files_read_back_unchanged(spark, tmp_path, schema):
     rows = [(2**40 + n, date(2023, 1, 1), t, 0, n, t) for n, t in enumerate(FRAGILE_TITLES)]
-    petitions = spark.createDataFrame([*rows, (1, None, "", None, None, None)], SCHEMAS["petitions"])
+    blank = (1, None, "", None, None, None)
+    petitions = spark.createDataFrame([*rows, blank], SCHEMAS["petitions"])
     write_csv(petitions, f"{tmp_path}/out")
     found = read_csv(spark, f"{tmp_path}/out", schema, lineSep="\n")
     assert found.columns == petitions.columns

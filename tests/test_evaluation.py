@@ -62,7 +62,8 @@ def test_the_latest_valid_forecast_stands(spark):
 def test_auc_is_exact_however_close_the_scores(spark, width):
     rng = random.Random(3)
     labels = rng.choices([0, 1], k=1500)
-    scores = [0.25 + width * rng.choice([0.5, rng.random(), label * rng.random()]) for label in labels]
+    draws = [rng.choice([0.5, rng.random(), label * rng.random()]) for label in labels]
+    scores = [0.25 + width * draw for draw in draws]
     df = spark.createDataFrame(list(zip(labels, scores)), "label int, score double")
     found = evaluation.ranking_quality(df, "score").first()
     assert found.auc == pytest.approx(brute_force.auc(labels, scores), abs=1e-12)

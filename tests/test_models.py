@@ -80,6 +80,15 @@ def test_the_balanced_forest_finds_most_popular_petitions(spark, board):
     assert scores.predicted[scores.label == 0].mean() <= 0.25
 
 
+def test_a_lower_threshold_finds_more_popular_petitions(spark, board):
+    sweep = modelling.forest_threshold_sweep(spark, board.data_dir).toPandas()
+    sweep = sweep.set_index("threshold_pct").sort_index()
+    assert list(sweep.index) == list(range(101))
+    assert set(sweep.tp + sweep.fp + sweep.fn + sweep.tn) == {len(board.test)}
+    assert sweep.recall.is_monotonic_decreasing and sweep.recall[100] == 0
+    assert sweep.accuracy.max() >= sweep.accuracy[50] > majority_share(board, board.test)
+
+
 def test_nothing_is_learned_from_random_labels(spark, sample_dir):
     data = BoardData(spark, sample_dir)
     noise = data.kept.withColumn("label", (F.xxhash64("article_id") > 0).cast("int"))
@@ -101,8 +110,9 @@ def test_a_model_is_the_same_after_saving_and_in_any_row_order(spark, tmp_path,
 
 
 def test_an_empty_vocabulary_is_refused(spark):
+    train = titles(spark, [("road", 0), ("school", 1), (None, 1)])
     with pytest.raises(EmptyVocabularyError, match="vocabulary is empty"):
-        PopularityModel.fit(titles(spark, [("road", 0), ("school", 1), (None, 1)]), StopList.of(spark))
+        PopularityModel.fit(train, StopList.of(spark))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -180,7 +190,9 @@ def test_the_backtest_knows_only_the_past(spark, board):
     for row in results:
         past = [n for start, votes in quarters.items() if start < row.quarter_start for n in votes]
         mean, votes = statistics.fmean(past), quarters[row.quarter_start]
-        assert row[1:5] == (len(past), len(votes), pytest.approx(mean), sum(n > mean for n in votes))
+        assert (row.n_train, row.n_test) == (len(past), len(votes))
+        assert row.votes_mean == pytest.approx(mean)
+        assert row.positives == sum(n > mean for n in votes)
         assert row.accuracy == row.n_correct / row.n_test and row.auc >= 0.7
 
 

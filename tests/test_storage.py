@@ -53,6 +53,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, pairs, max_del
         table.upsert(batches[number], number)
     assert_rows(table.read(), [("a", 3), ("b", 1), ("c", 2)])
     assert (table.latest().kind == FULL) == (max_deltas < 2)
+    assert len(table.superseded()) == {0: 4, 1: 3, 16: 0}[max_deltas]
 
 
 @pytest.mark.parametrize("max_deltas", [0, 1, 16])

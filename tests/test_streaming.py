@@ -166,7 +166,8 @@ def test_accuracy_monitor(spark, replay, board):
     expected = []
     for day, outcomes in days.items():
         right, scored = outcomes.count(True), len(outcomes) - outcomes.count(None)
-        expected.append((*day, len(outcomes), scored, right, 100 * right / scored if scored else None))
+        percent = 100 * right / scored if scored else None
+        expected.append((*day, len(outcomes), scored, right, percent))
     petitions = BoardData(spark, board.data_dir).petitions
     job = replay(partial(AccuracyMonitor, petitions=petitions), "forecasts")
     assert_rows(job.result(), expected)

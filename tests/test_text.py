@@ -93,9 +93,16 @@ def test_only_custom_stop_words_match_with_a_full_stop(spark):
     assert cleaned.first().tokens == ["the.", "x", "x"]
 
 
+def test_stop_words_may_hold_any_character(spark):
+    strange = ["'", '"', "\\", "\\n", "${spark.master}", "`", "--", "/*", "?", ":x", "\0", "🙏"]
+    titles = spark.createDataFrame([(" ".join([*strange, "road"]),)], ["title"])
+    assert clean_tokens(titles, StopList.of(spark, strange)).first().tokens == ["road"]
+
+
 @pytest.mark.parametrize("inline_limit", [500, 0])
 def test_fragments_are_literal_and_case_sensitive(spark, inline_limit):
-    df = spark.createDataFrame([(["의사", "회의", "학교", "axb", "a.b", "cat", "학교"],)], ["tokens"])
+    tokens = ["의사", "회의", "학교", "axb", "a.b", "cat", "학교"]
+    df = spark.createDataFrame([(tokens,)], ["tokens"])
     blocklist = replace(Blocklist.of(spark, ["의", "a.b", "CAT", ""]), inline_limit=inline_limit)
     assert blocklist.remove_from(df, "tokens").first().tokens == ["학교", "axb", "cat", "학교"]
 

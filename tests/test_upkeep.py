@@ -49,7 +49,8 @@ def test_batches_merge_in_any_order(spark, tmp_path, awkward_dir, order):
 def test_a_petition_that_changes_back_is_unchanged(spark, tmp_path):
     archive, nothing = Archive(spark, str(tmp_path)), (None,) * 5
     archive.create(spark.createDataFrame([(1, *nothing)], SCHEMAS["petitions"]))
-    for day, state, status in [(1, (None, "", None, None, None), "updated"), (2, nothing, "unchanged")]:
+    edited = (None, "", None, None, None)
+    for day, state, status in [(1, edited, "updated"), (2, nothing, "unchanged")]:
         row = (day, 1, instant(day), instant(day), *state)
         archive.apply(spark.createDataFrame([row], SCHEMAS["petition_snapshots"]))
         assert_rows(archive.read(), [(1, *state, day, status)])
@@ -83,7 +84,8 @@ def test_every_rolling_vocabulary_equals_a_fresh_fit(spark, tmp_path, awkward_di
 
         so_far += petitions.collect()
         for index, (term, cf, df) in enumerate(board.vocabulary(so_far, 30)):
-            expected.append((start, term, index, cf, df, len(so_far), math.log(len(so_far) / df) + 1))
+            idf = math.log(len(so_far) / df) + 1
+            expected.append((start, term, index, cf, df, len(so_far), idf))
     assert_rows(resumed.read().drop("idf_smooth"), expected)
     with pytest.raises(ValueError, match="older"):
         resumed.add(date(2020, 1, 1), data.kept)

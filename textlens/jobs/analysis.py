@@ -47,7 +47,7 @@ from textlens.operators.vectors import Vectorizer
 from textlens.operators.vocabulary import Vocabulary, fit_vocabulary, preview_vocabulary
 from textlens.operators.word_lists import Blocklist, StopList
 from textlens.sources.csv_records import read_records
-from textlens.sources.job_output import JobRun
+from textlens.sources.job_output import JobRun, fingerprint
 from textlens.sources.tables import NUMERIC_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -81,15 +81,17 @@ def run_analysis(
     """Run the stage ``goal`` with all that it needs, and return that stage's main table.
 
     ``source`` is the path of CSV exports, a table of their raw records, or a table of petitions
-    that are already typed. If the last run in ``output_dir`` stopped early, it is resumed, on the
-    assumption that input and word lists are unchanged; ``resume=False`` starts afresh. ``pause``
-    leaves the run open on purpose, so that a later call can take it to a further goal.
+    that are already typed. If the last run in ``output_dir`` stopped early and had the same input
+    files and settings, it is resumed. Files count as the same by name, so pass ``resume=False``
+    after editing one in place. ``pause`` leaves the run open on purpose, so that a later call can
+    take it to a further goal.
     """
     if goal not in STAGES:
         raise ValueError(f"unknown stage {goal!r}; choose one of {', '.join(STAGES)}")
-    origin = source if isinstance(source, str) else source.schema.simpleString()
-    run = JobRun(spark, output_dir, f"{origin}\n{settings}\n", resume)
     word_lists = CloudFilter(stop_list or StopList.of(spark), blocklist or Blocklist.of(spark))
+    rows = spark.read.text(source) if isinstance(source, str) else source
+    inputs = fingerprint(rows, word_lists.stop_list.table, word_lists.blocklist.table)
+    run = JobRun(spark, output_dir, f"inputs {inputs}\n{settings}\n", resume)
     result = getattr(_Analysis(run, source, word_lists, settings), goal)
     if not pause:
         run.complete()

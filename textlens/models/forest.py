@@ -16,20 +16,21 @@ from textlens.models.common import binary_label, dealt_by_key
 class ForestSettings:
     """A forest of bootstrapped Gini trees that try the square root of the features per split.
 
-    Nearly all weights in a title's vector are zero, so what tells is whether a term is present.
-    Two bins capture that. ``balanced`` weights the rows so that both classes count equally.
+    A split on a sparse term sets only a few rows apart, so trees need depth; MLlib allows up to 30,
+    and each level is one pass over the rows. ``balanced`` weights the rows so that both classes
+    count equally.
     """
 
     trees: int = 100
     seed: int = 2018
     max_depth: int = 20
-    max_bins: int = 2
-    min_leaf_rows: int = 2
+    max_bins: int = 32
+    min_leaf_rows: int = 1
     balanced: bool = False
 
 
 class _Forest(RandomForestClassificationModel):
-    """A forest that wraps its trees on request. PySpark's spends 6,000 JVM calls on that per fit."""
+    """Wraps its trees for Python only on request, which saves thousands of JVM calls per fit."""
 
     trees = property(RandomForestClassificationModel.trees.func)
 

@@ -19,7 +19,7 @@ _MAX_ITERATIONS = 1000
 
 
 def fit_logistic(
-    vectors: DataFrame, penalty: float = WEIGHT_PENALTY, tolerance: float = 1e-9
+    vectors: DataFrame, penalty: float = WEIGHT_PENALTY, tolerance: float = 1e-7
 ) -> LogisticRegressionModel:
     """Minimise the mean logistic loss plus ``penalty`` times the sum of the squared weights.
 

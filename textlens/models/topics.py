@@ -1,4 +1,4 @@
-"""The issues behind the titles, found by latent Dirichlet allocation (Blei, Ng and Jordan, 2003)."""
+"""The issues behind the titles, found by latent Dirichlet allocation (Blei et al., 2003)."""
 
 from __future__ import annotations
 
@@ -44,8 +44,8 @@ def describe_topics(
         n_rows = vectorizer.vocabulary.entries[0].n_docs
         model = _fit(dealt_by_key(counts.select(key, "counts"), key, n_rows), settings)
         assigned = _assign(model, counts)
-        for topic in model.describeTopics(settings.leading_terms).collect():
-            descriptions.append((topic.topic, ", ".join(terms[index] for index in topic.termIndices)))
+        for topic, indices, _ in model.describeTopics(settings.leading_terms).collect():
+            descriptions.append((topic, ", ".join(terms[index] for index in indices)))
     else:
         assigned = counts.withColumn("topic", F.lit(NO_TOPIC))
 

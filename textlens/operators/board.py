@@ -40,6 +40,7 @@ def reposts(petitions: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
             F.max("start_date").alias("last_date"),
             F.count_distinct("start_date").alias("n_days"),
         )
+        # Tied to the count, the test for an empty key stays here and does not tokenize again.
         .where(F.when(F.col("n_posts") > 1, F.col("title_key")) != "")
     )
 
@@ -55,7 +56,7 @@ def daily_activity(
     A day counts as a flood only once a full baseline of days lies behind it.
     """
     dated = petitions.where(F.col("start_date").isNotNull())
-    titled_posts = F.when(F.col("title").isNotNull(), F.col("n"))
+    titled_posts = F.when(F.col("title").isNotNull(), F.col("n")).otherwise(0)
     days = (
         dated.groupBy("start_date", "title")
         .agg(F.count("*").alias("n"), F.count_if(bounds.keeps()).alias("n_kept"))
@@ -64,8 +65,8 @@ def daily_activity(
             F.sum("n").alias("n_posts"),
             F.sum("n_kept").alias("n_kept"),
             F.count("title").alias("n_titles"),
-            F.min_by("title", F.struct(-F.coalesce(titled_posts, F.lit(0)), "title")).alias("top_title"),
-            F.coalesce(F.max(titled_posts), F.lit(0)).alias("top_posts"),
+            F.min_by("title", F.struct(-titled_posts, "title")).alias("top_title"),
+            F.max(titled_posts).alias("top_posts"),
         )
     )
     day_number = F.unix_date("start_date")
@@ -74,4 +75,6 @@ def daily_activity(
     earlier = F.coalesce(F.sum("n_posts").over(calendar.rangeBetween(-baseline_days, -1)), F.lit(0))
     has_baseline = day_number - F.min(day_number).over(calendar) >= baseline_days
     stands_out = F.col("n_posts") * baseline_days > factor * earlier
-    return days.withColumns({"baseline": earlier / baseline_days, "is_flood": has_baseline & stands_out})
+    return days.withColumns(
+        {"baseline": earlier / baseline_days, "is_flood": has_baseline & stands_out}
+    )

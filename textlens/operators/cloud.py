@@ -80,7 +80,9 @@ def count_words(df: DataFrame) -> DataFrame:
     """Count the elements of ``words``. A plural counts as its singular if that occurs anywhere."""
     word = F.col("token")
     occurrences = flatten_tokens(df, column="words").select(
-        text.singular(word).alias("stem"), _is_singular(word).alias("is_singular"), F.lit(1).alias("n")
+        text.singular(word).alias("stem"),
+        _is_singular(word).alias("is_singular"),
+        F.lit(1).alias("n"),
     )
     return _fold_plurals(occurrences).drop("stem")
 

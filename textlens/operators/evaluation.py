@@ -113,6 +113,24 @@ def threshold_sweep(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFr
     return with_rates(counts)
 
 
+def calibration(df: DataFrame, score: str, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per occupied band of scores, the mean score beside the share of rows that were positive.
+
+    ``gap`` is above 0 where the scores promise too much. Scores outside 0 to 1 are left out.
+    """
+    band = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    return (
+        df.where(F.col(score).between(0, 1))
+        .groupBy(*by, band.alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(score).alias("mean_score"),
+            F.avg("label").alias("positive_share"),
+        )
+        .withColumn("gap", F.col("mean_score") - F.col("positive_share"))
+    )
+
+
 def ranking_quality(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ties counting half, and the Brier score.
 
@@ -131,7 +149,7 @@ def ranking_quality(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFr
         )
         .withColumn("wins", positives * (negatives / 2))
     )
-    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "squared_error", "wins")]
+    totals = [F.sum(name).alias(name) for name in merged.columns if name not in (*by, score)]
     for bands in _BANDS_PER_UNIT:
         upward = Window.partitionBy(*by, "band").orderBy(score)
         negatives_below = (F.sum(negatives).over(upward) - negatives).cast("double")

@@ -64,7 +64,9 @@ def _with_exact_quartiles(summary: DataFrame, df: DataFrame) -> DataFrame:
         if row.n
     }
     found = dict(zip(wanted, values_at_ranks(df, list(wanted.values()))))
-    rows = [(*row, *(found.get((row.column_name, name)) for name in QUARTILES)) for row in described]
+    rows = [
+        (*row, *(found.get((row.column_name, name)) for name in QUARTILES)) for row in described
+    ]
     schema = ", ".join([summary.schema.toDDL(), *(f"{name} bigint" for name in QUARTILES)])
     return local_table(df.sparkSession, rows, schema)
 

@@ -79,7 +79,9 @@ class Vectorizer:
         entries = self.counts(df).select(*keep, _entries("counts").alias("_entries"))
         lengths = {name: self._length(F.col("_entries"), how) for name, how in weightings.items()}
         entry = F.col("_entry")
-        weights = [(self._raw(entry, how) / F.col(name)).alias(name) for name, how in weightings.items()]
+        weights = [
+            (self._raw(entry, how) / F.col(name)).alias(name) for name, how in weightings.items()
+        ]
         return (
             entries.withColumns(lengths)
             .withColumn("_entry", F.explode_outer("_entries"))
@@ -119,4 +121,6 @@ def vector_sum(vector: str) -> Column:
 
 
 def _entries(vector: str) -> Column:
-    return F.arrays_zip(known_indices(vector).alias("term_index"), known_values(vector).alias("value"))
+    return F.arrays_zip(
+        known_indices(vector).alias("term_index"), known_values(vector).alias("value")
+    )

@@ -68,10 +68,15 @@ class BoardData:
         """The board's stop words."""
         return StopList(self.table("stop_words"))
 
+    @cached_property
+    def blocklist(self) -> Blocklist:
+        """The board's blocked fragments."""
+        return Blocklist(self.table("blocked_fragments"))
+
     @cached_property
     def cloud_filter(self) -> CloudFilter:
-        """The board's stop words and blocked fragments."""
-        return CloudFilter(self.stop_list, Blocklist(self.table("blocked_fragments")))
+        """Both word lists, as the word cloud applies them."""
+        return CloudFilter(self.stop_list, self.blocklist)
 
     @cached_property
     def words(self) -> DataFrame:

@@ -12,16 +12,9 @@ from textlens.operators.vectors import known_indices, known_values, vector_sum
 from textlens.plans.board_data import BoardData
 
 
-def _analyse(board: BoardData, goal: str, pause: bool = False) -> DataFrame:
-    return run_analysis(
-        board.spark,
-        spread(board.table("petition_csv")),
-        board.output_dir,
-        goal,
-        stop_list=board.stop_list,
-        blocklist=board.cloud_filter.blocklist,
-        pause=pause,
-    )
+def _analyse(board: BoardData, goal: str, **options) -> DataFrame:
+    records = spread(board.table("petition_csv"))
+    return run_analysis(board.spark, records, board.output_dir, goal, **options)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,14 +40,16 @@ def profile_and_label_job(
 
 def word_cloud_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the exports to the 200 weighted words and phrases of the title cloud."""
-    return _analyse(BoardData(spark, data_dir, output_dir), "cloud")
+    board = BoardData(spark, data_dir, output_dir)
+    return _analyse(board, "cloud", stop_list=board.stop_list, blocklist=board.blocklist)
 
 
 def feature_build_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From the exports to stored, labelled TF-IDF vectors. Returns a digest of each vector."""
-    return _analyse(BoardData(spark, data_dir, output_dir), "features").select(
+    board = BoardData(spark, data_dir, output_dir)
+    return _analyse(board, "features", stop_list=board.stop_list).select(
         "article_id",
         "split",
         "label",
@@ -66,7 +61,8 @@ def feature_build_job(
 
 def popularity_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the exports to a saved popularity model and its predictions for the test petitions."""
-    return _analyse(BoardData(spark, data_dir, output_dir), "predict")
+    board = BoardData(spark, data_dir, output_dir)
+    return _analyse(board, "predict", stop_list=board.stop_list)
 
 
 def popularity_report_job(
@@ -74,5 +70,6 @@ def popularity_report_job(
 ) -> DataFrame:
     """The whole analysis in two sittings: up to the stored features, then on to the report."""
     board = BoardData(spark, data_dir, output_dir)
-    _analyse(board, "features", pause=True)
-    return _analyse(board, "report")
+    word_lists = {"stop_list": board.stop_list, "blocklist": board.blocklist}
+    _analyse(board, "features", pause=True, **word_lists)
+    return _analyse(board, "report", **word_lists)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textlens.operators import evaluation
 from textlens.operators.profile import value_counts
@@ -57,3 +56,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each forecaster's accuracy, precision and recall change with the score threshold."""
     return evaluation.threshold_sweep(_judged(BoardData(spark, data_dir)), "score", _BY).drop("f1")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each forecaster's scores can be taken as chances, in ten bands from 0 to 1."""
+    return evaluation.calibration(_judged(BoardData(spark, data_dir)), "score", _BY)

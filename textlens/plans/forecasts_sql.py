@@ -88,3 +88,11 @@ FROM (
 )
 GROUP BY forecaster, threshold_pct
 """
+
+SCORE_CALIBRATION = f"""
+{_WITH_JUDGED}
+SELECT forecaster, least(floor(score * 10), 9)::INT AS bin, count(*) AS n, avg(score) AS mean_score,
+       avg(label) AS positive_share, avg(score - label) AS gap
+FROM scored
+GROUP BY forecaster, bin
+"""

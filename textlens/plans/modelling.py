@@ -13,7 +13,7 @@ from textlens.models.forest import ForestSettings, fit_forest
 from textlens.models.linear import predict_log_votes, term_weights
 from textlens.models.popularity import PopularityModel, require_terms
 from textlens.models.topics import describe_topics
-from textlens.operators.evaluation import mean_accuracy_pct
+from textlens.operators.evaluation import mean_accuracy_pct, threshold_sweep
 from textlens.operators.labels import Bounds, label_above_mean, label_within_bounds, mean_of
 from textlens.plans.board_data import BoardData
 from textlens.sources.job_output import write_output_files
@@ -26,6 +26,12 @@ def _training_titles(board: BoardData) -> DataFrame:
     return board.labelled(board.split.train(board.titles))
 
 
+def _test_scores(board: BoardData, settings: ForestSettings) -> DataFrame:
+    require_terms(board.vectorizer)
+    forest = fit_forest(board.split.train(board.vectors), settings)
+    return predict(forest, board.split.test(board.vectors))
+
+
 def _save(board: BoardData, model: PopularityModel) -> str:
     return write_output_files(board.spark, model.save, board.output_dir, "model")
 
@@ -52,15 +58,19 @@ def forest_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
     scored = PopularityModel.load(spark, path).score(spread(board.petitions))
     side = F.when(Bounds().keeps(), board.split.side()).otherwise("outside").alias("split")
     label = label_within_bounds(board.petitions).alias("label")
-    return board.store("scores", scored.select("article_id", side, label, "probability", "predicted"))
+    scores = scored.select("article_id", side, label, "probability", "predicted")
+    return board.store("scores", scores)
+
+
+def forest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's test precision and recall at every threshold, to choose where to set it."""
+    board = BoardData(spark, data_dir)
+    return threshold_sweep(_test_scores(board, ForestSettings()), "probability")
 
 
 def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a forest that weights both classes equally, to find more popular ones."""
-    board = BoardData(spark, data_dir)
-    require_terms(board.vectorizer)
-    forest = fit_forest(board.split.train(board.vectors), ForestSettings(balanced=True))
-    scored = predict(forest, board.split.test(board.vectors))
+    scored = _test_scores(BoardData(spark, data_dir), ForestSettings(balanced=True))
     return scored.select("article_id", "label", "probability", "predicted")
 
 

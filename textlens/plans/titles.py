@@ -102,7 +102,7 @@ def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens, and how many different ones, each blocked fragment takes from the cloud."""
     board = BoardData(spark, data_dir)
     candidates = board.cloud_filter.candidates(board.titles)
-    return list_audits.audit_blocklist(candidates, board.cloud_filter.blocklist)
+    return list_audits.audit_blocklist(candidates, board.blocklist)
 
 
 def blocklist_refinement(
@@ -111,6 +111,6 @@ def blocklist_refinement(
     """The generic words to block so that the cloud shows only topics. Stores the extended list."""
     board = BoardData(spark, data_dir, output_dir)
     added = list_audits.suggest_fragments(board.cloud_filter.tokens(board.titles))
-    extended = board.cloud_filter.blocklist.fragments().unionByName(added.select("fragment"))
+    extended = board.blocklist.fragments().unionByName(added.select("fragment"))
     board.store("blocked_fragments", extended.distinct())
     return added

@@ -10,7 +10,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    # Fetched as one text, since a call into the JVM per entry would slow a long-running stream.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -61,6 +62,12 @@ class JobRun:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the names of the files that the tables read."""
+    names = [sorted(table.inputFiles()) for table in tables]
+    return hashlib.sha256(repr(names).encode()).hexdigest()
+
+
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the newest finished version of a job's output lies."""
     return VersionedFolder(spark, f"{folder}/{name}").latest().path

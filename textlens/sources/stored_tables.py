@@ -70,6 +70,12 @@ class _MergedTable(VersionedFolder, ABC):
         """Write the current rows out in full, so that readers need none of the earlier versions."""
         self.write(self._merged(), self.latest().number, FULL)
 
+    def superseded(self) -> list[str]:
+        """The subfolders that compaction has made needless. Removing them is left to the owner."""
+        versions = self.versions()
+        live = _since_last_full(versions)
+        return [version.path for version in versions if version not in live]
+
     def _merged(self) -> DataFrame:
         full, *deltas = _since_last_full(self._existing_versions())
         return self._merge(full, deltas) if deltas else self.scan(full)
@@ -77,7 +83,7 @@ class _MergedTable(VersionedFolder, ABC):
     def _store(self, rows: DataFrame, batch: int) -> None:
         if not self.find(batch):
             if batch < self.next_number():
-                raise ValueError(f"batch {batch} is older than one that {self.folder} already holds")
+                raise ValueError(f"batch {batch} is older than one already in {self.folder}")
             self.write(rows, batch, DELTA if self.versions() else FULL)
         if len(_since_last_full(self.versions())) > 1 + self.max_deltas:
             self.compact()

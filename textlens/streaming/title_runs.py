@@ -59,11 +59,12 @@ class TitleRuns(StreamJob):
     def _runs(self, days: DataFrame) -> DataFrame:
         by_date = Window.partitionBy("title").orderBy("start_date")
         gap = F.datediff("start_date", F.lag("start_date").over(by_date))
+        last_opening = F.max(F.when(F.col("opens_run"), F.col("start_date"))).over(by_date)
         previous = F.col("previous_date")
         is_first_in_run = previous.isNull() | (previous < F.col("first_date"))
         return (
             days.withColumn("opens_run", gap.isNull() | (gap > self.max_gap_days))
-            .withColumn("first_date", F.max(F.when(F.col("opens_run"), F.col("start_date"))).over(by_date))
+            .withColumn("first_date", last_opening)
             .groupBy("title", "first_date")
             .agg(
                 F.max("start_date").alias("last_date"),

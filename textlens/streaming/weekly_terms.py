@@ -44,8 +44,9 @@ class WeeklyTerms(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Count the uses that are new, looking only at the weeks that the batch spans."""
-        tokens = flatten_tokens(self.cloud_filter.tokens(rows.distinct()), "week_start", "article_id")
-        with cached(tokens.select("week_start", "article_id", F.col("token").alias("term"))) as uses:
+        tokens = self.cloud_filter.tokens(rows.distinct())
+        flat = flatten_tokens(tokens, "week_start", "article_id").drop("pos")
+        with cached(flat.withColumnRenamed("token", "term")) as uses:
             first_uses = self.uses.append(self.uses.unseen(uses, uses.columns, batch), batch)
         increments = first_uses.groupBy("week_start", "term").agg(F.count("*").alias("n_petitions"))
         self.counts.add(increments, batch)
