@@ -68,6 +68,8 @@ def test_the_saved_model_reproduces_the_scores(spark, finished):
 def test_the_side_reports_agree_with_the_report(finished):
     report = finished("report").first()
     assert sum(row.n for row in finished("histogram").collect()) == report.n_kept
+    owed = finished("petitions").where("votes > 200000")
+    assert_rows(finished("owed_answers").drop("answer"), rows_of(owed))
     assert_rows(finished("first_rows").groupBy("stage").count(), [("loaded", 3), ("kept", 3)])
     assert_rows(
         finished("vocabulary_preview").drop("term"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
+from textlens.execution import local_table
 from textlens.models import validation
 from textlens.models.comparison import compare_classifiers
 from textlens.models.forest import ForestSettings, fit_forest
@@ -203,6 +204,13 @@ def test_a_quarter_without_a_vocabulary_has_null_scores(spark):
     assert_rows(results, [(date(2023, 7, 1), 1, 1, 200.0, 1, None, None, None)])
 
 
+def test_the_backtest_takes_mistyped_years(spark):
+    rows = [(1, date(23, 1, 5), 200, "road"), (2, date(202, 9, 1), 200, "school")]
+    schema = "article_id bigint, start_date date, votes bigint, title string"
+    results = validation.backtest_by_quarter(local_table(spark, rows, schema), StopList.of(spark))
+    assert_rows(results.select("quarter_start", "n_train", "n_test"), [(date(202, 7, 1), 1, 1)])
+
+
 def test_every_learned_classifier_beats_the_majority_guess(spark, board):
     models = {r.model: r for r in modelling.classifier_comparison(spark, board.data_dir).collect()}
     positives = sum(board.labels[row.article_id] for row in board.test)

@@ -43,6 +43,12 @@ def test_summary(spark, values, expected, exact):
     assert_rows(profile.summarize(votes(spark, values), ["votes"], exact), [("votes", *expected)])
 
 
+def test_a_summary_keeps_fractions(spark):
+    shares = spark.createDataFrame([(0.25,), (0.5,), (0.75,)], ["share"])
+    expected = [("share", 3, 3, 0.5, 0.25, 0.25, 0.25, 0.5, 0.75, 0.75)]
+    assert_rows(profile.summarize(shares, ["share"]), expected)
+
+
 @pytest.mark.parametrize("values", [[5, 5], BOUNDARY_VOTES[1:5], list(range(-10, 21))])
 def test_histogram_matches_numpy(spark, values):
     counts, edges = (part.tolist() for part in np.histogram(values))

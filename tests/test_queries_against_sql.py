@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,8 +24,21 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("board", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side since each is too small to occupy the machine."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(query, sql, board):
+        assert_matches_sql(query(spark, folders[board]), sql, folders[board])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("board", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, request, query, sql, board):
-    data_dir = request.getfixturevalue(board)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(request, comparisons, query, sql, board):
+    comparisons[request.node.name].result()

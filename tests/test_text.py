@@ -63,8 +63,10 @@ def test_token_length_counts_code_points(spark):
     assert kept == ["가" * 10, "🙏" * 10]
 
 
-def test_substrings(spark):
-    assert sorted(evaluate(spark, text.substrings, "a🙏a")) == ["a", "a🙏", "a🙏a", "🙏", "🙏a"]
+@pytest.mark.parametrize(("max_length", "count"), [(1, 2), (2, 4), (9, 5)])
+def test_substrings(spark, max_length, count):
+    found = evaluate(spark, lambda x: text.substrings(x, max_length), "a🙏a")
+    assert sorted(found) == sorted(["a", "🙏", "a🙏", "🙏a", "a🙏a"][:count])
 
 
 @pytest.mark.parametrize(

@@ -90,7 +90,8 @@ def available_queries(
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

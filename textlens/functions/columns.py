@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 from collections.abc import Iterable
 
@@ -9,6 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: object) -> Column:
+    """A constant. Unlike ``lit``, it also takes dates before the year 1000, as typos produce."""
+    if type(value) is datetime.date:
+        return F.lit(value.isoformat()).cast("date")
+    return F.lit(value)
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where ``lit`` takes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -104,12 +104,12 @@ def contains_any(token: Column, fragments: Iterable[str]) -> Column:
     return F.exists(array_literal(fragments, "string"), lambda fragment: token.contains(fragment))
 
 
-def substrings(token: Column) -> Column:
-    """The distinct non-empty substrings of a short token. They turn "contains" into a join key."""
+def substrings(token: Column, max_length: int) -> Column:
+    """A token's distinct substrings up to a length. They turn "contains" into a join key."""
     end = F.length(token)
 
     def starting_at(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), end - start + 1)
+        lengths = F.sequence(F.lit(1), F.least(end - start + 1, F.lit(max_length)))
         return F.transform(lengths, lambda length: token.substr(start, length))
 
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), end), starting_at)))

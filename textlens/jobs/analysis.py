@@ -4,7 +4,7 @@ Each stage stores its results and later stages read them from there, so a run th
 where it left off. The outputs of the stages are:
 
 ``ingest``    quarantine, petitions
-``profile``   kept, histogram, profile, first_rows
+``profile``   owed_answers, kept, histogram, profile, first_rows
 ``cloud``     cloud_terms
 ``features``  vocabulary, vocabulary_preview, vectors, class_balance
 ``predict``   model, scored, prediction_counts, accuracy
@@ -126,6 +126,7 @@ class _Analysis:
         loaded, kept = self.ingest, self._kept
         return self._tables(
             {
+                "owed_answers": lambda: flag_above(loaded).where("answer"),
                 "histogram": lambda: histogram(kept, "votes"),
                 "first_rows": lambda: _by_stage(first_rows(loaded), first_rows(kept)),
                 "profile": lambda: _by_stage(
@@ -198,6 +199,7 @@ class _Analysis:
         return self.run.table("report", self._build_report)
 
     def _build_report(self) -> DataFrame:
+        # Reaching the vectors first settles all that the remaining stages share.
         train, test = self._vectors(TRAIN), self._vectors(TEST)
         n_terms = len(self._vectorizer.vocabulary)
         stages = ["profile", "cloud"]
@@ -232,8 +234,7 @@ class _Analysis:
 
     @cached_property
     def _kept(self) -> DataFrame:
-        flagged = flag_above(self.ingest)
-        kept = drop_outliers(flagged, bounds=self.settings.bounds)
+        kept = drop_outliers(self.ingest, bounds=self.settings.bounds)
         return self.run.table("kept", lambda: label_above_mean(kept))
 
     @cached_property
@@ -246,10 +247,11 @@ class _Analysis:
 
     @cached_property
     def _vocabulary(self) -> DataFrame:
-        settings = self.settings.model.vocabulary
-        return self.run.table(
-            "vocabulary", lambda: fit_vocabulary(self._split.train(self._words), settings)
-        )
+        def build() -> DataFrame:
+            train = self._split.train(self._words)
+            return fit_vocabulary(train, self.settings.model.vocabulary, self._split.n_train)
+
+        return self.run.table("vocabulary", build)
 
     @cached_property
     def _vectorizer(self) -> Vectorizer:

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.columns import literal
 from textlens.operators.snapshots import archive_rows, changed_rows
 from textlens.operators.terms import term_statistics, with_words
 from textlens.operators.vocabulary import VocabularySettings, select_vocabulary
@@ -76,7 +77,7 @@ class RollingVocabulary:
         is_empty_term = F.col("term") == _EMPTY_TERM
         n_docs = totals.where(is_empty_term).select("df").scalar()
         vocabulary = select_vocabulary(totals.where(~is_empty_term), n_docs, self.settings)
-        dated = vocabulary.select(F.lit(period_start).alias("period_start"), "*")
+        dated = vocabulary.select(literal(period_start).alias("period_start"), "*")
         self.vocabularies.append(dated, batch)
 
     def read(self) -> DataFrame:

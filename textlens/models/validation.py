@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.execution import cached, in_parallel, local_table, materialize
+from textlens.functions.columns import literal
 from textlens.models.common import Learner, predict
 from textlens.models.forest import fit_forest
 from textlens.models.popularity import EmptyVocabularyError, ModelSettings, PopularityModel
@@ -124,7 +125,7 @@ def backtest_by_quarter(
     quarters = split_by_quarter(petitions, "start_date")
 
     def measure(start: datetime.date) -> tuple:
-        past = petitions.where(F.col("start_date") < start)
+        past = petitions.where(F.col("start_date") < literal(start))
         n_train, mean = past.agg(F.count("*"), F.avg("votes")).first()
         train, test = (label_above_mean(rows, mean=F.lit(mean)) for rows in (past, quarters[start]))
         n_test, positives = test.agg(F.count("*"), F.sum("label")).first()

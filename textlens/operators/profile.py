@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from textlens.execution import local_table
 from textlens.operators.labels import Bounds
@@ -27,14 +28,16 @@ def _approximate_quantiles(value: Column, fractions: Mapping[str, float]) -> lis
 
 
 def summarize(df: DataFrame, columns: Sequence[str], exact: bool = False) -> DataFrame:
-    """One row per integer column: counts, mean, sample deviation, extremes and quartiles.
+    """One row per numeric column: counts, mean, sample deviation, extremes and quartiles.
 
     Nulls count only in ``n_rows``. A quartile is always a value of the column. It is approximate,
     from the same single pass, unless ``exact`` asks for the value at position ``ceil(q * n)``.
+    That takes a few more passes and needs integer columns.
     """
+    are_integers = all(isinstance(df.schema[name].dataType, IntegralType) for name in columns)
 
     def describe(name: str) -> Column:
-        value = F.col(name).cast("bigint")
+        value = F.col(name).cast("bigint" if are_integers else "double")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from textlens.functions.columns import literal
 from textlens.functions.dates import utc_date, utc_midnight
 from textlens.operators.ranking import value_range, values_at_ranks
 
@@ -100,7 +101,7 @@ def split_by_quarter(df: DataFrame, column: str) -> dict[datetime.date, DataFram
     starts = df.select(F.trunc(day, "quarter")).dropna().distinct().collect()
 
     def edge(start: datetime.date, months_later: int) -> Column:
-        date = F.add_months(F.lit(start), months_later)
+        date = F.add_months(literal(start), months_later)
         return utc_midnight(date) if is_instant else date
 
     return {

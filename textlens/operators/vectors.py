@@ -48,9 +48,14 @@ class Vectorizer:
         self._normalizer = Normalizer(p=2.0, inputCol="_scaled", outputCol="features")
 
     @classmethod
-    def fit(cls, df: DataFrame, settings: VocabularySettings = VocabularySettings()) -> Vectorizer:
-        """Learn vocabulary and IDF from the ``words`` of the training rows."""
-        return cls(Vocabulary.from_table(fit_vocabulary(df, settings)), settings.max_words)
+    def fit(
+        cls,
+        df: DataFrame,
+        settings: VocabularySettings = VocabularySettings(),
+        n_docs: int | None = None,
+    ) -> Vectorizer:
+        """Learn vocabulary and IDF from the training rows, as :func:`fit_vocabulary` does."""
+        return cls(Vocabulary.from_table(fit_vocabulary(df, settings, n_docs)), settings.max_words)
 
     def counts(self, df: DataFrame) -> DataFrame:
         """Add ``terms`` and the vector ``counts``. Unknown terms are ignored."""

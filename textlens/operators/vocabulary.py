@@ -63,16 +63,20 @@ class Vocabulary:
 
 
 def fit_vocabulary(
-    df: DataFrame, settings: VocabularySettings = VocabularySettings(), prune: bool = False
+    df: DataFrame,
+    settings: VocabularySettings = VocabularySettings(),
+    n_docs: int | None = None,
+    prune: bool = False,
 ) -> DataFrame:
     """Fit the vocabulary of a table with a ``words`` column. Rows without words count too.
 
-    ``prune`` gives the same result with one more pass and a far smaller shuffle. It pays where
-    most multi-word terms occur only once, as in long texts.
+    Passing the table's size as ``n_docs`` saves counting it. ``prune`` gives the same result with
+    one more pass and a far smaller shuffle. It pays where most multi-word terms occur only once, as
+    in long texts.
     """
-    n_docs = df.agg(F.count("*")).scalar()
+    size = df.agg(F.count("*")).scalar() if n_docs is None else F.lit(n_docs)
     words = df.select(_frequent_words_only(df, settings).alias("words")) if prune else df
-    return select_vocabulary(term_statistics(words, settings.max_words), n_docs, settings)
+    return select_vocabulary(term_statistics(words, settings.max_words), size, settings)
 
 
 def select_vocabulary(

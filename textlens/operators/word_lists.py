@@ -95,8 +95,9 @@ class Blocklist:
         return self.table.select("fragment").where(F.col("fragment") != "")
 
     def hits(self, tokens: DataFrame) -> DataFrame:
-        """Repeat each row of ``tokens`` for every ``fragment`` that its short ``token`` holds."""
-        pieces = tokens.withColumn("fragment", F.explode(text.substrings(F.col("token"))))
+        """Repeat each row of ``tokens`` for every ``fragment`` that its ``token`` holds."""
+        longest = self.fragments().agg(F.max(F.length("fragment"))).first()[0] or 1
+        pieces = tokens.withColumn("fragment", F.explode(text.substrings(F.col("token"), longest)))
         return pieces.join(self.fragments(), "fragment", "left_semi")
 
     def remove_from(self, df: DataFrame, column: str) -> DataFrame:

@@ -86,7 +86,7 @@ class BoardData:
     @cached_property
     def vectorizer(self) -> Vectorizer:
         """Vocabulary and IDF, fitted on the training titles only."""
-        return Vectorizer.fit(self.split.train(self.words))
+        return Vectorizer.fit(self.split.train(self.words), n_docs=self.split.n_train)
 
     @cached_property
     def vectors(self) -> DataFrame:

@@ -23,7 +23,7 @@ ALTERNATIVE_WEIGHTINGS = {
 
 
 def _training_vocabulary(board: BoardData) -> DataFrame:
-    return fit_vocabulary(board.split.train(board.words))
+    return fit_vocabulary(board.split.train(board.words), n_docs=board.split.n_train)
 
 
 def word_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Few terms keep their index, which is why a model must never be given refitted test vectors.
     """
     board = BoardData(spark, data_dir)
-    refitted = fit_vocabulary(board.split.test(board.words))
+    refitted = fit_vocabulary(board.split.test(board.words), n_docs=board.split.n_test)
     return compare_vocabularies(_training_vocabulary(board), refitted)
 
 

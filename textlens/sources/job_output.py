@@ -43,8 +43,9 @@ class JobRun:
         if path := self.finished(name):
             log.info("reusing %s", name)
             return self.spark.read.parquet(path)
-        log.info("writing %s", name)
-        return self._output(name).write(build(), self._run.number)
+        stored = self._output(name).write(build(), self._run.number)
+        log.info("stored %s", name)
+        return stored
 
     def files(self, name: str, write: Callable[[str], None]) -> None:
         """Store an output that is no table, such as a model."""

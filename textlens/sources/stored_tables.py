@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.columns import literal
 from textlens.sources.versions import DELTA, FULL, Version, VersionedFolder
 
 # The stored column that tells which batch an upserted row came from.
@@ -38,7 +39,7 @@ class AppendTable(VersionedFolder):
         versions = [version for version in self.versions() if version.number < batch]
         if not versions:
             return rows.limit(0)
-        low, high = rows.agg(F.min(column), F.max(column)).first()
+        low, high = map(literal, rows.agg(F.min(column), F.max(column)).first())
         return self.scan(*versions).where(F.col(column).between(low, high)).select(rows.columns)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
