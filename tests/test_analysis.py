@@ -16,6 +16,7 @@ from textlens.jobs import analysis
 from textlens.jobs.analysis import AnalysisSettings, run_analysis
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import EmptyVocabularyError, ModelSettings, PopularityModel
+from textlens.operators.word_lists import StopList
 from textlens.plans import exports, exports_sql
 from textlens.plans.board_data import BoardData
 from textlens.sources.job_output import read_output
@@ -130,6 +131,14 @@ def test_a_new_export_is_not_hidden_by_a_stopped_run(spark, tmp_path):
         assert loaded.count() == number
 
 
+def test_an_edited_stop_list_is_not_hidden_by_a_stopped_run(spark, tmp_path):
+    petitions = spark.createDataFrame([(1, 150, "road school")], ["article_id", "votes", "title"])
+    for stop_word, term in [("road", "school"), ("school", "road")]:
+        options = {"stop_list": StopList.of(spark, [stop_word]), "pause": True}
+        cloud = run_analysis(spark, petitions, str(tmp_path), "cloud", **options)
+        assert_rows(cloud.select("term"), [(term,)])
+
+
 def test_csv_files_load_like_their_records(spark, tmp_path, awkward_dir):
     files = defaultdict(list)
     for record in brute_force.Board(awkward_dir).table("petition_csv"):

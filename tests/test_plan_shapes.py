@@ -7,6 +7,8 @@ import re
 import pytest
 
 from textlens.execution import spread
+from textlens.models.forest import ForestSettings
+from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.plans import board_reports, features, forecasts, preparation, titles
 from textlens.plans.board_data import BoardData
 
@@ -64,6 +66,17 @@ def test_nothing_is_crossed_forced_to_broadcast_or_ranked_in_one_task(plan_of, q
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def test_filtering_on_predictions_does_not_score_twice(plan_of):
+    def popular(spark, data_dir):
+        board = BoardData(spark, data_dir)
+        settings = ModelSettings(forest=ForestSettings(trees=2, max_depth=2))
+        model = PopularityModel.fit(board.labelled(board.kept), board.stop_list, settings)
+        return model.score(board.petitions).where("predicted = 1")
+
+    plan = plan_of(popular)
+    assert plan.count("lower(") == 1 and "Exchange" not in plan
+
+
 def test_bounds_cut_and_columns_reach_the_scan(plan_of):
     scan = re.search("PushedFilters: .*", plan_of(features.idf_fit))[0]
     assert "GreaterThan(votes,100)" in scan and "LessThanOrEqual(article_id," in scan

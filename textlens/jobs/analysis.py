@@ -28,9 +28,9 @@ from textlens.models.common import predict
 from textlens.models.forest import fit_forest
 from textlens.models.popularity import ModelSettings, PopularityModel, require_terms
 from textlens.models.validation import fold_scores
-from textlens.operators import ingest
 from textlens.operators.cloud import CLOUD_SIZE, CloudFilter, count_words_and_phrases, leading_terms
 from textlens.operators.evaluation import accuracy
+from textlens.operators.ingest import check_records, latest_exports, rejected_records, valid_records
 from textlens.operators.labels import Bounds, drop_outliers, flag_above, label_above_mean
 from textlens.operators.profile import first_rows, histogram, summarize, value_counts
 from textlens.operators.splits import (
@@ -47,7 +47,7 @@ from textlens.operators.vectors import Vectorizer
 from textlens.operators.vocabulary import Vocabulary, fit_vocabulary, preview_vocabulary
 from textlens.operators.word_lists import Blocklist, StopList
 from textlens.sources.csv_records import read_records
-from textlens.sources.job_output import JobRun, fingerprint
+from textlens.sources.job_output import JobRun, digest_of_files, digest_of_rows
 from textlens.sources.tables import NUMERIC_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -82,16 +82,19 @@ def run_analysis(
 
     ``source`` is the path of CSV exports, a table of their raw records, or a table of petitions
     that are already typed. If the last run in ``output_dir`` stopped early and had the same input
-    files and settings, it is resumed. Files count as the same by name, so pass ``resume=False``
-    after editing one in place. ``pause`` leaves the run open on purpose, so that a later call can
-    take it to a further goal.
+    files, word lists and settings, it is resumed. Input files count as the same by name, so pass
+    ``resume=False`` after editing one in place. ``pause`` leaves the run open on purpose, so that a
+    later call can take it to a further goal.
     """
     if goal not in STAGES:
         raise ValueError(f"unknown stage {goal!r}; choose one of {', '.join(STAGES)}")
     word_lists = CloudFilter(stop_list or StopList.of(spark), blocklist or Blocklist.of(spark))
     rows = spark.read.text(source) if isinstance(source, str) else source
-    inputs = fingerprint(rows, word_lists.stop_list.table, word_lists.blocklist.table)
-    run = JobRun(spark, output_dir, f"inputs {inputs}\n{settings}\n", resume)
+    entries = word_lists.stop_list.matches().unionByName(
+        word_lists.blocklist.fragments(), allowMissingColumns=True
+    )
+    description = f"input {digest_of_files(rows)}\nlists {digest_of_rows(entries)}\n{settings}\n"
+    run = JobRun(spark, output_dir, description, resume)
     result = getattr(_Analysis(run, source, word_lists, settings), goal)
     if not pause:
         run.complete()
@@ -110,15 +113,15 @@ class _Analysis:
     @cached_property
     def ingest(self) -> DataFrame:
         """The typed petitions. Bad records go to the quarantine."""
+        if path := self.run.finished("petitions"):
+            return self.run.spark.read.parquet(path)
         source = self.source
-        is_typed = isinstance(source, DataFrame) and "record_text" not in source.columns
-        if is_typed or self.run.finished("petitions"):
-            return self.run.table("petitions", lambda: source)
-        records = read_records(self.run.spark, source) if isinstance(source, str) else source
-        with cached(ingest.check_records(records)) as checked:
-            self.run.table("quarantine", lambda: ingest.rejected_records(checked))
-            valid = ingest.valid_records(checked)
-            return self.run.table("petitions", lambda: ingest.latest_exports(valid))
+        rows = read_records(self.run.spark, source) if isinstance(source, str) else source
+        if "record_text" not in rows.columns:
+            return self.run.table("petitions", lambda: rows)
+        with cached(check_records(rows)) as checked:
+            self.run.table("quarantine", lambda: rejected_records(checked))
+            return self.run.table("petitions", lambda: latest_exports(valid_records(checked)))
 
     @cached_property
     def profile(self) -> DataFrame:

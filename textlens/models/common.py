@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.execution import materialize
+from textlens.functions.columns import evaluated_once
 
 # Trains a classifier on a table with ``features`` and a 0/1 ``label``.
 Learner = Callable[[DataFrame], ProbabilisticClassificationModel]
@@ -50,7 +51,7 @@ def predict(model: ProbabilisticClassificationModel, vectors: DataFrame) -> Data
     unused = {model.rawPredictionCol: "", model.predictionCol: ""}
     return (
         model.transform(vectors, {model.probabilityCol: "_chances", **unused})
-        .withColumn("probability", vector_to_array("_chances")[1])
+        .withColumn("probability", evaluated_once(vector_to_array("_chances")[1]))
         .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
         .drop("_chances")
     )

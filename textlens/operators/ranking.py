@@ -39,11 +39,9 @@ class ValueRange:
         shift = max((self.high - self.low).bit_length() - _CELL_BITS, 0)
         return F.when(self.holds(), F.shiftright(F.col(self.column).cast("bigint"), shift))
 
-    def value_at(self, rank: int) -> Column:
-        """Aggregate: the value at a rank, for a range that is small or holds only equal values."""
-        if self.low == self.high:
-            return F.lit(self.low)
-        return F.sort_array(F.collect_list(F.when(self.holds(), F.col(self.column))))[rank - 1]
+    def sorted_values(self) -> Column:
+        """Aggregate: all values of a range that is known to be small, in ascending order."""
+        return F.sort_array(F.collect_list(F.when(self.holds(), F.col(self.column))))
 
 
 def value_range(df: DataFrame, column: str) -> ValueRange:
@@ -73,10 +71,13 @@ def values_at_ranks(
     while large := [values for values in undecided() if values.count > sort_limit]:
         cells = _cells(df, large)
         wanted = [_narrow(cells.get(values, [values]), rank) for values, rank in wanted]
-    if not undecided():
+    small = {values: values.sorted_values() for values in undecided()}
+    if not small:
         return [values.low for values, _ in wanted]
-    picks = [values.value_at(rank) for values, rank in wanted]
-    return list(_within(df, undecided()).agg(*picks).first())
+    picks = [
+        small[values][rank - 1] if values in small else F.lit(values.low) for values, rank in wanted
+    ]
+    return list(_within(df, small).agg(*picks).first())
 
 
 def _within(df: DataFrame, ranges: Iterable[ValueRange]) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textlens.sources.files import list_names, read_text, write_text
 from textlens.sources.versions import Version, VersionedFolder
@@ -63,10 +64,14 @@ class JobRun:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
 
-def fingerprint(*tables: DataFrame) -> str:
-    """A digest of the names of the files that the tables read."""
-    names = [sorted(table.inputFiles()) for table in tables]
-    return hashlib.sha256(repr(names).encode()).hexdigest()
+def digest_of_files(table: DataFrame) -> str:
+    """A digest of the names of the files that a table reads."""
+    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+
+
+def digest_of_rows(table: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order."""
+    return str(table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38)"))).first()[0])
 
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
