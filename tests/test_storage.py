@@ -64,6 +64,15 @@ def test_counts_add_up_once(spark, tmp_path, pairs, max_deltas):
     assert_rows(table.read(), [("a", 4), (None, 40)])
 
 
+@pytest.mark.parametrize("floor", [0, 3, 12, 13, 99])
+def test_keys_that_reach_a_floor_slowly_are_found(spark, tmp_path, pairs, floor):
+    table = CountTable(spark, str(tmp_path), ["key"])
+    for number in range(3):
+        table.add(pairs(("steady", 4), ("sudden", 11 if number == 2 else 1), ("rare", 1)), number)
+    totals = [("steady", 12), ("sudden", 13), ("rare", 3)]
+    assert_rows(table.at_least("n", floor), [row for row in totals if row[1] >= floor])
+
+
 def test_a_batch_from_the_past_is_refused(spark, tmp_path, pairs):
     table = CountTable(spark, str(tmp_path), ["key"])
     table.add(pairs(("a", 1)), 5)

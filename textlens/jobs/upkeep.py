@@ -73,13 +73,21 @@ class RollingVocabulary:
         counts = term_statistics(words, self.settings.max_words)
         self.statistics.add(counts.unionByName(documents, allowMissingColumns=True), batch)
 
-        totals = self.statistics.read()
         is_empty_term = F.col("term") == _EMPTY_TERM
-        n_docs = totals.where(is_empty_term).select("df").scalar()
-        vocabulary = select_vocabulary(totals.where(~is_empty_term), n_docs, self.settings)
+        n_docs = self.statistics.read().where(is_empty_term).select("df").scalar()
+        contenders = self.statistics.at_least("cf", self._entry_count()).where(~is_empty_term)
+        vocabulary = select_vocabulary(contenders, n_docs, self.settings)
         dated = vocabulary.select(literal(period_start).alias("period_start"), "*")
         self.vocabularies.append(dated, batch)
 
     def read(self) -> DataFrame:
         """The vocabularies of all periods so far."""
         return self.vocabularies.read()
+
+    def _entry_count(self) -> int:
+        """The count that a term needed to enter the last vocabulary. It can only rise."""
+        if not self.vocabularies.versions():
+            return 0
+        last = self.vocabularies.scan(self.vocabularies.latest())
+        size, least = last.agg(F.count_if(F.col("df") >= self.settings.min_df), F.min("cf")).first()
+        return least if size >= self.settings.max_features else 0

@@ -7,6 +7,7 @@ rows; they are merged with the earlier ones when the table is read.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ from textlens.sources.versions import DELTA, FULL, Version, VersionedFolder
 
 # The stored column that tells which batch an upserted row came from.
 _BATCH = "_batch"
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 class AppendTable(VersionedFolder):
@@ -115,8 +117,23 @@ class CountTable(_MergedTable):
         """Store one row of increments per key."""
         self._store(increments, batch)
 
+    def at_least(self, counter: str, floor: int) -> DataFrame:
+        """The current rows of the non-null keys whose ``counter`` has reached ``floor``.
+
+        Such a key has an even share of ``floor``, or more, in at least one stored version. If few
+        keys do, they are broadcast and only their rows are summed.
+        """
+        live = _since_last_full(self._existing_versions())
+        rows, share = self.scan(*live), math.ceil(floor / len(live))
+        candidates = rows.where(F.col(counter) >= share).select(self.key)
+        if share > 1 and candidates.count() <= _MAX_BROADCAST_KEYS:
+            rows = rows.join(F.broadcast(candidates), self.key, "left_semi")
+        return self._sum(rows).where(F.col(counter) >= floor)
+
     def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
-        rows = self.scan(full, *deltas)
+        return self._sum(self.scan(full, *deltas))
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
         return rows.groupBy(*self.key).agg(*totals)
 
