@@ -137,7 +137,8 @@ def starter_catalogue(spark: SparkSession) -> DataFrame:
         for license_id, names in NAMES.items()
         for name in (license_id, *names)
         for statement in STATEMENTS
-        for article in ("", "a ", "the ")
+        # Spaces do not count, so "a GPL-3.0" would read as "AGPL-3.0".
+        for article in (("", "the ") if name == license_id else ("", "the ", "a "))
     ]
     for license_id, wording in WORDINGS:
         names = NAMES.get(license_id, ())
