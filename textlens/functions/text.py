@@ -6,7 +6,7 @@ and digits inside the tokens that survive stop-word removal.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +61,20 @@ def tokens_or_null(token_list: str, wanted: Iterable[str]) -> Column:
     return F.expr(f"transform(`{token_list}`, token -> if({_token_is_among(wanted)}, token, NULL))")
 
 
+def tokens_without(token_list: str, fragments: Collection[str]) -> Column:
+    """The tokens that hold none of the fragments.
+
+    A token's substrings are looked up in a set, so the cost does not grow with the list.
+    """
+    if not fragments:
+        return F.col(token_list)
+    lengths = ", ".join(map(str, sorted(set(map(len, fragments)))))
+    starts = "sequence(1, greatest(length(whole) - n + 1, 1))"
+    pieces = f"transform({starts}, start -> substring(whole, start, n))"
+    held = f"exists(array({lengths}), n -> exists({pieces}, token -> {_token_is_among(fragments)}))"
+    return F.expr(f"filter(`{token_list}`, whole -> NOT {held})")
+
+
 def _token_is_among(values: Iterable[str]) -> str:
     """A hash-set lookup as SQL, which reaches the JVM in one call where ``isin`` takes thousands.
 

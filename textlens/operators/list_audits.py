@@ -20,12 +20,16 @@ GENERIC_SPREAD = 3
 def audit_stop_list(
     df: DataFrame, stop_list: StopList, column: str = "title", key: str = "article_id"
 ) -> DataFrame:
-    """Per stop-list entry, the tokens that it removes and the rows that it touches."""
+    """Per stop-list entry, the tokens that it removes and the rows that it touches.
+
+    The list's length is checked and it is broadcast, so a frequent token skews no join.
+    """
     entry = ["list_name", "word"]
     matches = stop_list.matches().distinct()
+    found = stop_list.among(df.withColumn("tokens", text.tokens(column)), "tokens")
     hits = (
-        flatten_tokens(df.withColumn("tokens", text.tokens(column)), key)
-        .join(matches, "token")
+        flatten_tokens(found, key)
+        .join(F.broadcast(matches), "token")
         .groupBy(*entry)
         .agg(F.count("*").alias("n_tokens"), F.count_distinct(key).alias("n_petitions"))
     )

@@ -1,11 +1,13 @@
 """Hand-kept word lists and the removal of tokens by them.
 
-A short list travels with the plan, so cleaning is a step per row without any shuffle. Its length
-is checked first, and a longer list is applied through joins with the same result.
+A list travels with the plan as a hash set, so cleaning is a step per row without any shuffle, on
+tables and streams alike. A list of more than ``MAX_LIST_SIZE`` entries, suffixed forms included,
+is refused.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -19,6 +21,20 @@ from textlens.functions import text
 from textlens.sources.tables import SCHEMAS
 
 ENGLISH, CUSTOM = "english", "custom"
+MAX_LIST_SIZE = 250_000
+
+# Korean function words that stand alone: conjunctions, pronouns and determiners, particles written
+# apart, bound nouns, adverbs, and forms of "to be", "to do" and "to become".
+KOREAN_FUNCTION_WORDS = """
+    그리고 그러나 그런데 그래서 그러므로 따라서 하지만 또는 또한 및 혹은 즉
+    나 저 너 우리 저희 그 이 그녀 그들 이것 그것 저것 여기 거기 이런 그런 저런 어떤 모든 각
+    은 는 가 을 를 의 에 에서 에게 으로 로 와 과 도 만 부터 까지 보다 처럼
+    것 수 등 때 중 뿐 대한 대해 대하여 관한 관해 위한 위해 통해 의한
+    좀 더 또 왜 잘 꼭 다 안 못 너무 아주 매우 정말 이미 아직 다시
+    이다 입니다 있다 있는 있습니다 없다 없는 하다 하는 한 할 하고 해 합니다 되다 되는 된 됩니다
+""".split()
+PUNCTUATION = [*string.punctuation, *"·…“”‘’「」『』《》〈〉", "..", "!!", "!!!", "??", "???", "?!"]
+DEFAULT_STOP_WORDS = (*KOREAN_FUNCTION_WORDS, *string.digits, *PUNCTUATION)
 
 
 @dataclass(frozen=True)
@@ -31,18 +47,18 @@ class StopList:
 
     table: DataFrame
     custom_suffixes: tuple[str, ...] = (".",)
-    inline_limit: int = 20_000
 
     @classmethod
     def of(cls, spark: SparkSession, custom: Iterable[str] = ()) -> StopList:
-        """Spark's English stop words and the given custom ones."""
+        """Spark's English stop words, and as custom ones the given and the default words."""
         english = StopWordsRemover.loadDefaultStopWords("english")
-        rows = [(word, ENGLISH) for word in english] + [(word, CUSTOM) for word in custom]
+        rows = [(word, ENGLISH) for word in english]
+        rows += [(word, CUSTOM) for word in (*DEFAULT_STOP_WORDS, *custom)]
         return cls(local_table(spark, rows, SCHEMAS["stop_words"]))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> StopList:
-        """Read a ``.parquet`` table, or add a text file's lines to Spark's English stop words."""
+        """Read a ``.parquet`` table, or add a text file's lines to the built-in stop words."""
         if path.endswith(".parquet"):
             return cls(spark.read.parquet(path))
         custom = spark.read.text(path).toDF("word").withColumn("list_name", F.lit(CUSTOM))
@@ -62,13 +78,15 @@ class StopList:
 
     def remove_from(self, df: DataFrame, column: str) -> DataFrame:
         """Drop the listed tokens from an array column. The others keep their order and repeats."""
-        if self._inline is None:
-            return _remove_by_join(df, column, self.matches())
-        return df.withColumn(column, text.tokens_except(column, self._inline))
+        return df.withColumn(column, text.tokens_except(column, self._tokens))
+
+    def among(self, df: DataFrame, column: str) -> DataFrame:
+        """Keep only the listed tokens in an array column."""
+        return df.withColumn(column, F.array_compact(text.tokens_or_null(column, self._tokens)))
 
     @cached_property
-    def _inline(self) -> list[str] | None:
-        return _values_if_few(self.matches().select("token"), self.inline_limit)
+    def _tokens(self) -> list[str]:
+        return _checked_values(self.matches().select("token"), "stop list")
 
 
 @dataclass(frozen=True)
@@ -76,7 +94,6 @@ class Blocklist:
     """Literal substrings that bar a token, from a table with a ``fragment`` column."""
 
     table: DataFrame
-    inline_limit: int = 500
 
     @classmethod
     def of(cls, spark: SparkSession, fragments: Iterable[str] = ()) -> Blocklist:
@@ -102,15 +119,11 @@ class Blocklist:
 
     def remove_from(self, df: DataFrame, column: str) -> DataFrame:
         """Drop the tokens that contain a fragment from an array column."""
-        if self._inline is None:
-            distinct = df.select(F.explode_outer(column).alias("token")).distinct()
-            return _remove_by_join(df, column, self.hits(distinct))
-        allowed = F.filter(column, lambda token: ~text.contains_any(token, self._inline))
-        return df.withColumn(column, allowed)
+        return df.withColumn(column, text.tokens_without(column, self._fragments))
 
     @cached_property
-    def _inline(self) -> list[str] | None:
-        return _values_if_few(self.fragments(), self.inline_limit)
+    def _fragments(self) -> list[str]:
+        return _checked_values(self.fragments(), "blocklist")
 
 
 def clean_tokens(df: DataFrame, stop_list: StopList, column: str = "title") -> DataFrame:
@@ -125,22 +138,8 @@ def flatten_tokens(df: DataFrame, *keep: str, column: str = "tokens") -> DataFra
     return flat.where(F.col("pos").isNotNull())
 
 
-def _values_if_few(entries: DataFrame, limit: int) -> list[str] | None:
-    rows = entries.take(limit + 1)
-    return sorted({value for (value,) in rows}) if len(rows) <= limit else None
-
-
-def _remove_by_join(df: DataFrame, column: str, barred: DataFrame) -> DataFrame:
-    """Find the barred tokens of each distinct token list, and join them back by its digest."""
-    keyed = df.withColumn("_digest", F.sha2(text.join_tokens(column), 256))
-    found = (
-        flatten_tokens(keyed, "_digest", column=column)
-        .select("_digest", "token")
-        .distinct()
-        .join(barred.select("token"), "token", "left_semi")
-        .groupBy("_digest")
-        .agg(F.collect_list("token").alias("_barred"))
-    )
-    is_clean = F.col("_barred").isNull()
-    allowed = F.filter(column, lambda token: is_clean | ~F.array_contains("_barred", token))
-    return keyed.join(found, "_digest", "left").withColumn(column, allowed).select(df.columns)
+def _checked_values(entries: DataFrame, name: str) -> list[str]:
+    rows = entries.take(MAX_LIST_SIZE + 1)
+    if len(rows) > MAX_LIST_SIZE:
+        raise ValueError(f"a {name} may hold at most {MAX_LIST_SIZE} entries")
+    return sorted({value for (value,) in rows})

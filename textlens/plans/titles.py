@@ -98,6 +98,12 @@ def stopword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_audits.audit_stop_list(board.titles, board.stop_list)
 
 
+def default_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each entry of the built-in stop list, used when none is given, takes from all titles."""
+    titles = spread(BoardData(spark, data_dir).petitions)
+    return list_audits.audit_stop_list(titles, word_lists.StopList.of(spark))
+
+
 def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens, and how many different ones, each blocked fragment takes from the cloud."""
     board = BoardData(spark, data_dir)
