@@ -28,16 +28,22 @@ def spark() -> SparkSession:
     )
 
 
+def _stored_board(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A board of 20,000 petitions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _stored_board("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A board of 2,000 petitions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _stored_board("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -58,9 +64,12 @@ def configure(spark: SparkSession):
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import gzip
 import random
+import re
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.boards import BROKEN_RECORDS, HEADER, csv_record
 from tests.comparison import assert_rows, rows_of
+from textlens.jobs.export_folder import load_exports
 from textlens.operators import ingest
 from textlens.sources.csv_files import read_csv, write_csv
 from textlens.sources.csv_records import read_records
+from textlens.sources.job_output import read_output
 from textlens.sources.tables import SCHEMAS
 
 FRAGILE_TITLES = [
@@ -55,7 +59,7 @@ def test_written_files_read_back_unchanged(spark, tmp_path, schema):
     blank = (1, None, "", None, None, None)
     petitions = spark.createDataFrame([*rows, blank], SCHEMAS["petitions"])
     write_csv(petitions, f"{tmp_path}/out")
-    found = read_csv(spark, f"{tmp_path}/out", schema, lineSep="\n")
+    found = read_csv(spark, f"{tmp_path}/out", schema)
     assert found.columns == petitions.columns
     assert_rows(found, [*rows, (1, None, None, None, None, None)])
 
@@ -101,7 +105,86 @@ def test_lone_quotes_pair_up_from_the_start(spark, tmp_path, configure):
     assert texts_in_order(spark, tmp_path) == records
 
 
-def test_records_know_their_first_line(spark, tmp_path):
+def test_records_know_their_position_and_their_first_line(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'\xef\xbb\xbfh\n"a\nb"\n\nc\n'))
-    records = read_records(spark, str(tmp_path)).select("record_no", "record_text")
-    assert_rows(records, [(0, "h"), (1, '"a\nb"'), (3, ""), (4, "c")])
+    records = read_records(spark, str(tmp_path)).select("record_no", "line_no", "record_text")
+    assert_rows(records, [(0, 0, "h"), (1, 1, '"a\nb"'), (2, 3, ""), (3, 4, "c")])
+
+
+def test_two_stray_quotes_do_not_enclose_the_records_between_them(spark, tmp_path):
+    lines = [
+        '1,,c,0,5,"never closed', "2,,c,0,500,good", "3,,c,0,6,too", '4,,tv 5",0,5,t', "5,,,,,"
+    ]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
+    outcome = ingest.check_records(read_records(spark, str(tmp_path)))
+    assert_rows(ingest.valid_records(outcome).select("article_id"), [(2,), (3,), (5,)])
+    rejected = ingest.rejected_records(outcome).select("record_no", "reason")
+    assert_rows(rejected, [(1, "quoting"), (4, "quoting")])
+
+
+def test_random_lines_are_framed_as_a_reader_from_the_top_would(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    rng, field = random.Random(8), '(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    pieces = ['"', '"', ",", ",", "a", '""', '","']
+    lines = ["a,b,c", *("".join(rng.choices(pieces, k=rng.randint(0, 3))) for _ in range(2000))]
+    expected, start = [], 0
+    while start < len(lines):
+        spans = ("\n".join(lines[start:end]) for end in range(start + 1, start + 40))
+        text = next(
+            (one for one in spans if re.fullmatch(",".join([field] * 3), one)), lines[start]
+        )
+        expected.append((len(expected), start, text))
+        start += 1 + text.count("\n")
+    assert len(lines) - len(expected) > 50
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    records = read_records(spark, str(tmp_path))
+    assert_rows(records.select("record_no", "line_no", "record_text"), expected)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_of_many_blocks_keeps_its_titles(spark, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = list(enumerate(FRAGILE_TITLES[:-1] * 8))
+    records = ["id,title", *map(csv_record, rows), ""]
+    (tmp_path / "a.csv").write_bytes(line_end.join(records).encode())
+    found = read_csv(spark, f"{tmp_path}/a.csv")
+    assert_rows(found, rows)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_types_are_inferred_over_files_of_different_layouts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,big,x.y,day,at,flag,none,mixed\n1,1,1,2023-01-05,,true,,1\n")
+    (tmp_path / "b.csv").write_text("mixed,at,x.y,big\n1d,2023-01-05 10:00:00,2.5,4294967296\n")
+    found = read_csv(spark, str(tmp_path))
+    assert dict(found.dtypes) == {
+        **{"n": "int", "big": "bigint", "x.y": "double", "day": "date", "at": "timestamp"},
+        **{"flag": "boolean", "none": "string", "mixed": "string"},
+    }
+    assert_rows(found.select("n", "big", "mixed"), [(1, 1, "1"), (None, 2**32, "1d")])
+
+
+def test_a_malformed_record_fails_the_read_and_other_dialects_pass(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b\n1;x\n2;y,z\n")
+    assert_rows(read_csv(spark, str(tmp_path), sep=";"), [(1, "x"), (2, "y,z")])
+    with pytest.raises(PySparkException, match="line 3 of .*a.csv"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_exports_are_loaded_by_their_header_names(spark, tmp_path):
+    (folder := tmp_path / "exports").mkdir()
+    (folder / "a.csv").write_text(f"{HEADER}\n1,,edu,0,5,road\n1,,edu,0,5,road\n2,,edu,0,5\n")
+    swapped = "reason,votes,answered,title,start_date,category,article_id"
+    (folder / "b.csv").write_bytes(f'{swapped}\r\nwhy,6,1,"a\r\nb",,car,3\r\n,x,,,,,4\r\n'.encode())
+    loaded = load_exports(spark, str(folder), f"{tmp_path}/out")
+    assert loaded.columns == [*ingest.FIELDS, "reason"]
+    plain = (1, None, "edu", 0, 5, "road", None)
+    assert_rows(loaded, [plain, plain, (3, None, "car", 1, 6, "a\r\nb", "why")])
+    quarantine = read_output(spark, f"{tmp_path}/out", "quarantine")
+    assert_rows(
+        quarantine.select("line_no", "reason", "record_text"),
+        [(3, "field_count", "2,,edu,0,5"), (3, "votes", ",x,,,,,4")],
+    )
+    (folder / "c.csv").write_text("article_id,start_date,category,answered,likes,title\n")
+    with pytest.raises(ValueError, match="c.csv lacks the columns votes"):
+        load_exports(spark, str(folder), f"{tmp_path}/out")

@@ -33,10 +33,29 @@ def split_fields(record: Column) -> Column:
     return F.when(is_well_quoted(record), fields)
 
 
-def field_value(fields: Column, position: int) -> Column:
+def field_value(fields: Column, position: int | Column) -> Column:
     """The text of one of :func:`split_fields`; null if it is empty or missing."""
     text = F.get(fields, position)
-    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+    return F.when(text != "", _unescaped(text))
+
+
+def field_named(fields: Column, header: Column, name: str) -> Column:
+    """The :func:`field_value` under a name of the header."""
+    return field_value(fields, F.array_position(header, name).cast("int") - 1)
+
+
+def field_values(record: Column) -> Column:
+    """The texts of all fields of a record; null if its quoting is broken."""
+    return F.transform(split_fields(record), _unescaped)
+
+
+def commas(text: Column) -> Column:
+    """The number of commas outside quotes, in a text that may end inside them."""
+    return F.length(F.regexp_replace(text, '"[^"]*+"?+|[^",]++', ""))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
 
 
 def strict_bigint(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from textlens.sources.tables import STATE_COLUMNS
 
 HEADER, VALID, REJECTED = "header", "valid", "rejected"
 
-# The fields of an export, in file order.
+# The fields of an export, in the order of records that come without their header.
 FIELDS = ("article_id", *STATE_COLUMNS)
 
-_PLACE = ("record_id", "file_name", "record_no")
+_PLACE = ("record_id", "file_name", "record_no", "line_no")
 _READERS = {
     "article_id": csv_text.strict_bigint,
     "start_date": csv_text.strict_date,
@@ -23,19 +25,25 @@ _READERS = {
 }
 
 
-def check_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Give every record an ``outcome``, and the typed fields or the ``reason`` for its rejection.
 
-    The reason is the first fault found: ``quoting``, ``field_count`` or the name of a field that
+    Records that carry their file's ``header`` are read by its names, and the texts under the
+    ``extra`` names are kept in an array of that name. The reason is the first fault found:
+    ``header`` if that lacks a field, ``quoting``, ``field_count`` or the name of a field that
     cannot be read. Empty fields are null, which only ``article_id`` may not be. Nothing is
     trimmed, and only rejected records keep their ``record_text``.
     """
     fields = F.col("fields")
-    texts = {f"{name}_text": csv_text.field_value(fields, i) for i, name in enumerate(FIELDS)}
+    header = F.col("header") if "header" in records.columns else F.lit(list(FIELDS))
+    texts = {f"{name}_text": csv_text.field_named(fields, header, name) for name in FIELDS}
+    others = F.array(*(csv_text.field_named(fields, header, name) for name in extra))
     raw = dict(zip(FIELDS, map(F.col, texts)))
     typed = raw | {name: read(raw[name]) for name, read in _READERS.items()}
 
-    fault = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(FIELDS), "field_count")
+    fault = F.when(~F.least(*(F.array_contains(header, name) for name in FIELDS)), "header")
+    fault = fault.when(fields.isNull(), "quoting")
+    fault = fault.when(F.size(fields) != F.size(header), "field_count")
     fault = fault.when(raw["article_id"].isNull(), "article_id")
     for name in _READERS:
         fault = fault.when(F.col(name).isNull() & raw[name].isNotNull(), name)
@@ -49,26 +57,33 @@ def check_records(records: DataFrame) -> DataFrame:
         .withColumns(typed)
         .withColumn("reason", F.when(is_data, fault))
         .select(
-            *_PLACE,
+            *_present(records, *_PLACE),
             evaluated_once(outcome).alias("outcome"),
             "reason",
             F.when(is_rejected, F.col("record_text")).alias("record_text"),
             *FIELDS,
+            *([others.alias("extra")] if extra else []),
         )
     )
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The bad records with their place, reason and raw text."""
-    return checked.where(F.col("outcome") == REJECTED).select(*_PLACE, "reason", "record_text")
+    rejected = checked.where(F.col("outcome") == REJECTED)
+    return rejected.select(*_present(checked, *_PLACE), "reason", "record_text")
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
     """The good records, typed, with their place. A petition may occur more than once."""
-    return checked.where(F.col("outcome") == VALID).select(*FIELDS, *_PLACE)
+    valid = checked.where(F.col("outcome") == VALID)
+    return valid.select(*FIELDS, *_present(checked, "extra", *_PLACE))
 
 
 def latest_exports(valid: DataFrame) -> DataFrame:
     """One row per petition: its valid record with the greatest ``record_id``."""
     latest = F.max_by(F.struct(*STATE_COLUMNS, "record_id"), "record_id")
     return valid.groupBy("article_id").agg(latest.alias("latest")).select("article_id", "latest.*")
+
+
+def _present(df: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in df.columns]

@@ -7,8 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from textlens.functions import csv_text
+from textlens.functions.columns import evaluated_once
+from textlens.sources.csv_records import column_names, read_records
 
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims values as it writes.
 _DIALECT = {
@@ -18,6 +23,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The types that inference tries, narrowest first, and how their values must look.
+_INFERRED_TYPES = {
+    "int": r"[-+]?\d+",
+    "bigint": r"[-+]?\d+",
+    "double": r"[-+]?[\d.]+([eE][-+]?\d+)?|NaN|-?Inf(inity)?",
+    "boolean": r"(?i)true|false",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d([ T].+)?",
+}
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 CSV files with LF line ends, each with a header row."""
@@ -33,19 +48,53 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with header rows. Empty fields become null.
 
-    Without a ``schema``, names come from the header and types from one extra pass over the
-    values. ``text_columns`` are exempt from that, so a column of titles such as ``007`` stays
-    text. ``options`` go to Spark's reader. Name the files' line end in ``lineSep`` to keep other
-    line ends inside values intact, and pass ``multiLine=False`` if no value has a line break,
-    which lets Spark split large files among tasks.
+    Lines may end in LF or CRLF, and line breaks inside values stay as they are. A large file is
+    shared among tasks even if it has such values. Columns are found by each file's own header, and
+    a malformed record fails the read with its place.
+
+    Without a ``schema``, names come from the headers and types from one extra pass over the
+    values. ``text_columns`` are exempt from that, so a column of titles such as ``007`` stays text.
+    ``options``, such as ``sep`` or ``encoding``, describe another dialect than RFC 4180 in UTF-8,
+    and hand the files to Spark's own reader.
     """
-    reader = spark.read.options(**{**_DIALECT, "multiLine": True, **options})
-    if schema is None:
-        inferred = reader.csv(path, inferSchema=True).schema
-        schema = StructType(
-            [
-                StructField(field.name, StringType()) if field.name in text_columns else field
-                for field in inferred
-            ]
-        )
-    return reader.schema(schema).csv(path)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if options:
+        texts = spark.read.options(**{**_DIALECT, "multiLine": True, **options}).csv(path)
+    else:
+        texts = _read_texts(spark, path, tuple(schema.names) if schema else ())
+    values = {name: F.col(f"value_{place}") for place, name in enumerate(texts.columns)}
+    texts = texts.toDF(*(f"value_{place}" for place in range(len(values))))
+    schema = schema or _infer_schema(texts, values, text_columns)
+    return texts.select([values[one.name].cast(one.dataType).alias(one.name) for one in schema])
+
+
+def _read_texts(spark: SparkSession, path: str, required: tuple[str, ...]) -> DataFrame:
+    records = read_records(spark, path)
+    names = column_names(records, required)
+    fields, header = F.col("fields"), F.col("header")
+    fault = F.format_string("bad quoting or field count in line %d of %s", "line", "file_name")
+    checked = F.when(F.size(fields) == F.size(header), fields).otherwise(F.raise_error(fault))
+    return (
+        records.where("line_no > 0 AND record_text != ''")
+        .withColumn("line", F.col("line_no") + 1)
+        .withColumn("fields", csv_text.split_fields(F.col("record_text")))
+        .withColumn("fields", evaluated_once(checked))
+        .select([csv_text.field_named(fields, header, name).alias(name) for name in names])
+    )
+
+
+def _infer_schema(
+    texts: DataFrame, values: dict[str, Column], text_columns: Collection[str]
+) -> StructType:
+    def narrowest(value: Column) -> Column:
+        choices = []
+        for kind, pattern in _INFERRED_TYPES.items():
+            fits = value.rlike(rf"\A(?:{pattern})\z") & value.try_cast(kind).isNotNull()
+            choices.append(F.when(F.every(F.when(value.isNotNull(), fits)), kind))
+        return F.coalesce(*choices, F.lit("string"))
+
+    open_names = [name for name in values if name not in text_columns]
+    kinds = texts.select([narrowest(values[name]) for name in open_names]).first() or ()
+    found = dict(zip(open_names, map(DataType.fromDDL, kinds)))
+    return StructType([StructField(name, found.get(name, StringType())) for name in values])

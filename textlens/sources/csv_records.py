@@ -1,8 +1,9 @@
 """Cut CSV files into raw records, so that each can be validated on its own.
 
 Files are read as lines, which Spark can split among tasks however large a file is. The lines of a
-record with quoted line breaks are then put together again. Only lines that form a well-quoted
-record are joined, so a stray or unclosed quote cannot swallow the records after it.
+record with quoted line breaks are then put together again, but only if together they are well
+quoted and have as many fields as the file's header. Otherwise the first line stands alone and
+reading goes on at the next, so a stray or unclosed quote cannot swallow the records after it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from textlens.execution import materialize
-from textlens.functions.csv_text import ends_inside_quotes, is_well_quoted
+from textlens.functions import csv_text
+
+MAX_COLUMNS = 10_000
+
+_BLOCK = ["file_name", "block"]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -21,89 +26,144 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read files, as a table or as a stream, into ``file_name``, ``block`` and ``line``."""
-    return reader.text(path, lineSep="\n").select(
+    """The ``file_name``, ``block`` and ``line`` of all files below a path, as table or stream."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Return ``record_id``, ``file_name``, ``record_no`` and ``record_text`` for each record.
+def records_from_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """One row per record, with its place, its ``record_text`` and its file's ``header`` names.
 
-    ``record_no`` is the line on which the record starts, with the header on line 0. ``record_id``
-    rises with file name and line, so exports that are named by date supersede each other.
+    ``record_no`` is the record's position in the file and ``line_no`` the line on which it starts;
+    both are 0 for the header, which takes one line. ``record_id`` rises from ``first_id`` with file
+    name and line, so exports that are named by date supersede each other. Lines end in LF or CRLF.
     """
-    numbered = _number_lines(lines)
-    placed = numbered.join(_lines_of_long_records(numbered), "line_id", "left")
+    scanned = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = materialize(_describe_blocks(scanned))
+    spans = materialize(_long_records(_numbered(scanned, blocks)))
+
+    extra_lines = F.col("last_line") - F.col("first_line")
+    line_ids = F.explode(F.sequence("first_line", "last_line")).alias("line_id")
+    placed = _numbered(scanned, _with_lines_joined_before(blocks, spans)).join(
+        spans.select("first_line", extra_lines.alias("extra_lines"), line_ids), "line_id", "left"
+    )
     single = placed.where(F.col("first_line").isNull())
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
     joined = (
         placed.where(F.col("first_line").isNotNull())
-        .groupBy("file_name", "first_line")
+        .groupBy("first_line")
         .agg(
-            F.min("line_id").alias("line_id"),
-            F.min("line_no").alias("line_no"),
+            F.min_by(F.struct(*placed.drop("line").columns), "line_id").alias("opening"),
             F.array_join(in_order["line"], "\n").alias("line"),
         )
+        .select("opening.*", "line")
     )
-    return joined.unionByName(single.select(joined.columns)).select(
-        F.col("line_id").alias("record_id"),
+    above = Window.partitionBy(_BLOCK).orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    joined_above = F.col("joined_before") + F.zeroifnull(F.sum("extra_lines").over(above))
+    return joined.unionByName(single).select(
+        (F.col("line_id") + first_id).alias("record_id"),
         "file_name",
-        F.col("line_no").alias("record_no"),
+        (F.col("line_no") - joined_above).alias("record_no"),
+        "line_no",
         _without_line_end(F.col("line")).alias("record_text"),
+        "header",
     )
 
 
+def column_names(records: DataFrame, required: tuple[str, ...] = ()) -> list[str]:
+    """The names in all headers, leftmost first. A file that lacks a required one is refused."""
+    headers = records.where("line_no = 0").select("file_name", "header")
+    layouts = headers.groupBy("header").agg(F.min("file_name")).take(MAX_COLUMNS + 1)
+    places = sorted((place, name) for header, _ in layouts for place, name in enumerate(header))
+    names = list(dict.fromkeys(name for _, name in places))
+    if max(len(layouts), len(names)) > MAX_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers or columns")
+    for header, file_name in layouts:
+        if missing := [name for name in required if name not in header]:
+            raise ValueError(f"the header of {file_name} lacks the columns {', '.join(missing)}")
+    return names
+
+
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines within their file (``line_no``) and across all files (``line_id``).
+def _describe_blocks(scanned: DataFrame) -> DataFrame:
+    """Per block of a file, the file's ``header`` and what turns serials into line numbers.
 
-    Only one summary row per block of a file is ever sorted.
+    Only these summary rows are ever sorted across blocks.
     """
-    scanned = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = scanned.groupBy("file_name", "block").agg(
-        F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
+    blocks = scanned.groupBy(_BLOCK).agg(
+        F.count("*").alias("n_lines"), F.min("serial").alias("serial")
     )
-    own_part = F.col("n_lines") + F.col("first_serial")
+    first_lines = scanned.where("block = 0").select("serial", "line")
+    own_part = F.col("n_lines") + F.col("serial")
     in_file = Window.partitionBy("file_name").orderBy("block")
-    overall = Window.orderBy("file_name", "block")
-    shifts = blocks.select(
-        "file_name",
-        "block",
+    header = csv_text.field_values(_without_line_end(F.col("line")))
+    return blocks.join(first_lines.join(blocks, "serial", "left_semi"), "serial", "left").select(
+        *_BLOCK,
+        F.coalesce(F.first(header).over(in_file), F.array()).alias("header"),
         (F.sum("n_lines").over(in_file) - own_part).alias("to_line_no"),
-        (F.sum("n_lines").over(overall) - own_part).alias("to_line_id"),
-    )
-    return scanned.join(shifts, ["file_name", "block"]).select(
-        "file_name",
-        "block",
-        "line",
-        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-        (F.col("serial") + F.col("to_line_id")).alias("line_id"),
+        (F.sum("n_lines").over(Window.orderBy(_BLOCK)) - own_part).alias("to_line_id"),
     )
 
 
-def _quote_marks(lines: DataFrame) -> DataFrame:
-    """The lines that can open or close a quoted line break, or that cannot lie inside one."""
+def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number the lines within their file (``line_no``) and across all files (``line_id``)."""
+    numbers = {name: F.col("serial") + F.col(f"to_{name}") for name in ("line_no", "line_id")}
+    return scanned.join(blocks, _BLOCK).withColumns(numbers).drop("to_line_no", "to_line_id")
+
+
+def _with_lines_joined_before(blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add how many of a file's lines continue records that began in its earlier blocks."""
+    joined = spans.groupBy(_BLOCK).agg(F.sum(F.expr("last_line - first_line")).alias("joined"))
+    own = F.zeroifnull("joined")
+    so_far = F.sum(own).over(Window.partitionBy("file_name").orderBy("block"))
+    return blocks.join(joined, _BLOCK, "left").withColumn("joined_before", so_far - own)
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The block, ``first_line`` and ``last_line`` of each record that spans several lines."""
     line = F.col("line")
     continued = F.concat(F.lit('"'), line)
-    return lines.where(line.contains('"') & ~ends_inside_quotes(continued)).select(
-        "file_name",
-        "block",
+    quoted = lines.where(line.contains('"')).withColumn("commas_after", csv_text.commas(continued))
+    stays_inside = csv_text.ends_inside_quotes(continued)
+    # A mark is a line that cannot lie in the middle of a record.
+    marks = quoted.where(~stays_inside).select(
+        *_BLOCK,
         "line_id",
-        ends_inside_quotes(line).alias("can_open"),
-        is_well_quoted(_without_line_end(continued)).alias("can_close"),
+        "commas_after",
+        (F.size("header") - 1 - csv_text.commas(line)).alias("commas_needed"),
+        csv_text.ends_inside_quotes(line).alias("can_open"),
+        csv_text.is_well_quoted(_without_line_end(continued)).alias("can_close"),
+    )
+    spans = _with_next_mark(marks).where("can_open AND next.can_close")
+    spans = spans.selectExpr(
+        *_BLOCK,
+        "line_id AS first_line",
+        "next.line_id AS last_line",
+        "commas_needed - next.commas_after AS commas_needed",
+        "can_close OR next.can_open AS may_chain",
     )
+    # The lines between two marks may close one field and open another.
+    complete = (
+        spans.where("commas_needed >= 0")
+        .withColumn("line_id", F.explode(F.sequence("first_line", "last_line")))
+        .join(quoted.where(stays_inside).select("line_id", "commas_after"), "line_id", "left")
+        .groupBy(spans.columns)
+        .agg(F.zeroifnull(F.sum("commas_after")).alias("commas_between"))
+        .where("commas_between = commas_needed")
+    )
+    return _without_overlaps(complete).select(*_BLOCK, "first_line", "last_line")
 
 
 def _with_next_mark(marks: DataFrame) -> DataFrame:
     """Add the file's ``next`` mark. Only a block's outermost marks look beyond the block."""
-    mark = F.struct("line_id", "can_open", "can_close")
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    mark = F.struct("line_id", "can_open", "can_close", "commas_after")
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_id")
     is_inner = F.lag(mark).over(in_block).isNotNull() & F.lead(mark).over(in_block).isNotNull()
     across_blocks = Window.partitionBy("file_name", "inner_block").orderBy("line_id")
     return marks.withColumns(
@@ -111,20 +171,17 @@ def _with_next_mark(marks: DataFrame) -> DataFrame:
     ).withColumn("next", F.coalesce("next", F.lead(mark).over(across_blocks)))
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Map each ``line_id`` of a record that spans several lines to its ``first_line``."""
-    spans = _with_next_mark(_quote_marks(lines)).where(F.col("can_open") & F.col("next.can_close"))
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line such as a lone quote could end one span and begin the next.
 
-    # A line such as a lone quote could end one span and begin the next. In a chain of such spans
-    # every other one is a record. All other spans are settled within their block.
-    may_chain = F.col("can_close") | F.col("next.can_open")
-    nearby = Window.partitionBy("file_name", F.when(~may_chain, F.col("block"))).orderBy("line_id")
-    starts_chain = ~F.lag("next.line_id").over(nearby).eqNullSafe(F.col("line_id"))
+    In a chain of such spans every other one is a record. All others are settled in their block.
+    """
+    own_block = F.when(~F.col("may_chain"), F.col("block"))
+    nearby = Window.partitionBy("file_name", own_block).orderBy("first_line")
+    starts_chain = ~F.lag("last_line").over(nearby).eqNullSafe(F.col("first_line"))
     chain_start = F.max(F.when(F.col("starts_chain"), F.col("span_no"))).over(nearby)
     return (
         spans.withColumns({"span_no": F.row_number().over(nearby), "starts_chain": starts_chain})
         .withColumn("place_in_chain", F.col("span_no") - chain_start)
         .where(F.col("place_in_chain") % 2 == 0)
-        .select(F.col("line_id").alias("first_line"), F.col("next.line_id").alias("last_line"))
-        .select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_id"))
     )
