@@ -20,6 +20,7 @@ from textlens.operators import evaluation
     [
         ([(1, 1), (0, 0), (1, 0), (0, 0)], (4, 3, 75.0, 50.0)),
         ([(1, 0)], (1, 0, 0.0, 100.0)),
+        ([(1, 1), (1, None), (None, 0)], (1, 1, 100.0, 100.0)),
         ([], (0, 0, None, None)),
     ],
 )

@@ -37,10 +37,14 @@ def join_predictions(
 
 
 def accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the right predictions, beside what always guessing the commoner label would score."""
-    n_scored = F.count("*")
+    """Count the right predictions, beside what always guessing the commoner label would score.
+
+    Only rows with both a label and a prediction are scored.
+    """
+    is_scored = F.col("label").isNotNull() & F.col("predicted").isNotNull()
+    n_scored = F.count_if(is_scored)
     n_correct = F.count_if(F.col("label") == F.col("predicted"))
-    positives = F.count_if(F.col("label") == 1)
+    positives = F.count_if(is_scored & (F.col("label") == 1))
     return df.groupBy(*by).agg(
         n_scored.alias("n_scored"),
         n_correct.alias("n_correct"),
