@@ -66,6 +66,15 @@ def test_nothing_is_crossed_forced_to_broadcast_or_ranked_in_one_task(plan_of, q
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def test_refreshed_labels_share_one_join(plan_of):
+    assert "FullOuter" not in plan_of(board_reports.label_refresh)
+
+
+def test_only_the_coarse_quantile_levels_multiply_rows(plan_of):
+    (expand,) = re.findall(r"Expand \[(.*)\], \[", plan_of(preparation.approx_vote_quantiles))
+    assert expand.count("[") == 3
+
+
 def test_filtering_on_predictions_does_not_score_twice(plan_of):
     def popular(spark, data_dir):
         board = BoardData(spark, data_dir)

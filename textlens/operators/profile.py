@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,19 +83,20 @@ def quantile_cube(
     ``dimensions`` maps short names to columns. ``level`` joins the names that a row is grouped
     by, or is ``'all'``, and so tells a null group from a total.
     """
+    rows, columns = df.where(F.col(measure).isNotNull()), list(dimensions.values())
+    figures = [
+        F.count("*").alias("n"),
+        F.avg(measure).alias(f"mean_{measure}"),
+        *_approximate_quantiles(F.col(measure), fractions),
+    ]
+    # Spark sorts an aggregate's input once it has too many sketches in memory. The coarse levels
+    # have few, so they are kept apart from the finest one, and no multiplied rows are sorted.
+    finest = rows.groupBy(columns).agg(F.lit("_".join(dimensions)).alias("level"), *figures)
+    coarser = [list(some) for size in range(len(columns)) for some in combinations(columns, size)]
     used = [F.when(F.grouping(column) == 0, name) for name, column in dimensions.items()]
     level = F.when(F.coalesce(*used).isNull(), "all").otherwise(F.concat_ws("_", *used))
-    return (
-        df.where(F.col(measure).isNotNull())
-        .cube(*dimensions.values())
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("n"),
-            F.avg(measure).alias(f"mean_{measure}"),
-            *_approximate_quantiles(F.col(measure), fractions),
-        )
-        .select("level", *dimensions.values(), "n", f"mean_{measure}", *fractions)
-    )
+    coarse = rows.groupingSets(coarser, *columns).agg(level.alias("level"), *figures)
+    return finest.unionByName(coarse).select("level", *columns, "n", f"mean_{measure}", *fractions)
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.execution import materialize
 from textlens.operators.labels import Bounds, label_within_bounds
 from textlens.sources.tables import STATE_COLUMNS
 
@@ -74,7 +75,9 @@ def label_changes(
     )
     seen = F.col("snapshot_id").isNotNull()
     both = old.join(latest_snapshots(snapshots, "snapshot_id", "votes"), "article_id", "full")
-    both = both.withColumn("new_votes", F.when(seen, F.col("votes")).otherwise(F.col("old_votes")))
+    new_votes = F.when(seen, F.col("votes")).otherwise(F.col("old_votes")).alias("new_votes")
+    # The rows and their new mean both come from this join.
+    both = materialize(both.select("article_id", "archived", "old_votes", new_votes))
     cause = (
         F.when(F.col("archived").isNull(), "new")
         .when(F.col("old_votes") == F.col("new_votes"), "mean")
