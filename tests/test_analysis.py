@@ -7,7 +7,6 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.boards import HEADER
@@ -112,8 +111,8 @@ def test_a_restart_reuses_finished_stages(spark, tmp_path, small_dir, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(analysis.PopularityModel, "save", save_half)
         run(records.repartition(5), f"{tmp_path}/stopped")
-    unreadable = records.withColumn("record_text", F.raise_error("read again").cast("string"))
-    resumed = run(unreadable, f"{tmp_path}/stopped")
+    monkeypatch.setattr(analysis, "check_records", lambda _: pytest.fail("validated again"))
+    resumed = run(records, f"{tmp_path}/stopped")
 
     assert_rows(resumed, rows_of(uninterrupted), tolerance=0)
     scores = [read_output(spark, f"{tmp_path}/{name}", "scored") for name in ("whole", "stopped")]
@@ -131,6 +130,21 @@ def test_a_new_export_is_not_hidden_by_a_stopped_run(spark, tmp_path):
         assert loaded.count() == number
 
 
+def test_an_edited_export_is_not_hidden_by_a_stopped_run(spark, tmp_path):
+    for votes in (150, 160):
+        (tmp_path / "a.csv").write_text(f"{HEADER}\n1,,,,{votes},road\n")
+        loaded = run_analysis(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out", "ingest", pause=True)
+        assert loaded.first().votes == votes
+
+
+def test_other_rows_are_not_hidden_by_a_stopped_run(spark, tmp_path, small_dir):
+    stored = BoardData(spark, small_dir).petitions
+    in_memory = [spark.createDataFrame([row], stored.schema) for row in stored.take(2)]
+    for petitions in (stored.where("votes > 1000"), stored, *in_memory):
+        loaded = run_analysis(spark, petitions, str(tmp_path), "ingest", pause=True)
+        assert_rows(loaded, rows_of(petitions))
+
+
 def test_an_edited_stop_list_is_not_hidden_by_a_stopped_run(spark, tmp_path):
     petitions = spark.createDataFrame([(1, 150, "road school")], ["article_id", "votes", "title"])
     for stop_word, term in [("road", "school"), ("school", "road")]:
@@ -152,7 +166,7 @@ def test_csv_files_load_like_their_records(spark, tmp_path, awkward_dir):
         loaded = run_analysis(spark, f"{tmp_path}/exports", f"{tmp_path}/b", "ingest")
         assert_rows(loaded.drop("record_id"), expected)
     from_records, from_files = (
-        read_output(spark, f"{tmp_path}/{run}", "quarantine").select("reason", "record_text")
+        read_output(spark, f"{tmp_path}/{run}", "quarantine")["record_no", "reason", "record_text"]
         for run in "ab"
     )
     assert_rows(from_files, rows_of(from_records))

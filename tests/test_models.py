@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from textlens.execution import local_table
-from textlens.models import validation
+from textlens.models import forest, validation
 from textlens.models.comparison import compare_classifiers
 from textlens.models.forest import ForestSettings, fit_forest
 from textlens.models.linear import predict_log_votes, term_weights
@@ -147,6 +147,25 @@ def test_cross_validation_never_trains_on_the_held_fold(spark, awkward_dir):
         validation.fold_scores(vectors.orderBy("article_id").limit(4))
 
 
+def test_no_more_forests_are_fitted_at_once_than_the_setting_allows(
+    spark, awkward_dir, configure, monkeypatch
+):
+    running, most, fit = [], [], forest._ForestLearner.fit
+
+    def counted(learner, rows):
+        running.append(learner)
+        most.append(len(running))
+        model = fit(learner, rows)
+        running.remove(learner)
+        return model
+
+    monkeypatch.setattr(forest._ForestLearner, "fit", counted)
+    configure(forest.CONCURRENT_FITS_SETTING, 1)
+    vectors = BoardData(spark, awkward_dir).vectors
+    validation.fold_scores(vectors, partial(fit_forest, settings=QUICK.forest), folds=3)
+    assert most == [1, 1, 1]
+
+
 def test_the_mean_accuracy_lies_between_the_folds(spark, small_dir):
     (row,) = modelling.cv_mean_accuracy(spark, small_dir).collect()
     assert row.n_folds == 5
@@ -282,3 +301,5 @@ def test_topics_account_for_every_kept_petition(spark, request, name):
     assert topics.n_petitions.sum() == len(board.kept)
     total_votes = (topics.n_petitions * topics.mean_votes).sum()
     assert total_votes == pytest.approx(sum(row.votes for row in board.kept))
+    leading = Counter(term for terms in topics.leading_terms.dropna() for term in terms.split(", "))
+    assert max(leading.values(), default=0) <= 3

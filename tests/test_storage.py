@@ -8,9 +8,10 @@ import pytest
 
 from tests.comparison import assert_rows
 from textlens import execution
-from textlens.sources.job_output import JobRun, read_output
+from textlens.sources import versions
+from textlens.sources.job_output import JobRun, digest_of_rows, read_output
 from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable
-from textlens.sources.versions import FULL, VersionedFolder
+from textlens.sources.versions import VersionedFolder
 
 
 @pytest.fixture
@@ -28,37 +29,57 @@ def test_a_half_written_version_is_never_read(spark, tmp_path, pairs):
 
     with pytest.raises(OSError, match="stopped"):
         folder.publish(1, write_and_fail)
-    assert_rows(folder.scan(folder.latest()), [("a", 1)])
+    assert_rows(folder.scan(folder.latest().path), [("a", 1)])
     assert_rows(folder.write(pairs(("b", 2)), 1), [("b", 2)])
 
 
 def test_an_unwritten_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
-        AppendTable(spark, str(tmp_path)).read()
+        AppendTable(spark, str(tmp_path), ["key"]).read()
 
 
-def test_appends_count_once(spark, tmp_path, pairs):
-    table = AppendTable(spark, str(tmp_path))
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_appends_count_once(spark, tmp_path, pairs, max_parts):
+    table = AppendTable(spark, str(tmp_path), ["key"], max_parts)
     batches = [pairs(("b", 1), ("b", 1)), pairs(), pairs(("a", 2), ("b", 1), ("c", 3))]
     for number in (0, 0, 1, 2, 2):
-        table.append(table.unseen(batches[number], ["key"], number), number)
+        table.append(table.unseen(batches[number], number), number)
     assert_rows(table.read(), [("a", 2), ("b", 1), ("c", 3)])
+    assert_rows(table.earlier(batches[2], 2), [("b", 1)])
 
 
-@pytest.mark.parametrize("max_deltas", [0, 1, 16])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, pairs, max_deltas):
+def test_many_small_batches_open_few_files_and_spare_the_large_part(spark, tmp_path, monkeypatch):
+    listed, list_names = [], versions.list_names
+
+    def recording(*arguments):
+        listed.append(list_names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(versions, "list_names", recording)
+    monkeypatch.setattr(versions, "MARKERS_PER_PAGE", 10)
+    table = AppendTable(spark, str(tmp_path), ["id"], max_parts=8)
+    large = table.append(spark.range(100, 200_000, numPartitions=1), 0).inputFiles()
+    for batch in range(1, 56):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        files = table.read().inputFiles()
+        assert len(files) <= 8 and set(large) < set(files)
+    assert_rows(table.read().where("id < 100"), zip(range(1, 56)))
+    assert max(map(len, listed)) <= 10
+
+
+@pytest.mark.parametrize("max_parts", [2, 3, 16])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, pairs, max_parts):
     batches = [pairs(("a", 1), ("a", 2), ("b", 1)), pairs(("a", 3), ("c", 1)), pairs(("c", 2))]
     for number in (0, 1, 1, 2, 0):
-        table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas)
+        table = UpsertTable(spark, str(tmp_path), ["key"], max_parts)
         table.upsert(batches[number], number)
     assert_rows(table.read(), [("a", 3), ("b", 1), ("c", 2)])
-    assert (table.latest().kind == FULL) == (max_deltas < 2)
-    assert len(table.superseded()) == {0: 4, 1: 3, 16: 0}[max_deltas]
+    assert len(table.superseded()) == {2: 2, 3: 0, 16: 0}[max_parts]
 
 
-@pytest.mark.parametrize("max_deltas", [0, 1, 16])
-def test_counts_add_up_once(spark, tmp_path, pairs, max_deltas):
-    table = CountTable(spark, str(tmp_path), ["key"], max_deltas)
+@pytest.mark.parametrize("max_parts", [2, 3, 16])
+def test_counts_add_up_once(spark, tmp_path, pairs, max_parts):
+    table = CountTable(spark, str(tmp_path), ["key"], max_parts)
     for number in (0, 1, 1, 2, 3, 0):
         table.add(pairs(("a", 1), (None, 10)), number)
     assert_rows(table.read(), [("a", 4), (None, 40)])
@@ -100,6 +121,17 @@ def test_only_a_like_unfinished_run_goes_on(
     assert_rows(read_output(spark, str(tmp_path), "out"), [(expected, 0)])
 
 
+def test_a_digest_of_rows_ignores_only_their_order(spark):
+    def digest(*rows):
+        return digest_of_rows(execution.local_table(spark, rows, "a int, b int, c map<int, int>"))
+
+    first, second = (1, None, None), (None, 1, None)
+    assert digest(first, second) == digest(second, first)
+    assert len(
+        {digest(first), digest(second), digest(first, first), digest((1, None, {1: 1}))}
+    ) == 4
+
+
 def session_on(master, settings):
     """Just enough of a session to ask it for the shared folder."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)

@@ -17,6 +17,7 @@ from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators import ingest
 from textlens.plans import streams
 from textlens.plans.board_data import BoardData
+from textlens.session import SESSION_DEFAULTS
 from textlens.sources.csv_records import read_lines
 from textlens.sources.tables import read_feed
 from textlens.sources.versions import VersionedFolder
@@ -50,8 +51,14 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture(params=["restarts", "crash"])
-def replay(request, deliver, monkeypatch):
-    """Deliver an awkward table shuffled and in parts, with or without a crash within a batch."""
+def replay(request, deliver, monkeypatch, configure):
+    """Deliver an awkward table shuffled and in parts, with or without a crash within a batch.
+
+    Crashes happen on the state store that the command line uses, and restarts on Spark's default.
+    """
+    for key, value in SESSION_DEFAULTS.items():
+        if request.param == "crash" and key.startswith("spark.sql.streaming."):
+            configure(key, value)
 
     def run(new_job, table):
         rows = boards.awkward_tables()[table]
@@ -204,6 +211,33 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
     assert_rows(job.petitions.read().select("title"), [("x\ny",), ("z",), ("x",)])
 
 
+def test_a_later_export_wins_even_after_a_crash(spark, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = CsvIngest(spark, f"{tmp_path}/job")
+    (inbox / "january.csv").write_text(f"{boards.HEADER}\n1,,,,1,x\n2,,,,2,x\n7,,,,150,x\n")
+    job.catch_up(read_lines(spark.readStream, str(inbox)))
+    (inbox / "february.csv").write_text(f"{boards.HEADER}\n7,,,,900,x\n")
+    (inbox / "notes.csv").write_text("article_id,note\n7,no export\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedFolder, "publish", failing_once_published(batch=1))
+        job.catch_up(read_lines(spark.readStream, str(inbox)))
+    job.catch_up(read_lines(spark.readStream, str(inbox)))
+    latest = ingest.latest_exports(job.petitions.read())
+    assert_rows(latest.select("article_id", "votes"), [(1, 1), (2, 2), (7, 900)])
+    assert_rows(job.quarantine.read().select("reason"), [("header",)])
+
+
+def test_the_monitor_reads_only_the_labels_of_a_batch(
+    spark, tmp_path, awkward_dir, configure, capsys
+):
+    configure("spark.sql.maxMetadataStringLength", 5000)
+    data = BoardData(spark, awkward_dir)
+    monitor = AccuracyMonitor(spark, str(tmp_path), data.petitions)
+    monitor.daily_counts(data.table("forecasts").where("forecaster = 'idle'")).explain()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "/labels/" in line)
+    assert "GreaterThanOrEqual(article_id,99999)" in scan
+
+
 def test_streamed_scores_cover_every_snapshot(spark, sample_dir):
     board = brute_force.Board(sample_dir)
     known = {term for term, _, _ in board.vocabulary(board.train)}

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import random
 
 import pytest
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of
+from tests import boards
+from tests.comparison import assert_rows
 from textlens.functions import text
+from textlens.operators import word_lists
 from textlens.operators.cloud import CloudFilter
 from textlens.operators.terms import term_occurrences, term_statistics, with_terms
 from textlens.operators.word_lists import Blocklist, StopList, clean_tokens
 from textlens.plans.board_data import BoardData
+from textlens.sources.tables import read_feed
 
 
 def evaluate(spark, function, value, kind="string"):
@@ -84,6 +87,14 @@ def test_both_forms_of_terms(spark, words, max_words, expected):
     assert_rows(term_occurrences(df, max_words=max_words).select("term"), zip(expected))
 
 
+def test_terms_can_have_a_least_length(spark):
+    df = spark.createDataFrame([(list("abab"),)], "words array<string>")
+    terms = ["a b", "b a", "a b", "a b a", "b a b"]
+    assert with_terms(df, min_words=2).first().terms == terms
+    assert_rows(term_occurrences(df, min_words=2).select("term"), zip(terms))
+    assert_rows(term_statistics(df, min_words=2), [(t, terms.count(t), 1) for t in set(terms)])
+
+
 def test_overlapping_repeats_count_once_per_document(spark):
     df = spark.createDataFrame([(["a", "a", "a"],), (["a"],), ([],)], "words array<string>")
     assert_rows(term_statistics(df), [("a", 4, 2), ("a a", 2, 1), ("a a a", 1, 1)])
@@ -101,21 +112,43 @@ def test_stop_words_may_hold_any_character(spark):
     assert clean_tokens(titles, StopList.of(spark, strange)).first().tokens == ["road"]
 
 
-@pytest.mark.parametrize("inline_limit", [500, 0])
-def test_fragments_are_literal_and_case_sensitive(spark, inline_limit):
+def test_fragments_are_literal_and_case_sensitive(spark):
     tokens = ["의사", "회의", "학교", "axb", "a.b", "cat", "학교"]
     df = spark.createDataFrame([(tokens,)], ["tokens"])
-    blocklist = replace(Blocklist.of(spark, ["의", "a.b", "CAT", ""]), inline_limit=inline_limit)
+    blocklist = Blocklist.of(spark, ["의", "a.b", "CAT", ""])
     assert blocklist.remove_from(df, "tokens").first().tokens == ["학교", "axb", "cat", "학교"]
 
 
-def test_long_lists_give_the_same_result_through_joins(spark, awkward_dir):
-    board = BoardData(spark, awkward_dir)
-    short = board.cloud_filter
-    long = CloudFilter(
-        replace(short.stop_list, inline_limit=1), replace(short.blocklist, inline_limit=1)
-    )
-    assert_rows(long.words(board.petitions), rows_of(short.words(board.petitions)))
+def test_long_lists_work_row_by_row_on_tables_and_streams(spark, tmp_path, capsys):
+    rng = random.Random(1)
+
+    def word(length):
+        return "".join(rng.choices("가나다라마바사아자차카타파하🙏'$\\bcfghjklnpqr", k=length))
+
+    stop_words = {word(5) for _ in range(50_000)}
+    fragments = {word(rng.choice([3, 4, 4, 4, 5, 6])) for _ in range(5_000)}
+    listed = sorted(stop_words)
+    titles = [[word(7), rng.choice(listed), word(9), word(5)] for _ in range(100)]
+    rows = [(n, None, None, None, None, " ".join(tokens)) for n, tokens in enumerate(titles)]
+    boards.write_rows(tmp_path / "inbox" / "0.parquet", "petitions", rows)
+    expected = [
+        (n, [t for t in tokens if t not in stop_words and not any(f in t for f in fragments)])
+        for n, tokens in enumerate(titles)
+    ]
+
+    lists = CloudFilter(StopList.of(spark, stop_words), Blocklist.of(spark, fragments))
+    lists.tokens(spark.read.parquet(f"{tmp_path}/inbox")).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    stream = lists.tokens(read_feed(spark, f"{tmp_path}/inbox", "petitions"))
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("article_id", "tokens"), expected)
+
+
+def test_an_oversized_list_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(word_lists, "MAX_LIST_SIZE", 2)
+    with pytest.raises(ValueError, match="at most 2 entries"):
+        Blocklist.of(spark, "abc").remove_from(spark.sql("SELECT array('a') tokens"), "tokens")
 
 
 def test_lists_can_be_read_from_text_files(spark, tmp_path):

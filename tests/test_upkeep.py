@@ -89,3 +89,19 @@ def test_every_rolling_vocabulary_equals_a_fresh_fit(spark, tmp_path, awkward_di
     assert_rows(resumed.read().drop("idf_smooth"), expected)
     with pytest.raises(ValueError, match="older"):
         resumed.add(date(2020, 1, 1), data.kept)
+    with pytest.raises(ValueError, match="other titles have already been counted"):
+        resumed.add(start, petitions.limit(5))
+
+
+def test_a_small_batch_reads_only_the_ids_that_it_touches(
+    spark, tmp_path, sample_dir, configure, capsys
+):
+    configure("spark.sql.maxMetadataStringLength", 5000)
+    archive = Archive(spark, str(tmp_path))
+    archive.create(BoardData(spark, sample_dir).petitions)
+    rows = [(key, key, instant(1), instant(1), *(None,) * 5) for key in (17, 2**40)]
+    batch = spark.createDataFrame(rows, SCHEMAS["petition_snapshots"])
+    archive.apply(batch)
+    archive.changes(batch).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all("LessThanOrEqual(article_id,17)" in scan for scan in scans)

@@ -30,7 +30,13 @@ from textlens.models.popularity import ModelSettings, PopularityModel, require_t
 from textlens.models.validation import fold_scores
 from textlens.operators.cloud import CLOUD_SIZE, CloudFilter, count_words_and_phrases, leading_terms
 from textlens.operators.evaluation import accuracy
-from textlens.operators.ingest import check_records, latest_exports, rejected_records, valid_records
+from textlens.operators.ingest import (
+    FIELDS,
+    check_records,
+    latest_exports,
+    rejected_records,
+    valid_records,
+)
 from textlens.operators.labels import Bounds, drop_outliers, flag_above, label_above_mean
 from textlens.operators.profile import first_rows, histogram, summarize, value_counts
 from textlens.operators.splits import (
@@ -46,7 +52,7 @@ from textlens.operators.terms import with_words
 from textlens.operators.vectors import Vectorizer
 from textlens.operators.vocabulary import Vocabulary, fit_vocabulary, preview_vocabulary
 from textlens.operators.word_lists import Blocklist, StopList
-from textlens.sources.csv_records import read_records
+from textlens.sources.csv_records import column_names, read_records
 from textlens.sources.job_output import JobRun, digest_of_files, digest_of_rows
 from textlens.sources.tables import NUMERIC_COLUMNS
 
@@ -81,19 +87,19 @@ def run_analysis(
     """Run the stage ``goal`` with all that it needs, and return that stage's main table.
 
     ``source`` is the path of CSV exports, a table of their raw records, or a table of petitions
-    that are already typed. If the last run in ``output_dir`` stopped early and had the same input
-    files, word lists and settings, it is resumed. Input files count as the same by name, so pass
-    ``resume=False`` after editing one in place. ``pause`` leaves the run open on purpose, so that a
-    later call can take it to a further goal.
+    that are already typed. If the last run in ``output_dir`` stopped early and had the same input,
+    word lists and settings, it is resumed. Files are the same if their names, sizes and
+    modification times are, and a table if its rows are. ``pause`` leaves the run open on purpose,
+    so that a later call can take it to a further goal.
     """
     if goal not in STAGES:
         raise ValueError(f"unknown stage {goal!r}; choose one of {', '.join(STAGES)}")
     word_lists = CloudFilter(stop_list or StopList.of(spark), blocklist or Blocklist.of(spark))
-    rows = spark.read.text(source) if isinstance(source, str) else source
+    digest = digest_of_files(spark, source) if isinstance(source, str) else digest_of_rows(source)
     entries = word_lists.stop_list.matches().unionByName(
         word_lists.blocklist.fragments(), allowMissingColumns=True
     )
-    description = f"input {digest_of_files(rows)}\nlists {digest_of_rows(entries)}\n{settings}\n"
+    description = f"input {digest}\nlists {digest_of_rows(entries)}\n{settings}\n"
     run = JobRun(spark, output_dir, description, resume)
     result = getattr(_Analysis(run, source, word_lists, settings), goal)
     if not pause:
@@ -115,8 +121,10 @@ class _Analysis:
         """The typed petitions. Bad records go to the quarantine."""
         if path := self.run.finished("petitions"):
             return self.run.spark.read.parquet(path)
-        source = self.source
-        rows = read_records(self.run.spark, source) if isinstance(source, str) else source
+        rows = self.source
+        if isinstance(rows, str):
+            rows = read_records(self.run.spark, rows)
+            column_names(rows, required=FIELDS)
         if "record_text" not in rows.columns:
             return self.run.table("petitions", lambda: rows)
         with cached(check_records(rows)) as checked:
@@ -258,8 +266,7 @@ class _Analysis:
 
     @cached_property
     def _vectorizer(self) -> Vectorizer:
-        max_words = self.settings.model.vocabulary.max_words
-        return Vectorizer(Vocabulary.from_table(self._vocabulary), max_words)
+        return self.settings.model.vectorizer(Vocabulary.from_table(self._vocabulary))
 
     @cached_property
     def _model(self) -> PopularityModel:

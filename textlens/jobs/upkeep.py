@@ -12,7 +12,8 @@ from textlens.operators.snapshots import archive_rows, changed_rows
 from textlens.operators.terms import term_statistics, with_words
 from textlens.operators.vocabulary import VocabularySettings, select_vocabulary
 from textlens.operators.word_lists import StopList
-from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable
+from textlens.sources.job_output import digest_of_rows
+from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable, ranges_of
 
 # The number of documents is stored as the document count of this term, which all of them hold.
 _EMPTY_TERM = ""
@@ -26,14 +27,18 @@ class Archive:
 
     def create(self, petitions: DataFrame) -> None:
         """Store the archive as the first state, unless there already is one."""
-        self.table.upsert(archive_rows(petitions), 0)
+        self.table.upsert(archive_rows(petitions).repartitionByRange("article_id"), 0)
 
     def apply(self, snapshots: DataFrame) -> None:
         """Insert new petitions and update changed ones. Only those rows are written.
 
         Batches may overlap, repeat or come in any order.
         """
-        self.table.upsert(changed_rows(self.table.read(), snapshots), self.table.next_number())
+        self.table.upsert(self.changes(snapshots), self.table.next_number())
+
+    def changes(self, snapshots: DataFrame) -> DataFrame:
+        """The rows that a batch would write, found by reading only the id ranges it touches."""
+        return changed_rows(self.table.read().where(ranges_of(snapshots, "article_id")), snapshots)
 
     def read(self) -> DataFrame:
         """Each petition's current state, the snapshot that it came from and its ``status``."""
@@ -57,21 +62,27 @@ class RollingVocabulary:
         self.stop_list = stop_list
         self.settings = settings
         self.statistics = CountTable(spark, f"{folder}/term_statistics", ["term"])
-        self.vocabularies = AppendTable(spark, f"{folder}/vocabularies")
+        self.vocabularies = AppendTable(spark, f"{folder}/vocabularies", ["period_start", "term"])
 
     def add(self, period_start: datetime.date, petitions: DataFrame) -> None:
         """Count one period's titles and write that period's vocabulary.
 
         Periods must come oldest first. One that is delivered again counts once, and one that a
-        stop interrupted is finished from the stored statistics.
+        stop interrupted is finished from the stored statistics. Other titles for a period that has
+        been counted are refused, since its vocabulary is final.
         """
-        batch = period_start.toordinal()
+        batch, digest = period_start.toordinal(), digest_of_rows(petitions.select("title"))
+        if self.statistics.note(batch) not in (None, digest):
+            raise ValueError(
+                f"other titles have already been counted for {period_start}; "
+                "deliver late titles with the next period"
+            )
         if self.vocabularies.find(batch):
             return
         words = with_words(petitions, self.stop_list)
         documents = petitions.agg(F.count("*").alias("df")).withColumn("term", F.lit(_EMPTY_TERM))
-        counts = term_statistics(words, self.settings.max_words)
-        self.statistics.add(counts.unionByName(documents, allowMissingColumns=True), batch)
+        counts = term_statistics(words, self.settings.max_words, self.settings.min_words)
+        self.statistics.add(counts.unionByName(documents, allowMissingColumns=True), batch, digest)
 
         is_empty_term = F.col("term") == _EMPTY_TERM
         n_docs = self.statistics.read().where(is_empty_term).select("df").scalar()
@@ -86,8 +97,8 @@ class RollingVocabulary:
 
     def _entry_count(self) -> int:
         """The count that a term needed to enter the last vocabulary. It can only rise."""
-        if not self.vocabularies.versions():
+        if not (newest := self.vocabularies.newest()):
             return 0
-        last = self.vocabularies.scan(self.vocabularies.latest())
+        last = self.vocabularies.scan(newest.path)
         size, least = last.agg(F.count_if(F.col("df") >= self.settings.min_df), F.min("cf")).first()
         return least if size >= self.settings.max_features else 0

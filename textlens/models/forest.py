@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
+from threading import Semaphore
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from textlens.execution import shared_folder
 from textlens.models.common import binary_label, dealt_by_key
 
+# How many forests may be fitted at once. Each holds its training rows densely on the executors, so
+# lower this where memory is short. The default suits five folds beside the final fit.
+CONCURRENT_FITS_SETTING, CONCURRENT_FITS = "spark.textlens.concurrentFits", 6
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -30,7 +36,10 @@ class ForestSettings:
 
 
 class _Forest(RandomForestClassificationModel):
-    """Wraps its trees for Python only on request, which saves thousands of JVM calls per fit."""
+    """Wraps its trees for Python only on request, which saves thousands of JVM calls per fit.
+
+    This leans on how PySpark 4.1 builds its models, and the package pins that version.
+    """
 
     trees = property(RandomForestClassificationModel.trees.func)
 
@@ -65,4 +74,13 @@ def fit_forest(
         weightCol="weight",
         cacheNodeIds=True,
     )
-    return learner.fit(dealt_by_key(rows, key, n_rows))
+    width = int(vectors.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))
+    with _fit_slots(width):
+        return learner.fit(dealt_by_key(rows, key, n_rows))
+
+
+@cache
+def _fit_slots(width: int) -> Semaphore:
+    if width < 1:
+        raise ValueError(f"{CONCURRENT_FITS_SETTING} must be at least 1")
+    return Semaphore(width)

@@ -9,12 +9,17 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.execution import in_parallel, local_table
+from textlens.execution import in_parallel, local_table, materialize
 from textlens.models.common import predict
 from textlens.models.forest import ForestSettings, fit_forest
 from textlens.operators.terms import with_words
-from textlens.operators.vectors import Vectorizer, known_indices
-from textlens.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, VocabularySettings
+from textlens.operators.vectors import Vectorizer, Weighting, known_indices
+from textlens.operators.vocabulary import (
+    VOCABULARY_SCHEMA,
+    Vocabulary,
+    VocabularySettings,
+    fit_vocabulary,
+)
 from textlens.operators.word_lists import StopList
 from textlens.sources.files import read_text, write_text
 from textlens.sources.tables import SCHEMAS
@@ -37,10 +42,15 @@ def require_terms(vectorizer: Vectorizer) -> Vectorizer:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the vocabulary is chosen and how the forest is grown."""
+    """How the vocabulary is chosen, how terms are weighted and how the forest is grown."""
 
     vocabulary: VocabularySettings = VocabularySettings()
     forest: ForestSettings = ForestSettings()
+    weighting: Weighting = Weighting()
+
+    def vectorizer(self, vocabulary: Vocabulary) -> Vectorizer:
+        """The vectorizer that goes with these settings."""
+        return Vectorizer(vocabulary, self.vocabulary, self.weighting)
 
 
 @dataclass(frozen=True)
@@ -62,16 +72,33 @@ class PopularityModel:
         key: str = "article_id",
     ) -> PopularityModel:
         """Fit vocabulary, IDF and forest on rows with a text, a unique key and a 0/1 ``label``."""
-        words = with_words(train, stop_list, column)
-        vectorizer = require_terms(Vectorizer.fit(words, settings.vocabulary))
-        forest = fit_forest(vectorizer.features(words), settings.forest, key)
+        words = materialize(with_words(train, stop_list, column).select(key, "label", "words"))
+        return cls.fit_words(words, stop_list, settings, key)
+
+    @classmethod
+    def fit_words(
+        cls,
+        train: DataFrame,
+        stop_list: StopList,
+        settings: ModelSettings = ModelSettings(),
+        key: str = "article_id",
+        vocabulary: Vocabulary | None = None,
+    ) -> PopularityModel:
+        """:meth:`fit` on rows that already have their ``words``, so that fits can share them."""
+        if vocabulary is None:
+            vocabulary = Vocabulary.from_table(fit_vocabulary(train, settings.vocabulary))
+        vectorizer = require_terms(settings.vectorizer(vocabulary))
+        forest = fit_forest(vectorizer.features(train), settings.forest, key)
         return cls(stop_list, vectorizer, forest, settings)
 
     def score(self, df: DataFrame, column: str = "title") -> DataFrame:
         """Add ``n_known`` terms, ``probability`` and ``predicted``, from the text alone."""
-        vectors = self.vectorizer.features(with_words(df, self.stop_list, column))
-        known = vectors.withColumn("n_known", F.size(known_indices("features")))
-        return predict(self.forest, known).drop("words", "features")
+        return self.score_words(with_words(df, self.stop_list, column)).drop("words", "features")
+
+    def score_words(self, df: DataFrame) -> DataFrame:
+        """:meth:`score` rows that already have their ``words``, and keep their ``features``."""
+        n_known = F.size(known_indices("features"))
+        return predict(self.forest, self.vectorizer.features(df).withColumn("n_known", n_known))
 
     def importances(self) -> DataFrame:
         """Rank the terms by their share of the forest's impurity decrease."""
@@ -100,17 +127,19 @@ class PopularityModel:
 
         It scores exactly as the original did.
         """
-        if versions := VersionedFolder(spark, folder).versions():
-            folder = versions[-1].path
+        if version := VersionedFolder(spark, folder).newest():
+            folder = version.path
         stored = json.loads(read_text(spark, f"{folder}/settings.json"))
         settings = ModelSettings(
-            VocabularySettings(**stored["vocabulary"]), ForestSettings(**stored["forest"])
+            VocabularySettings(**stored["vocabulary"]),
+            ForestSettings(**stored["forest"]),
+            Weighting(**stored.get("weighting", {})),
         )
         stop_words = spark.read.schema(SCHEMAS["stop_words"]).parquet(f"{folder}/stop_words")
         terms = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
         return cls(
             StopList(stop_words, tuple(stored["custom_suffixes"])),
-            Vectorizer(Vocabulary.from_table(terms), settings.vocabulary.max_words),
+            settings.vectorizer(Vocabulary.from_table(terms)),
             RandomForestClassificationModel.load(f"{folder}/forest"),
             settings,
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -20,12 +21,17 @@ NO_TOPIC = -1
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How many topics to learn, in how many passes over all titles, and how to describe them."""
+    """How many topics to learn, in how many passes over all titles, and how to describe them.
+
+    Leading terms are ranked by relevance (Sievert and Shirley, 2014): their chance in the topic,
+    discounted by their share of all titles to the power ``distinctiveness``.
+    """
 
     topics: int = 20
     passes: int = 8
     seed: int = 2018
     leading_terms: int = 10
+    distinctiveness: float = 0.7
 
 
 def describe_topics(
@@ -44,7 +50,8 @@ def describe_topics(
         n_rows = vectorizer.vocabulary.entries[0].n_docs
         model = _fit(dealt_by_key(counts.select(key, "counts"), key, n_rows), settings)
         assigned = _assign(model, counts)
-        for topic, indices, _ in model.describeTopics(settings.leading_terms).collect():
+        frequencies = vectorizer.vocabulary.column("cf")
+        for topic, indices in enumerate(_most_relevant(model, frequencies, settings)):
             descriptions.append((topic, ", ".join(terms[index] for index in indices)))
     else:
         assigned = counts.withColumn("topic", F.lit(NO_TOPIC))
@@ -78,6 +85,12 @@ def _fit(counts: DataFrame, settings: TopicSettings) -> LDAModel:
     ).fit(counts)
 
 
+def _most_relevant(model: LDAModel, frequencies: list[int], settings: TopicSettings) -> np.ndarray:
+    """The indices of each topic's leading terms, one row per topic."""
+    relevance = model.topicsMatrix().toArray().T / np.power(frequencies, settings.distinctiveness)
+    return np.argsort(-relevance, kind="stable")[:, : settings.leading_terms]
+
+
 def _assign(model: LDAModel, counts: DataFrame) -> DataFrame:
     mixed = model.transform(counts).withColumn("mixture", vector_to_array("mixture"))
     largest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")

@@ -1,6 +1,6 @@
 """Estimating how good a model is: cross-validation, tuning and backtests.
 
-The fits within each are independent and run side by side.
+The fits within each are independent and run side by side, on titles that are tokenized once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from textlens.models.popularity import EmptyVocabularyError, ModelSettings, Popu
 from textlens.operators.evaluation import accuracy, mean_accuracy_pct, ranking_quality
 from textlens.operators.labels import label_above_mean
 from textlens.operators.splits import FOLDS, assign_folds, split_by_quarter, split_in_order
+from textlens.operators.terms import with_words
+from textlens.operators.vocabulary import Vocabulary, fit_vocabulary
 from textlens.operators.word_lists import StopList
 
 
@@ -60,16 +62,21 @@ def out_of_fold_predictions(
     seed: int = 0,
 ) -> DataFrame:
     """Score each labelled title with a vocabulary, IDF and forest fitted without its fold."""
-    _count_for_folds(train, folds)
-    rows = assign_folds(train, folds=folds, seed=seed)
+    words = _tokenized(train, stop_list)
+    _count_for_folds(words, folds)
+    rows = assign_folds(words, folds=folds, seed=seed)
 
     def score(fold: int) -> DataFrame:
-        model = PopularityModel.fit(rows.where(F.col("fold") != fold), stop_list, settings)
-        return model.score(rows.where(F.col("fold") == fold))
+        model = PopularityModel.fit_words(rows.where(F.col("fold") != fold), stop_list, settings)
+        return model.score_words(rows.where(F.col("fold") == fold)).drop("words", "features")
 
     return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, score, range(folds)))
 
 
+def _tokenized(petitions: DataFrame, stop_list: StopList) -> DataFrame:
+    return materialize(with_words(petitions, stop_list).drop("title"))
+
+
 def _count_for_folds(rows: DataFrame, folds: int) -> int:
     n_rows = rows.count()
     if n_rows < folds:
@@ -88,16 +95,22 @@ def tune(
 
     Returns the trials and the most accurate model. Of equally accurate ones the smallest wins.
     """
-    split = split_in_order(train)
+    words = _tokenized(train, stop_list)
+    split = split_in_order(words)
+    widest = replace(settings.vocabulary, max_features=max(vocabulary_sizes))
+    terms = Vocabulary.from_table(fit_vocabulary(split.train(words), widest, split.n_train))
 
     def trial(choice: tuple[int, int]) -> tuple[PopularityModel, int]:
         size, depth = choice
-        candidate = ModelSettings(
-            replace(settings.vocabulary, max_features=size),
-            replace(settings.forest, max_depth=depth),
+        candidate = replace(
+            settings,
+            vocabulary=replace(settings.vocabulary, max_features=size),
+            forest=replace(settings.forest, max_depth=depth),
+        )
+        model = PopularityModel.fit_words(
+            split.train(words), stop_list, candidate, vocabulary=terms.commonest(size)
         )
-        model = PopularityModel.fit(split.train(train), stop_list, candidate)
-        return model, accuracy(model.score(split.test(train))).first().n_correct
+        return model, accuracy(model.score_words(split.test(words))).first().n_correct
 
     choices = sorted(product(vocabulary_sizes, depths))
     trials = in_parallel(train.sparkSession, trial, choices)
@@ -122,19 +135,20 @@ def backtest_by_quarter(
     The mean behind the labels also comes from the past alone. A quarter whose past yields no
     vocabulary gets null scores.
     """
-    quarters = split_by_quarter(petitions, "start_date")
+    words = _tokenized(petitions, stop_list)
+    quarters = split_by_quarter(words, "start_date")
 
     def measure(start: datetime.date) -> tuple:
-        past = petitions.where(F.col("start_date") < literal(start))
+        past = words.where(F.col("start_date") < literal(start))
         n_train, mean = past.agg(F.count("*"), F.avg("votes")).first()
         train, test = (label_above_mean(rows, mean=F.lit(mean)) for rows in (past, quarters[start]))
         n_test, positives = test.agg(F.count("*"), F.sum("label")).first()
         sizes = (start, n_train, n_test, mean, positives)
         try:
-            model = PopularityModel.fit(train, stop_list, settings)
+            model = PopularityModel.fit_words(train, stop_list, settings)
         except EmptyVocabularyError:
             return *sizes, None, None, None
-        with cached(model.score(test).select("label", "probability", "predicted")) as scored:
+        with cached(model.score_words(test).select("label", "probability", "predicted")) as scored:
             n_correct = accuracy(scored).first().n_correct
             auc = ranking_quality(scored, "probability").first().auc
         return *sizes, n_correct, n_correct / n_test, auc

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import text
@@ -18,30 +18,35 @@ def with_words(df: DataFrame, stop_list: StopList, column: str = "title") -> Dat
     return cleaned.withColumn("words", text.words("tokens")).drop("tokens")
 
 
-def with_terms(df: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
-    """Add ``terms``: every run of up to ``max_words`` of a row's ``words``, space-joined.
+def with_terms(df: DataFrame, max_words: int = MAX_TERM_WORDS, min_words: int = 1) -> DataFrame:
+    """Add ``terms``: every run of ``min_words`` to ``max_words`` of ``words``, space-joined.
 
     Terms bridge whatever cleaning dropped between two words, but never two rows.
     """
-    by_length = {1: "words"} | {n: f"_terms_of_{n}" for n in range(2, max_words + 1)}
+    by_length = {n: f"_terms_of_{n}" if n > 1 else "words" for n in range(min_words, max_words + 1)}
     extended = df
-    for n in range(2, max_words + 1):
+    for n in range(max(min_words, 2), max_words + 1):
         extended = NGram(n=n, inputCol="words", outputCol=by_length[n]).transform(extended)
     return extended.select(*df.columns, F.concat(*by_length.values()).alias("terms"))
 
 
-def term_occurrences(df: DataFrame, *keep: str, max_words: int = MAX_TERM_WORDS) -> DataFrame:
+def term_occurrences(
+    df: DataFrame, *keep: str, max_words: int = MAX_TERM_WORDS, min_words: int = 1
+) -> DataFrame:
     """One row per ``term`` of ``words``, with its length and the position of its first word."""
     starts = df.select(*keep, F.posexplode(_runs(max_words)).alias("pos", "run"))
-    cells = [cell for n in range(1, max_words + 1) for cell in (F.lit(n), _term("run", n))]
+    lengths = range(min_words, max_words + 1)
+    cells = [cell for n in lengths for cell in (F.lit(n), _term("run", n))]
     return (
-        starts.select(*keep, "pos", F.stack(F.lit(max_words), *cells).alias("n_words", "term"))
+        starts.select(*keep, "pos", F.stack(F.lit(len(lengths)), *cells).alias("n_words", "term"))
         .where(F.col("term").isNotNull())
         .select(*keep, "n_words", "pos", "term")
     )
 
 
-def term_statistics(df: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
+def term_statistics(
+    df: DataFrame, max_words: int = MAX_TERM_WORDS, min_words: int = 1
+) -> DataFrame:
     """Per ``term`` of ``words``, its occurrences ``cf`` and the number of rows ``df`` with it.
 
     Sorting a row's runs of words puts those that begin with the same term side by side, so a
@@ -56,9 +61,10 @@ def term_statistics(df: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame
     cells, is_repeat = [], F.lit(True)
     for n in range(1, max_words + 1):
         is_repeat &= F.col(f"run.word{n}").eqNullSafe(F.col(f"previous.word{n}"))
-        cells += [_term("run", n), is_repeat]
+        if n >= min_words:
+            cells += [_term("run", n), is_repeat]
     return (
-        runs.select(F.stack(F.lit(max_words), *cells).alias("term", "is_repeat"))
+        runs.select(F.stack(F.lit(len(cells) // 2), *cells).alias("term", "is_repeat"))
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.count("*").alias("cf"), F.count_if(~F.col("is_repeat")).alias("df"))

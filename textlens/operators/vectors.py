@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from textlens.functions.columns import array_literal
-from textlens.operators.terms import MAX_TERM_WORDS, with_terms
+from textlens.operators.terms import with_terms
 from textlens.operators.vocabulary import Vocabulary, VocabularySettings, fit_vocabulary
 
 # The index under which long tables list a row that has no known term.
@@ -21,7 +22,7 @@ NO_TERM = -1
 
 @dataclass(frozen=True)
 class Weighting:
-    """A way of turning term counts into weights. The defaults are what the models use."""
+    """A way of turning term counts into weights."""
 
     norm: Literal["l1", "l2"] | None = "l2"
     use_idf: bool = True
@@ -36,16 +37,26 @@ class Weighting:
 class Vectorizer:
     """Turns a ``words`` column into sparse vectors over a fitted vocabulary."""
 
-    def __init__(self, vocabulary: Vocabulary, max_words: int = MAX_TERM_WORDS):
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        settings: VocabularySettings = VocabularySettings(),
+        weighting: Weighting = Weighting(),
+    ):
         self.vocabulary = vocabulary
-        self.max_words = max_words
+        self.settings = settings
+        self.weighting = weighting
         # MLlib refuses an empty vocabulary. The empty term never occurs, so vectors stay zero.
-        terms, idf = vocabulary.column("term") or [""], vocabulary.column("idf") or [1.0]
+        terms = vocabulary.column("term") or [""]
+        idf = vocabulary.column("idf_smooth" if weighting.smooth_idf else "idf") or [1.0]
         self._counter = CountVectorizerModel.from_vocabulary(terms, "terms", "counts")
         self._scaler = ElementwiseProduct(
-            scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="_scaled"
+            scalingVec=Vectors.dense(idf if weighting.use_idf else [1.0] * len(idf)),
+            inputCol="counts",
+            outputCol="_scaled",
         )
-        self._normalizer = Normalizer(p=2.0, inputCol="_scaled", outputCol="features")
+        power = 1.0 if weighting.norm == "l1" else 2.0
+        self._normalizer = Normalizer(p=power, inputCol="_scaled", outputCol="features")
 
     @classmethod
     def fit(
@@ -55,16 +66,23 @@ class Vectorizer:
         n_docs: int | None = None,
     ) -> Vectorizer:
         """Learn vocabulary and IDF from the training rows, as :func:`fit_vocabulary` does."""
-        return cls(Vocabulary.from_table(fit_vocabulary(df, settings, n_docs)), settings.max_words)
+        return cls(Vocabulary.from_table(fit_vocabulary(df, settings, n_docs)), settings)
 
     def counts(self, df: DataFrame) -> DataFrame:
         """Add ``terms`` and the vector ``counts``. Unknown terms are ignored."""
-        return self._counter.transform(with_terms(df, self.max_words))
+        terms = with_terms(df, self.settings.max_words, self.settings.min_words)
+        return self._counter.transform(terms)
 
     def features(self, df: DataFrame) -> DataFrame:
-        """Add the vector ``features``: counts times IDF, scaled to unit length unless zero."""
-        weighted = self._normalizer.transform(self._scaler.transform(self.counts(df)))
-        return weighted.drop("terms", "counts", "_scaled")
+        """Add the vector ``features``: the counts under the weighting. Zero vectors stay zero."""
+        counted = self.counts(df).drop("terms")
+        if self.weighting.sublinear_tf:
+            damped = F.transform(known_values("counts"), lambda count: 1 + F.log(count))
+            counted = counted.withColumn("counts", with_values("counts", damped))
+        scaled = self._scaler.transform(counted).drop("counts")
+        if self.weighting.norm is None:
+            return scaled.withColumnRenamed("_scaled", "features")
+        return self._normalizer.transform(scaled).drop("_scaled")
 
     def entries(self, df: DataFrame, vector: str, *keep: str) -> DataFrame:
         """List a vector column as ``term_index``, ``term`` and ``value``, one row per known term.
@@ -120,6 +138,15 @@ def known_values(vector: str) -> Column:
     return F.unwrap_udt(vector)["values"]
 
 
+def with_values(vector: str, values: Column) -> Column:
+    """A sparse vector with other values at the same indices.
+
+    No SQL function builds a sparse vector, but the JSON reader does, and it keeps doubles exact.
+    """
+    fields = F.unwrap_udt(vector).withField("values", values)
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+
+
 def vector_sum(vector: str) -> Column:
     """The sum of a vector's values."""
     return F.aggregate(known_values(vector), F.lit(0.0), lambda total, value: total + value)

@@ -24,13 +24,19 @@ MAX_VOCABULARY_SIZE = 500_000
 
 @dataclass(frozen=True)
 class VocabularySettings:
-    """Of the terms found in ``min_df`` or more documents, keep the ``max_features`` commonest."""
+    """Of the terms found in ``min_df`` or more documents, keep the ``max_features`` commonest.
+
+    A term has from ``min_words`` to ``max_words`` words.
+    """
 
     max_features: int = 2000
     min_df: int = 2
     max_words: int = MAX_TERM_WORDS
+    min_words: int = 1
 
     def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.max_words:
+            raise ValueError("min_words must lie from 1 to max_words")
         if not 1 <= self.max_features <= MAX_VOCABULARY_SIZE:
             raise ValueError(f"max_features must lie from 1 to {MAX_VOCABULARY_SIZE}")
 
@@ -54,6 +60,12 @@ class Vocabulary:
         """The entries as a table."""
         return local_table(spark, self.entries, VOCABULARY_SCHEMA)
 
+    def commonest(self, size: int) -> Vocabulary:
+        """The vocabulary that a smaller ``max_features`` would have given."""
+        leaders = sorted(self.entries, key=lambda entry: (-entry.cf, entry.term_index))[:size]
+        numbered = enumerate(sorted(leaders, key=lambda entry: entry.term_index))
+        return Vocabulary(tuple(Row(**old.asDict() | {"term_index": new}) for new, old in numbered))
+
     def column(self, name: str) -> list:
         """One field of all entries, such as ``term`` or ``idf``."""
         return [entry[name] for entry in self.entries]
@@ -72,11 +84,14 @@ def fit_vocabulary(
 
     Passing the table's size as ``n_docs`` saves counting it. ``prune`` gives the same result with
     one more pass and a far smaller shuffle. It pays where most multi-word terms occur only once, as
-    in long texts.
+    in long texts, and needs single words among the terms.
     """
+    if prune and settings.min_words > 1:
+        raise ValueError("pruning needs min_words=1")
     size = df.agg(F.count("*")).scalar() if n_docs is None else F.lit(n_docs)
     words = df.select(_frequent_words_only(df, settings).alias("words")) if prune else df
-    return select_vocabulary(term_statistics(words, settings.max_words), size, settings)
+    statistics = term_statistics(words, settings.max_words, settings.min_words)
+    return select_vocabulary(statistics, size, settings)
 
 
 def select_vocabulary(

@@ -16,6 +16,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is an error and stays as it is."""
     file_system, path = _locate(spark, file)

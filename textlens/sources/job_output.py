@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
@@ -64,14 +63,20 @@ class JobRun:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
 
-def digest_of_files(table: DataFrame) -> str:
-    """A digest of the names of the files that a table reads."""
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+def digest_of_files(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and modification time of each file under ``path``."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return digest_of_rows(files.drop("content"))
 
 
 def digest_of_rows(table: DataFrame) -> str:
-    """A digest of a table's rows, whatever their order."""
-    return str(table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38)"))).first()[0])
+    """A digest of a table's columns and rows, whatever the rows' order."""
+    rows = table.toDF(*(f"value_{place}" for place in range(len(table.columns))))
+    # Maps have no hash, and a hash passes over nulls as if the later values had moved up.
+    values = [F.to_json(name) if "map<" in kind else F.col(name) for name, kind in rows.dtypes]
+    hashes = F.xxhash64(*values, *map(F.isnull, rows.columns)).cast("decimal(38)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows} rows of {table.schema.simpleString()} with hash sum {total}"
 
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,143 +1,178 @@
-"""Parquet tables that are kept current batch by batch.
+"""Parquet tables that are kept current batch by batch, at a cost that follows the batch.
 
 A batch is stored under its number, so delivering it again changes nothing. That gives
-``foreachBatch`` sinks and resumed jobs their exactly-once effect. A batch writes only its own
-rows; they are merged with the earlier ones when the table is read.
+``foreachBatch`` sinks and resumed jobs their exactly-once effect. A batch writes only its own rows
+and names the few earlier *parts* that hold the rest. Parts are ordered by the first key column, so
+a filter from :func:`ranges_of` lets Parquet skip whatever a batch does not touch.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.columns import literal
-from textlens.sources.versions import DELTA, FULL, Version, VersionedFolder
+from textlens.sources.files import folder_bytes, list_names, read_text, write_text
+from textlens.sources.versions import Version, VersionedFolder, new_name
+
+MAX_PARTS = 16
 
 # The stored column that tells which batch an upserted row came from.
 _BATCH = "_batch"
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
-class AppendTable(VersionedFolder):
-    """A table that only grows."""
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a batch and return its rows as stored."""
-        return self.write(rows, batch, DELTA)
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self.scan(*self._existing_versions())
-
-    def earlier(self, rows: DataFrame, column: str, batch: int) -> DataFrame:
-        """The rows stored before ``batch`` whose ``column`` lies in the range that ``rows`` span.
-
-        If the column rises with time, Parquet statistics then skip most of the stored files.
-        """
-        versions = [version for version in self.versions() if version.number < batch]
-        if not versions:
-            return rows.limit(0)
-        low, high = map(literal, rows.agg(F.min(column), F.max(column)).first())
-        return self.scan(*versions).where(F.col(column).between(low, high)).select(rows.columns)
-
-    def unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
-        """One row for each non-null ``key`` of ``rows`` that no earlier batch has stored.
-
-        The first key column narrows the lookup, as in :meth:`earlier`.
-        """
-        stored = self.earlier(rows.select(*key), key[0], batch)
-        return rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
+def ranges_of(rows: DataFrame, column: str, n_ranges: int = 16) -> Column:
+    """A filter of at most ``n_ranges`` intervals that hold every non-null value of a column."""
+    values = rows.select(column).dropna().distinct().repartitionByRange(n_ranges, column)
+    ranges = values.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    within = (F.col(column).between(literal(low), literal(high)) for _, low, high in ranges)
+    return reduce(or_, within, F.lit(False))
 
 
-class _MergedTable(VersionedFolder, ABC):
-    """A full version and the deltas since, merged by key.
+class _BatchTable(VersionedFolder, ABC):
+    """Rows in about ``max_parts`` parts at most, which are merged by ``key`` when they are read.
 
-    Beyond ``max_deltas`` deltas the table is compacted, which keeps reading cheap. With
-    ``max_deltas=0`` the newest version is always a plain, complete Parquet table.
+    Beyond that number the newest parts are compacted into one. An older part joins them only if it
+    is at most twice their size, so small batches never cause a large table to be rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_deltas: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = MAX_PARTS
+    ):
         super().__init__(spark, folder)
         self.key = list(key)
-        self.max_deltas = max_deltas
+        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged().drop(_BATCH)
+        return self._merged(self._parts(self.latest())).drop(_BATCH)
 
-    def compact(self) -> None:
-        """Write the current rows out in full, so that readers need none of the earlier versions."""
-        self.write(self._merged(), self.latest().number, FULL)
+    def note(self, batch: int) -> str | None:
+        """What was noted with a batch; ``None`` if there is no such batch."""
+        version = self.find(batch)
+        return self._record(version)["note"] if version else None
 
     def superseded(self) -> list[str]:
-        """The subfolders that compaction has made needless. Removing them is left to the owner."""
-        versions = self.versions()
-        live = _since_last_full(versions)
-        return [version.path for version in versions if version not in live]
-
-    def _merged(self) -> DataFrame:
-        full, *deltas = _since_last_full(self._existing_versions())
-        return self._merge(full, deltas) if deltas else self.scan(full)
-
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        if not self.find(batch):
-            if batch < self.next_number():
+        """The subfolders whose Parquet files are no longer read. The owner may remove those."""
+        newest = self.latest()
+        live, end = self._parts(newest), f"{newest.number + 1:012d}"
+        names = list_names(self.spark, self.folder)
+        return self._paths([name for name in names if name < end and name not in live])
+
+    def _store(self, rows: DataFrame, batch: int, note: str = "") -> Version:
+        def write(path: str) -> None:
+            newest = self.newest()
+            if newest and batch < newest.number:
                 raise ValueError(f"batch {batch} is older than one already in {self.folder}")
-            self.write(rows, batch, DELTA if self.versions() else FULL)
-        if len(_since_last_full(self.versions())) > 1 + self.max_deltas:
-            self.compact()
+            earlier = self._compacted(self._parts(newest), batch) if newest else []
+            rows.sortWithinPartitions(self.key[0]).write.parquet(path)
+            record = json.dumps({"earlier": earlier, "note": note})
+            write_text(self.spark, f"{path}/_batch.json", record)
+
+        self._schema = rows.schema
+        return self.publish(batch, write)
+
+    def _compacted(self, parts: list[str], batch: int) -> list[str]:
+        if len(parts) < max(self.max_parts, 2):
+            return parts
+        sizes = [folder_bytes(self.spark, path) for path in self._paths(parts)]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        name = new_name(batch)
+        self._merged(parts[first:]).orderBy(self.key).write.parquet(f"{self.folder}/{name}")
+        return [*parts[:first], name]
+
+    def _record(self, version: Version) -> dict:
+        return json.loads(read_text(self.spark, f"{version.path}/_batch.json"))
+
+    def _parts(self, version: Version) -> list[str]:
+        return [*self._record(version)["earlier"], version.path.rpartition("/")[2]]
+
+    def _paths(self, parts: list[str]) -> list[str]:
+        return [f"{self.folder}/{part}" for part in parts]
+
+    def _rows(self, parts: list[str]) -> DataFrame:
+        return self.scan(*self._paths(parts))
 
     @abstractmethod
-    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
-        """Combine a full version with one or more deltas."""
+    def _merged(self, parts: list[str]) -> DataFrame:
+        """Combine some consecutive parts, given oldest first."""
 
 
-class UpsertTable(_MergedTable):
+class AppendTable(_BatchTable):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch and return its rows as stored."""
+        return self.scan(self._store(rows, batch).path)
+
+    def earlier(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The rows stored before ``batch`` whose first key column lies near those of ``rows``."""
+        if replayed := self.find(batch):
+            parts = self._record(replayed)["earlier"]
+        else:
+            parts = self._parts(newest) if (newest := self.newest()) else []
+        if not parts:
+            return rows.limit(0)
+        return self._rows(parts).where(ranges_of(rows, self.key[0])).select(rows.columns)
+
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """One row for each non-null key of ``rows`` that no earlier batch has stored."""
+        stored = self.earlier(rows.select(self.key), batch)
+        return rows.dropDuplicates(self.key).join(stored, self.key, "left_anti")
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        return self._rows(parts)
+
+
+class UpsertTable(_BatchTable):
     """A table in which a batch replaces all earlier rows of the non-null keys that it holds."""
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the new rows of the keys that changed."""
         self._store(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
 
-    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
-        newest = self.scan(*deltas).groupBy(*self.key).agg(F.max(_BATCH).alias("_newest"))
-        rows = self.scan(full, *deltas)
+    def _merged(self, parts: list[str]) -> DataFrame:
+        rows = self._rows(parts)
+        if len(parts) == 1:
+            return rows
+        newest = self._rows(parts[1:]).groupBy(self.key).agg(F.max(_BATCH).alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col(_BATCH) == F.col("_newest"))
         return rows.join(newest, self.key, "left").where(is_current).select(rows.columns)
 
 
-class CountTable(_MergedTable):
+class CountTable(_BatchTable):
     """A table of counters, in which a batch adds to the earlier counts of its keys."""
 
-    def add(self, increments: DataFrame, batch: int) -> None:
+    def add(self, increments: DataFrame, batch: int, note: str = "") -> None:
         """Store one row of increments per key."""
-        self._store(increments, batch)
+        self._store(increments, batch, note)
 
     def at_least(self, counter: str, floor: int) -> DataFrame:
         """The current rows of the non-null keys whose ``counter`` has reached ``floor``.
 
-        Such a key has an even share of ``floor``, or more, in at least one stored version. If few
-        keys do, they are broadcast and only their rows are summed.
+        Such a key has an even share of ``floor``, or more, in at least one part. If few keys do,
+        they are broadcast and only their rows are summed.
         """
-        live = _since_last_full(self._existing_versions())
-        rows, share = self.scan(*live), math.ceil(floor / len(live))
+        parts = self._parts(self.latest())
+        rows, share = self._rows(parts), math.ceil(floor / len(parts))
         candidates = rows.where(F.col(counter) >= share).select(self.key)
         if share > 1 and candidates.count() <= _MAX_BROADCAST_KEYS:
             rows = rows.join(F.broadcast(candidates), self.key, "left_semi")
         return self._sum(rows).where(F.col(counter) >= floor)
 
-    def _merge(self, full: Version, deltas: list[Version]) -> DataFrame:
-        return self._sum(self.scan(full, *deltas))
+    def _merged(self, parts: list[str]) -> DataFrame:
+        return self._sum(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*totals)
-
-
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    full = [index for index, version in enumerate(versions) if version.kind == FULL]
-    return versions[max(full, default=0) :]
+        return rows.groupBy(self.key).agg(*totals)

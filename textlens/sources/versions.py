@@ -17,15 +17,15 @@ from pyspark.sql.types import StructType
 
 from textlens.sources.files import list_names, write_text
 
-FULL, DELTA = "full", "delta"
+# Markers are filed in pages, so that finding one never lists a long-running job's whole history.
+MARKERS_PER_PAGE = 1000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: either the ``FULL`` contents or a ``DELTA`` on earlier versions."""
+    """One finished write."""
 
     number: int
-    kind: str
     path: str
 
 
@@ -37,51 +37,56 @@ class VersionedFolder:
         self.folder = folder.rstrip("/")
         self._schema: StructType | None = None
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return [self._version(name) for name in list_names(self.spark, f"{self.folder}/_finished")]
-
     def find(self, number: int) -> Version | None:
         """Version ``number``, if it is finished."""
-        return next((version for version in self.versions() if version.number == number), None)
+        page = self._page(_page_name(number))
+        return next((version for version in page if version.number == number), None)
+
+    def newest(self) -> Version | None:
+        """The newest finished version, if there is one."""
+        pages = map(self._page, reversed(list_names(self.spark, f"{self.folder}/_finished")))
+        return next((page[-1] for page in pages if page), None)
 
     def latest(self) -> Version:
-        """The newest finished version."""
-        return self._existing_versions()[-1]
+        """The newest finished version, which must exist."""
+        if version := self.newest():
+            return version
+        raise FileNotFoundError(f"nothing has been stored in {self.folder} yet")
 
     def next_number(self) -> int:
         """The number that follows all finished versions."""
-        return max((version.number for version in self.versions()), default=-1) + 1
+        version = self.newest()
+        return version.number + 1 if version else 0
 
-    def publish(self, number: int, write: Callable[[str], None], kind: str = FULL) -> Version:
+    def publish(self, number: int, write: Callable[[str], None]) -> Version:
         """Have ``write`` fill a new subfolder as version ``number``, unless that one exists."""
-        for finished in self.versions():
-            if (finished.number, finished.kind) == (number, kind):
-                return finished
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        version = self._version(name)
-        write(version.path)
-        write_text(self.spark, f"{self.folder}/_finished/{name}", "")
-        return version
-
-    def write(self, rows: DataFrame, number: int, kind: str = FULL) -> DataFrame:
+        if finished := self.find(number):
+            return finished
+        name = new_name(number)
+        write(f"{self.folder}/{name}")
+        write_text(self.spark, f"{self.folder}/_finished/{_page_name(number)}/{name}", "")
+        return Version(number, f"{self.folder}/{name}")
+
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Publish ``rows`` as Parquet and return what version ``number`` holds."""
-        version = self.publish(number, rows.write.parquet, kind)
         self._schema = rows.schema
-        return self.scan(version)
+        return self.scan(self.publish(number, rows.write.parquet).path)
 
-    def scan(self, *versions: Version) -> DataFrame:
-        """Read Parquet versions as one table. All versions of a folder share one schema."""
+    def scan(self, *paths: str) -> DataFrame:
+        """Read Parquet subfolders as one table. All those of a folder share one schema."""
         if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[0].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
-
-    def _existing_versions(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder} yet")
-        return versions
-
-    def _version(self, name: str) -> Version:
-        number, kind, _ = name.split("-")
-        return Version(int(number), kind, f"{self.folder}/{name}")
+            self._schema = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _page(self, page: str) -> list[Version]:
+        names = list_names(self.spark, f"{self.folder}/_finished/{page}")
+        return [Version(int(name.partition("-")[0]), f"{self.folder}/{name}") for name in names]
+
+
+def new_name(number: int) -> str:
+    """A subfolder name that no earlier attempt at the same number has used."""
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _page_name(number: int) -> str:
+    return f"{number // MARKERS_PER_PAGE:09d}"

@@ -9,7 +9,7 @@ from textlens.functions.columns import sum_if
 from textlens.functions.dates import utc_date
 from textlens.functions.statistics import percentage
 from textlens.operators.labels import Bounds, drop_outliers, label_above_mean
-from textlens.sources.stored_tables import CountTable
+from textlens.sources.stored_tables import CountTable, ranges_of
 from textlens.sources.versions import VersionedFolder
 from textlens.streaming.job import StreamJob
 
@@ -29,21 +29,27 @@ class AccuracyMonitor(StreamJob):
         super().__init__(spark, folder)
         labels = label_above_mean(drop_outliers(petitions, bounds=bounds))
         self.labels = VersionedFolder(spark, f"{folder}/labels").write(
-            labels.select("article_id", "label"), 0
+            labels.select("article_id", "label").orderBy("article_id"), 0
         )
         self.days = CountTable(spark, f"{folder}/days", _DAY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Add the batch to the daily counts.
+        """Add the batch to the daily counts."""
+        self.days.add(self.daily_counts(rows), batch)
+
+    def daily_counts(self, rows: DataFrame) -> DataFrame:
+        """Score some forecasts, reading and joining only the labels of their petitions.
 
         Equal guesses are counted before the join, so a much-discussed petition cannot skew it.
         """
+        nearby = self.labels.where(ranges_of(rows, "article_id"))
+        labels = nearby.join(rows.select("article_id").distinct(), "article_id", "left_semi")
         n, predicted, label = F.col("count"), F.col("predicted"), F.col("label")
-        increments = (
+        return (
             rows.withColumn("made_on", utc_date("made_at"))
             .groupBy(*_DAY, "article_id", "predicted")
             .count()
-            .join(self.labels, "article_id", "left")
+            .join(labels, "article_id", "left")
             .groupBy(*_DAY)
             .agg(
                 F.sum(n).alias("n_forecasts"),
@@ -51,7 +57,6 @@ class AccuracyMonitor(StreamJob):
                 sum_if(predicted == label, n).alias("n_correct"),
             )
         )
-        self.days.add(increments, batch)
 
     def result(self) -> DataFrame:
         """One row per forecaster and UTC day."""

@@ -13,25 +13,31 @@ from textlens.sources.csv_records import records_from_lines
 from textlens.sources.stored_tables import AppendTable, CountTable
 from textlens.streaming.job import StreamJob
 
+# The record ids that each batch of files has to itself.
+_IDS_PER_BATCH = 2**40
+
 
 class CsvIngest(StreamJob):
     """Appends valid records to a typed table and bad ones to a quarantine, and keeps a ledger.
 
     The stream holds either raw records or the lines of CSV files, as
-    :func:`textlens.sources.csv_records.read_lines` gives them.
+    :func:`textlens.sources.csv_records.read_lines` gives them. Records from files are read by their
+    header's names and get ids that rise from batch to batch, so a later export supersedes an
+    earlier one. A file whose header lacks a field goes to the quarantine and stops nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bounds: Bounds = Bounds()):
         super().__init__(spark, folder)
         self.bounds = bounds
-        self.petitions = AppendTable(spark, f"{folder}/petitions")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.petitions = AppendTable(spark, f"{folder}/petitions", ["record_id"])
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", ["record_id"])
         self.ledger = CountTable(spark, f"{folder}/ledger", ["file_name"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Validate the batch once and write it to all three tables."""
-        records = rows if "record_text" in rows.columns else records_from_lines(rows)
-        with cached(ingest.check_records(records)) as checked:
+        if "record_text" not in rows.columns:
+            rows = records_from_lines(rows, first_id=batch * _IDS_PER_BATCH)
+        with cached(ingest.check_records(rows)) as checked:
             self.petitions.append(ingest.valid_records(checked), batch)
             self.quarantine.append(ingest.rejected_records(checked), batch)
             self.ledger.add(self._account_for(checked), batch)

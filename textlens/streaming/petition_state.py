@@ -46,7 +46,7 @@ class ThresholdAlerts(AggregateJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: int = ANSWER_THRESHOLD):
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.table = UpsertTable(spark, f"{folder}/alerts", ["article_id"], max_deltas=0)
+        self.table = UpsertTable(spark, f"{folder}/alerts", ["article_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Track the earliest crossing and answer, which a late snapshot may still move forward."""

@@ -15,7 +15,7 @@ class PopularityScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: PopularityModel):
         super().__init__(spark, folder)
         self.model = model
-        self.scores = AppendTable(spark, f"{folder}/scores")
+        self.scores = AppendTable(spark, f"{folder}/scores", ["snapshot_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Read only what the model needs."""
@@ -23,7 +23,7 @@ class PopularityScoring(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Score the snapshots that have no score yet."""
-        unscored = self.scores.unseen(rows, ["snapshot_id"], batch)
+        unscored = self.scores.unseen(rows, batch)
         self.scores.append(self.model.score(unscored).drop("title"), batch)
 
     def result(self) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.execution import cached
 from textlens.functions.columns import sum_if
-from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable
+from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable, ranges_of
 from textlens.streaming.job import StreamJob
 
 MAX_GAP_DAYS = 3
@@ -35,7 +36,7 @@ class TitleRuns(StreamJob):
         super().__init__(spark, folder)
         self.max_gap_days = max_gap_days
         self.flood_size = flood_size
-        self.posts = AppendTable(spark, f"{folder}/posts")
+        self.posts = AppendTable(spark, f"{folder}/posts", [*_POSTER, "start_date"])
         self.days = CountTable(spark, f"{folder}/days", _DAY)
         self.runs = UpsertTable(spark, f"{folder}/runs", ["title"])
 
@@ -46,10 +47,12 @@ class TitleRuns(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Record the new posts, correct the daily counts and rebuild the touched titles' runs."""
-        new = self.posts.append(self.posts.unseen(rows, rows.columns, batch), batch)
-        old = self.posts.earlier(new, "article_id", batch).join(new, _POSTER, "left_semi")
-        self.days.add(_count_changes(old, new), batch)
-        touched = self.days.read().join(new.select("title").distinct(), "title", "left_semi")
+        posters = rows.select(_POSTER).distinct()
+        with cached(self.posts.earlier(rows, batch).join(posters, _POSTER, "left_semi")) as known:
+            new = self.posts.append(rows.distinct().join(known, self.posts.key, "left_anti"), batch)
+            self.days.add(_count_changes(known.join(new, _POSTER, "left_semi"), new), batch)
+        nearby = self.days.read().where(ranges_of(new, "title"))
+        touched = nearby.join(new.select("title").distinct(), "title", "left_semi")
         self.runs.upsert(self._runs(touched), batch)
 
     def result(self) -> DataFrame:

@@ -34,7 +34,7 @@ class WeeklyTerms(StreamJob):
         self.cloud_filter = cloud_filter
         self.bounds = bounds
         self.cloud_size = cloud_size
-        self.uses = AppendTable(spark, f"{folder}/uses")
+        self.uses = AppendTable(spark, f"{folder}/uses", ["week_start", "article_id", "term"])
         self.counts = CountTable(spark, f"{folder}/counts", ["week_start", "term"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ class WeeklyTerms(StreamJob):
         return drop_outliers(stream, bounds=self.bounds).select(week_start, "article_id", "title")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Count the uses that are new, looking only at the weeks that the batch spans."""
+        """Count the uses that are new, looking only at the weeks that the batch touches."""
         tokens = self.cloud_filter.tokens(rows.distinct())
         flat = flatten_tokens(tokens, "week_start", "article_id").drop("pos")
         with cached(flat.withColumnRenamed("token", "term")) as uses:
-            first_uses = self.uses.append(self.uses.unseen(uses, uses.columns, batch), batch)
+            first_uses = self.uses.append(self.uses.unseen(uses, batch), batch)
         increments = first_uses.groupBy("week_start", "term").agg(F.count("*").alias("n_petitions"))
         self.counts.add(increments, batch)
 
