@@ -35,6 +35,21 @@ def test_score(spark, tmp_path, analysed, awkward_dir):
     assert scores.where("probability >= 0").count() == spark.read.parquet(petitions).count()
 
 
+def test_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"note,{boards.HEADER}\nkept,1,,,,150,road\n")
+    main(f"load --input {tmp_path}/a.csv --output {tmp_path}/out".split())
+    assert read_output(spark, f"{tmp_path}/out", "records").first().note == "kept"
+
+
+def test_promote_and_score_with_the_model_in_service(spark, tmp_path, awkward_dir):
+    feed, data = f"{awkward_dir}/petition_snapshots.parquet", f"--data {awkward_dir}"
+    main(f"merge {data} --input {feed} --output {tmp_path}/archive".split())
+    main(f"promote {data} --input {tmp_path}/archive --output {tmp_path}/service".split())
+    main(f"score --service {tmp_path}/service --input {feed} --output {tmp_path}".split())
+    assert read_output(spark, f"{tmp_path}/service", "decision").where("in_service").count() == 1
+    assert read_output(spark, str(tmp_path), "scores").count() == spark.read.parquet(feed).count()
+
+
 def test_list(capsys):
     main(["list"])
     assert "top_terms" in capsys.readouterr().out

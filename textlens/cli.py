@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.jobs.analysis import STAGES, AnalysisSettings, run_analysis
+from textlens.jobs.export_folder import load_exports
+from textlens.jobs.training import ModelService
 from textlens.jobs.upkeep import Archive, RollingVocabulary
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings, PopularityModel
@@ -31,7 +33,7 @@ from textlens.plans.board_data import BoardData
 from textlens.session import build_session
 from textlens.sources.csv_files import read_csv
 from textlens.sources.csv_records import read_lines
-from textlens.sources.job_output import write_output
+from textlens.sources.job_output import read_output, write_output
 from textlens.sources.tables import read_feed
 from textlens.streaming.accuracy import AccuracyMonitor
 from textlens.streaming.ingest import CsvIngest
@@ -121,9 +123,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_output(result, options.output, options.name) if options.output else result
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_exports(spark, options.input, options.output)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    scored = PopularityModel.load(spark, options.model).score(spark.read.parquet(options.input))
-    return write_output(scored, options.output, "scores")
+    if options.service:
+        model = ModelService(spark, options.service).current()
+    else:
+        model = PopularityModel.load(spark, options.model)
+    return write_output(model.score(spark.read.parquet(options.input)), options.output, "scores")
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    service = ModelService(spark, options.output)
+    if not service.has_model():
+        board = BoardData(spark, options.data)
+        service.install(board.petitions, board.stop_list, ModelSettings())
+    service.challenge(Archive(spark, options.input).read())
+    return read_output(spark, options.output, "decision")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -196,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format",
         choices=["export", "csv", "parquet"],
         default="export",
-        help="export: six-field CSV, validated record by record; csv: any well-formed CSV with "
+        help="export: petition CSV, validated record by record; csv: any well-formed CSV with "
         "a header row; parquet: raw records or typed petitions",
     )
     analyse.add_argument("--goal", choices=STAGES, default="report", help="the stage to reach")
@@ -208,8 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     analyse.add_argument("--fresh", action="store_true", help="do not resume a stopped run")
 
+    job("load", _load, "load CSV exports of any layout into one table", "a file or folder")
+
     score = job("score", _score, "score titles with a saved model", "Parquet with a title column")
-    score.add_argument("--model", required=True, help="the folder of the saved model")
+    model = score.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help="the folder of the saved model")
+    model.add_argument("--service", help="the output of promote, to use the model in service")
+
+    promote = job("promote", _promote, "retrain, and serve the better model", "the output of merge")
+    promote.add_argument("--data", required=True, help="the data folder for the very first model")
 
     merge = job("merge", _merge, "merge snapshots into a stored archive", "Parquet snapshots")
     merge.add_argument("--data", required=True, help="the data folder with the first archive")

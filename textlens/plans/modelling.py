@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.execution import materialize, spread
+from textlens.jobs import training
+from textlens.jobs.upkeep import Archive
 from textlens.models import validation
 from textlens.models.common import predict
 from textlens.models.comparison import compare_classifiers
+from textlens.models.explanations import term_effects
 from textlens.models.forest import ForestSettings, fit_forest
 from textlens.models.linear import predict_log_votes, term_weights
-from textlens.models.popularity import PopularityModel, require_terms
+from textlens.models.popularity import ModelSettings, PopularityModel, require_terms
 from textlens.models.topics import describe_topics
 from textlens.operators.evaluation import mean_accuracy_pct, threshold_sweep
 from textlens.operators.labels import Bounds, label_above_mean, label_within_bounds, mean_of
+from textlens.operators.vectors import Weighting
+from textlens.operators.vocabulary import VocabularySettings
 from textlens.plans.board_data import BoardData
 from textlens.sources.job_output import write_output_files
 
 TUNED_VOCABULARY_SIZES = (500, 2000)
 TUNED_DEPTHS = (10, 30)
+FEATURE_SETTINGS = {
+    "words": ModelSettings(
+        VocabularySettings(max_words=1), weighting=Weighting(norm="l1", use_idf=False)
+    ),
+    "phrases": ModelSettings(
+        VocabularySettings(min_words=2), weighting=Weighting(smooth_idf=True, sublinear_tf=True)
+    ),
+    "standard": ModelSettings(),
+}
 
 
 def _training_titles(board: BoardData) -> DataFrame:
@@ -62,6 +76,43 @@ def forest_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
     return board.store("scores", scores)
 
 
+def popularity_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the archive to its scored test petitions in one call, without storing anything."""
+    board = BoardData(spark, data_dir)
+    return training.popularity_pipeline(board.petitions, stop_list=board.stop_list).drop("title")
+
+
+def feature_settings_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the test petitions with saved models of single words, of phrases and of both."""
+    board = BoardData(spark, data_dir, output_dir)
+    return training.compare_settings(
+        board.petitions, FEATURE_SETTINGS, board.output_dir, stop_list=board.stop_list
+    )
+
+
+def model_promotion_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the snapshots into the archive, retrain, and put the better model in service."""
+    board = BoardData(spark, data_dir, output_dir)
+    service = training.ModelService(spark, board.output_dir)
+    service.install(board.petitions, board.stop_list, ModelSettings())
+    archive = Archive(spark, f"{board.output_dir}/archive")
+    archive.create(board.petitions)
+    archive.apply(board.table("petition_snapshots"))
+    return service.challenge(archive.read())
+
+
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each term of each test title moves the forest's chance that it is popular."""
+    board = BoardData(spark, data_dir)
+    vectorizer = require_terms(board.vectorizer)
+    forest = fit_forest(board.split.train(board.vectors))
+    return term_effects(forest, vectorizer, board.split.test(board.vectors))
+
+
 def forest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's test precision and recall at every threshold, to choose where to set it."""
     board = BoardData(spark, data_dir)
