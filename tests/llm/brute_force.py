@@ -133,7 +133,9 @@ def quality(rows: list[tuple]) -> list[tuple]:
     hosts = Counter(host for _, _, host in documents)
     counts = Counter((h, k) for _, text, h in documents for k in set(map(key, text.split("\n"))))
     boilerplate = {
-        (host, k) for (host, k), n in counts.items() if k and (n > 10 or n >= 5 and 2 * n > hosts[host])
+        (host, k)
+        for (host, k), n in counts.items()
+        if k and (n > 10 or n >= 5 and 2 * n > hosts[host])
     }
     result = []
     for doc_id, text, host in rows:

@@ -9,7 +9,15 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, with_clashing_columns, words
+from tests.llm.corpora import (
+    ODD_ROWS,
+    corpus,
+    edited,
+    numbered,
+    prose,
+    with_clashing_columns,
+    words,
+)
 from textlens.execution import local_table
 from textlens.llm.components import connected_components
 from textlens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates

@@ -1,12 +1,14 @@
-"""The ready-made corpus queries on stored tables, against brute force."""
+"""The ready-made corpus queries on stored tables, against brute force and DuckDB."""
 
 from __future__ import annotations
 
-from tests.comparison import assert_rows
+import pytest
+
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import stored_documents, stored_rows
-from textlens.llm import queries
+from textlens.llm import queries, queries_sql
 from textlens.llm.url_filter import UrlRule
 
 
@@ -14,6 +16,20 @@ def digested(rows):
     return [(*row[:-1], sha256(row[-1])) for row in rows]
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.minhash_dedup, "NEAR_DUPLICATE_GROUPS"),
+        (queries.url_filter, "URL_VERDICTS"),
+        (queries.substring_dedup, "WITHOUT_EARLIER_PASSAGES"),
+        (queries.decontamination, "BENCHMARK_OVERLAP"),
+        (queries.line_dedup, "WITHOUT_COMMON_LINES"),
+    ],
+)
+def test_a_query_matches_its_sql(spark, sample_dir, query, statement):
+    assert_matches_sql(query(spark, sample_dir), getattr(queries_sql, statement), sample_dir)
+
+
 def test_minhash_dedup(spark, small_dir):
     expected = brute_force.near_duplicates(stored_documents(small_dir), 85)
     assert_rows(queries.minhash_dedup(spark, small_dir), expected)

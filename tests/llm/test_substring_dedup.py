@@ -8,7 +8,15 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, with_clashing_columns, words
+from tests.llm.corpora import (
+    ODD_ROWS,
+    corpus,
+    edited,
+    numbered,
+    prose,
+    with_clashing_columns,
+    words,
+)
 from textlens.llm.substring_dedup import remove_repeated_passages
 
 RESULT = ("doc_id", "n_words", "n_removed", "kept_text")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.llm.sequences import hash_each, is_among, slide, sorted_set
-from textlens.llm.tasks import rows_in
 
 CHUNK_BYTES = 4 * 2**20
 _CHUNKS_PER_SHARD = 4
@@ -59,7 +58,7 @@ class _Prober:
 
     def ask(self, chunk: pa.Table) -> pa.Table:
         """One packet for each shard that a chunk's windows and blocks belong to."""
-        each = [self._window_hashes(text) % self.n_addresses for (text,) in rows_in([chunk["text"]])]
+        each = [self._window_hashes(text) % self.n_addresses for text in chunk["text"].to_pylist()]
         windows = _tags_by_shard(sorted_set(np.concatenate(each), times=2))
         blocks = _tags_by_shard(sorted_set(np.concatenate([a[:: self.block_words] for a in each])))
         return pa.table(
@@ -86,7 +85,7 @@ class _Prober:
         """Find the windows of a chunk that the answers speak of."""
         hit = np.sort(_unpacked(answers["addresses"], np.uint64))
         positions, anchors = [], []
-        for (text,) in rows_in([chunk["text"]]):
+        for text in chunk["text"].to_pylist():
             hashes = self._window_hashes(text)
             found = np.flatnonzero(is_among(hashes % self.n_addresses, hit))
             positions.append(found.astype(np.int32))

@@ -98,7 +98,7 @@ def plan_batches(
     buckets = local_table(
         docs.sparkSession,
         _bucket_of_each_length(histogram, shape),
-        "n_tokens long, bucket int, padded_length long, capacity long, first_batch long, lanes long",
+        "n_tokens long, bucket int, padded_length long, capacity long, first_batch long, lanes int",
     )
     ranked = _with_rank_in_bucket(sequences.join(F.broadcast(buckets), "n_tokens"))
     return ranked.selectExpr(

@@ -110,7 +110,7 @@ class SecretScanner:
         return cls(learner.fit(settle(sample.select("label", features))), words, cues)
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add ``score``, the forest's chance that a row with the ``FINDING`` columns is a secret."""
+        """Add ``score``, the chance that a row with the ``FINDING`` columns is a secret."""
         features = _features(findings.sparkSession, self.dictionary, self.cues)
         rows = findings.drop("score").select(F.struct("*").alias("row"), features)
         chance = vector_to_array(F.col("probability"))[1]

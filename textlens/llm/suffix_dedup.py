@@ -105,7 +105,8 @@ def _repeated_spans(pieces: DataFrame, width: int, slack: int, max_anchor_bytes:
     segments = settle(lookup(segments, shared, ["anchor"], "semi"))
 
     place = [F.first(name).alias(name) for name in (*_PIECE, "start", "end")]
-    variants = settle(segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *place))
+    copies = F.count("*").alias("copies")
+    variants = settle(segments.groupBy("anchor", "digest").agg(copies, *place))
     copied = lookup(segments, variants.where("copies > 1"), ["anchor", "digest"], "semi")
     undecided = settle(
         variants.groupBy("anchor")
