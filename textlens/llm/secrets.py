@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Set
+from collections.abc import Iterable, Mapping, Set
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,9 +15,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.columns import array_literal
 from textlens.llm.corpus import KEY, attach, document_key, keyed_texts, settle, text_of
-from textlens.llm.expressions import let, or_empty
+from textlens.llm.expressions import or_empty
 from textlens.llm.sequences import merge_spans
 from textlens.llm.tasks import row_function
 from textlens.sources.files import read_text, write_text
@@ -34,6 +33,8 @@ FINDING = ("path", "before", "value", "after")
 MIN_WORD, MAX_WORD = 3, 12
 MAX_DICTIONARY_WORDS = 1_000_000
 _CLASSES = ("lower", "upper", "digit", "other")
+# How many imagined findings, half of them true, keep a rare cue from looking decisive.
+_CUE_SMOOTHING = 4
 
 
 def frequent_words(docs: DataFrame, size: int = 20_000, text_col: str = "text") -> list[str]:
@@ -64,11 +65,14 @@ def find_candidates(
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A trained forest, with the dictionary and the path and context words that it knows."""
+    """A trained forest with its dictionary and its ``cues``.
+
+    A cue is a part of a path or a neighbouring word, with the share of its findings that were true.
+    """
 
     forest: RandomForestClassificationModel
     dictionary: frozenset[str]
-    cues: tuple[str, ...]
+    cues: Mapping[str, float]
 
     @classmethod
     def fit(
@@ -76,7 +80,7 @@ class SecretScanner:
         findings: DataFrame,
         dictionary: Iterable[str],
         max_training_rows: int = 20_000,
-        n_cues: int = 128,
+        n_cues: int = 500,
         n_trees: int = 50,
         max_depth: int = 10,
         seed: int = 0,
@@ -85,7 +89,7 @@ class SecretScanner:
 
         Training takes up to ``max_training_rows`` distinct findings, chosen by hash. Those without
         a value or label are ignored, and both labels must occur among the others. The ``n_cues``
-        most frequent path parts and neighbouring words become features.
+        most frequent path parts and neighbouring words are learned as cues.
         """
         words = frozenset(word.lower() for word in dictionary if len(word) <= MAX_WORD)
         if len(words) > MAX_DICTIONARY_WORDS:
@@ -97,8 +101,11 @@ class SecretScanner:
         if sample.select("label").distinct().count() < 2:
             raise ValueError("training needs both true and false findings")
 
-        seen = sample.select(F.explode(_cues()).alias("cue")).groupBy("cue").count()
-        cues = tuple(row.cue for row in seen.orderBy(F.desc("count"), "cue").take(n_cues))
+        n = F.count("*")
+        share = (F.sum("label") + _CUE_SMOOTHING / 2) / (n + _CUE_SMOOTHING)
+        seen = sample.withColumn("cue", F.explode(_cues())).groupBy("cue").agg(share, n.alias("n"))
+        commonest = seen.where("n > 2").orderBy(F.desc("n"), "cue").take(n_cues)
+        cues = {cue: true_share for cue, true_share, _ in commonest}
         learner = RandomForestClassifier(
             numTrees=n_trees,
             maxDepth=max_depth,
@@ -156,7 +163,7 @@ class SecretScanner:
         """Read a saved scanner."""
         words = json.loads(read_text(spark, f"{folder}/words.json"))
         forest = RandomForestClassificationModel.load(f"{folder}/forest")
-        return cls(forest, frozenset(words["dictionary"]), tuple(words["cues"]))
+        return cls(forest, frozenset(words["dictionary"]), words["cues"])
 
 
 def redact(
@@ -209,6 +216,15 @@ def value_features(value: str, dictionary: Set[str]) -> dict[str, float]:
     }
 
 
+def cue_features(found: list[str], cues: Mapping[str, float]) -> list[float]:
+    """The weakest and the strongest known cue of each kind. Without one, both are even odds."""
+    features = []
+    for kind in ("path:", "name:", "near:"):
+        shares = [cues[cue] for cue in found if cue.startswith(kind) and cue in cues] or [0.5]
+        features += [min(shares), max(shares)]
+    return features
+
+
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "upper" if character.isupper() else "lower"
@@ -242,15 +258,11 @@ def _cues() -> Column:
     )
 
 
-def _features(spark: SparkSession, dictionary: Set[str], cues: tuple[str, ...]) -> Column:
-    shared = spark.sparkContext.broadcast(dictionary)
-    measure = row_function(
-        lambda value: list(value_features(value, shared.value).values()), "array<double>"
-    )
+def _features(spark: SparkSession, dictionary: Set[str], cues: Mapping[str, float]) -> Column:
+    words = spark.sparkContext.broadcast(dictionary)
 
-    def flags(found: Column) -> Column:
-        known = array_literal(cues, "string")
-        return F.transform(known, lambda cue: F.array_contains(found, cue).cast("double"))
+    def measure(value: str, found: list[str]) -> list[float]:
+        return [*value_features(value, words.value).values(), *cue_features(found, cues)]
 
-    values = F.concat(measure(text_of("value")), let(_cues(), flags))
+    values = row_function(measure, "array<double>")(text_of("value"), _cues())
     return array_to_vector(values).alias("features")
