@@ -28,7 +28,7 @@ class TopicSettings:
     """
 
     topics: int = 20
-    passes: int = 8
+    passes: int = 32
     seed: int = 2018
     leading_terms: int = 10
     distinctiveness: float = 0.7
