@@ -117,6 +117,12 @@ def test_filled_batches_give_every_text_back(spark, tokenizer):
     assert texts == {(doc_id, text or "") for doc_id, text, _ in ROWS}
 
 
+def test_a_text_that_is_no_utf8_is_packed(spark, tokenizer):
+    # The stray byte is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert_rows(plan_batches(docs, tokenizer).select("n_tokens"), [(tokenizer.count("a\ufffdb"),)])
+
+
 def test_an_empty_table_has_no_batches_and_a_bad_shape_is_refused(spark, tokenizer):
     assert_rows(plan_batches(corpus(spark, []), tokenizer), [])
     with pytest.raises(ValueError, match="max_length"):

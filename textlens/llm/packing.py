@@ -82,13 +82,13 @@ def plan_batches(
     batch ``batch_id``. Batches are numbered from 0, and only the last of a bucket is not full.
 
     A long text is cut into several sequences and loses nothing. A null or empty text is just the
-    end-of-text token. Repeated rows are each packed, and a null id is an id like any other. The
-    order within a bucket is a hash order that does not depend on partitioning. Other columns are
-    ignored, and an empty table gives no sequences.
+    end-of-text token, and bytes that are no UTF-8 count as U+FFFD. Repeated rows are each packed,
+    and a null id is an id like any other. The order within a bucket is a hash order that does not
+    depend on partitioning. Other columns are ignored, and an empty table gives no sequences.
     """
     count = row_function(tokenizer.count, "long")
     texts = keyed_texts(docs, document_key(id_col, text_col), text_col)
-    totals = settle(texts.select(*KEY, count("text").alias("total")))
+    totals = settle(texts.select(*KEY, count(F.make_valid_utf8("text")).alias("total")))
     starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(shape.max_length))
     length = F.least(F.col("total") - F.col("token_start"), F.lit(shape.max_length))
     sequences = totals.withColumn("token_start", F.explode(starts)).select(
@@ -135,9 +135,10 @@ def fill_batches(
 
     key, cut = document_key(id_col, text_col), ["token_start", "n_tokens", "padded_length"]
     places = plan.groupBy(*KEY).agg(F.collect_set(F.struct(*cut)).alias("places"))
+    encode = row_function(padded, "array<array<int>>")
     encoded = (
         lookup(keyed_texts(one_row_per_key(docs, key), key, text_col), places, KEY)
-        .withColumn("ids", row_function(padded, "array<array<int>>")("text", "places"))
+        .withColumn("ids", encode(F.make_valid_utf8("text"), "places"))
         .select(*KEY, F.inline(F.arrays_zip("places.token_start", "ids")))
     )
     slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "ids")))
