@@ -65,8 +65,9 @@ def test_written_files_read_back_unchanged(spark, tmp_path, schema):
 
 
 def test_text_columns_are_exempt_from_inference(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"votes,title\r\n5,007\r\n6,1e3\r\n")
-    assert_rows(read_csv(spark, str(tmp_path), text_columns=["title"]), [(5, "007"), (6, "1e3")])
+    (tmp_path / "a.csv").write_bytes(b",title\r\n5,007\r\n6,1e3\r\n")
+    found = read_csv(spark, str(tmp_path), text_columns=["title"])
+    assert_rows(found.select("_c0", "title"), [(5, "007"), (6, "1e3")])
 
 
 def texts_in_order(spark, folder):

@@ -23,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark calls a first column without a name, such as the index of an exported data frame.
+_UNNAMED = "_c0"
+
 # The types that inference tries, narrowest first, and how their values must look.
 _INFERRED_TYPES = {
     "int": r"[-+]?\d+",
@@ -60,18 +63,20 @@ def read_csv(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if options:
-        texts = spark.read.options(**{**_DIALECT, "multiLine": True, **options}).csv(path)
-    else:
-        texts = _read_texts(spark, path, tuple(schema.names) if schema else ())
-    values = {name: F.col(f"value_{place}") for place, name in enumerate(texts.columns)}
-    texts = texts.toDF(*(f"value_{place}" for place in range(len(values))))
-    schema = schema or _infer_schema(texts, values, text_columns)
-    return texts.select([values[one.name].cast(one.dataType).alias(one.name) for one in schema])
-
+        reader = spark.read.options(**{**_DIALECT, "multiLine": True, **options})
+        schema = schema or _as_text(reader.csv(path, inferSchema=True).schema, text_columns)
+        return reader.schema(schema).csv(path)
 
-def _read_texts(spark: SparkSession, path: str, required: tuple[str, ...]) -> DataFrame:
     records = read_records(spark, path)
-    names = column_names(records, required)
+    names = column_names(records, tuple(schema.names) if schema else ())
+    rows = _split_records(records)
+    values = {name: csv_text.field_named(F.col("fields"), F.col("header"), name) for name in names}
+    schema = schema or _as_text(_infer_schema(rows, values), text_columns)
+    typed = (values[one.name].cast(one.dataType).alias(one.name or _UNNAMED) for one in schema)
+    return rows.select(*typed)
+
+
+def _split_records(records: DataFrame) -> DataFrame:
     fields, header = F.col("fields"), F.col("header")
     fault = F.format_string("bad quoting or field count in line %d of %s", "line", "file_name")
     checked = F.when(F.size(fields) == F.size(header), fields).otherwise(F.raise_error(fault))
@@ -80,13 +85,10 @@ def _read_texts(spark: SparkSession, path: str, required: tuple[str, ...]) -> Da
         .withColumn("line", F.col("line_no") + 1)
         .withColumn("fields", csv_text.split_fields(F.col("record_text")))
         .withColumn("fields", evaluated_once(checked))
-        .select([csv_text.field_named(fields, header, name).alias(name) for name in names])
     )
 
 
-def _infer_schema(
-    texts: DataFrame, values: dict[str, Column], text_columns: Collection[str]
-) -> StructType:
+def _infer_schema(rows: DataFrame, values: dict[str, Column]) -> StructType:
     def narrowest(value: Column) -> Column:
         choices = []
         for kind, pattern in _INFERRED_TYPES.items():
@@ -94,7 +96,11 @@ def _infer_schema(
             choices.append(F.when(F.every(F.when(value.isNotNull(), fits)), kind))
         return F.coalesce(*choices, F.lit("string"))
 
-    open_names = [name for name in values if name not in text_columns]
-    kinds = texts.select([narrowest(values[name]) for name in open_names]).first() or ()
-    found = dict(zip(open_names, map(DataType.fromDDL, kinds)))
-    return StructType([StructField(name, found.get(name, StringType())) for name in values])
+    kinds = rows.select(*map(narrowest, values.values())).first() or ()
+    return StructType(list(map(StructField, values, map(DataType.fromDDL, kinds))))
+
+
+def _as_text(schema: StructType, names: Collection[str]) -> StructType:
+    return StructType(
+        [StructField(one.name, StringType()) if one.name in names else one for one in schema]
+    )

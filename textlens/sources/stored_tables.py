@@ -61,7 +61,7 @@ class _BatchTable(VersionedFolder, ABC):
         return self._record(version)["note"] if version else None
 
     def superseded(self) -> list[str]:
-        """The subfolders whose Parquet files are no longer read. The owner may remove those."""
+        """The subfolders whose Parquet files, but not their notes, the owner may now remove."""
         newest = self.latest()
         live, end = self._parts(newest), f"{newest.number + 1:012d}"
         names = list_names(self.spark, self.folder)
