@@ -42,12 +42,19 @@ def frequent_words(docs: DataFrame, size: int = 20_000, text_col: str = "text")
     if size > MAX_DICTIONARY_WORDS:
         raise ValueError(f"a dictionary holds at most {MAX_DICTIONARY_WORDS} words")
     words = docs.select(F.explode(F.split(text_of(text_col), "[^A-Za-z]+")).alias("word"))
-    counts = (
+    counts = settle(
         words.where(F.octet_length("word").between(MIN_WORD, MAX_WORD))
         .groupBy(F.lower("word").alias("word"))
         .count()
     )
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    # Finding the count at the cut first keeps every task from sending its own leaders.
+    levels = counts.groupBy(F.col("count").alias("level")).count()
+    least = n_words = 0
+    for level, n_at_level in levels.orderBy(F.desc("level")).take(size):
+        if n_words < size:
+            least, n_words = level, n_words + n_at_level
+    leaders = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return [row.word for row in leaders.take(size)]
 
 
 def find_candidates(
