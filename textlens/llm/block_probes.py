@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,27 +60,35 @@ class _Prober:
     def ask(self, chunk: pa.Table) -> pa.Table:
         """One packet for each shard that a chunk's windows and blocks belong to."""
         each = [self._window_hashes(text) % self.n_addresses for text in chunk["text"].to_pylist()]
-        windows = _tags_by_shard(sorted_set(np.concatenate(each), times=2))
-        blocks = _tags_by_shard(sorted_set(np.concatenate([a[:: self.block_words] for a in each])))
+        windows = sorted_set(np.concatenate(each), times=2)
+        blocks = sorted_set(np.concatenate([one[:: self.block_words] for one in each]))
+        shards = sorted_set(windows >> _TAG_BITS)
+
+        def tags(addresses: np.ndarray) -> pa.Array:
+            return _packed(addresses.astype(np.uint32), addresses.searchsorted(shards << _TAG_BITS))
+
         return pa.table(
             {
-                "shard": pa.array(list(windows), pa.int64()),
-                "sender": pa.repeat(chunk["chunk"][0], len(windows)),
-                "windows": pa.array(list(windows.values()), pa.binary()),
-                "blocks": pa.array([blocks.get(shard, b"") for shard in windows], pa.binary()),
+                "shard": shards.view(np.int64),
+                "sender": pa.repeat(chunk["chunk"][0], len(shards)),
+                "windows": tags(windows),
+                "blocks": tags(blocks),
             }
         )
 
     def answer(self, packets: pa.Table) -> pa.Table:
         """Tell each sender which of its tags hit. A block always meets its own window once."""
-        asked = [np.frombuffer(tags, np.uint32) for tags in packets["windows"].to_pylist()]
-        windows = np.sort(np.concatenate(asked))
+        asked = _unpacked(packets["windows"], np.uint32)
+        windows = np.sort(asked)
         index = sorted_set(_unpacked(packets["blocks"], np.uint32))
         hit = index[is_among(index, windows[1:][windows[1:] == windows[:-1]])]
+        found = np.flatnonzero(is_among(asked, hit))
+
+        sizes = pc.binary_length(packets["windows"]).to_numpy() // asked.itemsize
         shard = np.uint64(packets["shard"][0].as_py()) << _TAG_BITS
-        addresses = [(shard | tags[is_among(tags, hit)]).tobytes() for tags in asked]
+        addresses = _packed(shard | asked[found], found.searchsorted(np.cumsum(sizes) - sizes))
         answers = pa.table({"sender": packets["sender"], "addresses": addresses})
-        return answers.filter(list(map(bool, addresses)))
+        return answers.filter(pc.not_equal(addresses, b""))
 
     def locate(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """Find the windows of a chunk that the answers speak of."""
@@ -101,10 +110,11 @@ class _Prober:
         return slide(hash_each(text.split()), self.block_words)
 
 
-def _tags_by_shard(addresses: np.ndarray) -> dict[int, bytes]:
-    shards, starts = np.unique(addresses >> _TAG_BITS, return_index=True)
-    tags = np.split(addresses.astype(np.uint32), starts[1:])
-    return {shard: part.tobytes() for shard, part in zip(shards.tolist(), tags)}
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Cut an array into one byte string for each of ``starts``, without a step per string."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
