@@ -99,3 +99,18 @@ def test_segments_are_cut_to_their_leaders_before_the_last_shuffle(plan_of):
 def test_a_small_file_is_dealt_out_to_all_cores(spark, small_dir):
     dealt = spread(BoardData(spark, small_dir).petitions)
     assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_file_of_many_splits_is_not_shuffled(spark, tmp_path, configure):
+    folder = f"{tmp_path}/50% of a+b"
+    spark.range(100_000, numPartitions=1).selectExpr("md5(string(id)) noise").write.parquet(folder)
+    scan = spark.read.parquet(folder)
+    assert spread(scan) is not scan
+    configure("spark.sql.files.maxPartitionBytes", "4KB")
+    assert spread(scan) is scan
+
+
+def test_dealing_rows_out_runs_no_part_of_their_plan(spark, small_dir):
+    petitions = BoardData(spark, small_dir).petitions
+    failing = petitions.selectExpr("int(raise_error(title)) AS never").groupBy("never").count()
+    assert spread(failing).columns == ["never", "count"]

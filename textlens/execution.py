@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from textlens.sources.files import folder_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -64,12 +68,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of costly work per row.
 
-    A scan with enough splits or files to occupy the cluster is returned as it is, unshuffled.
+    A scan with enough splits or files to occupy the cluster is returned as it is, unshuffled, and
+    so is a table that comes from no file. Only file sizes are looked at; no part of the plan runs.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    spark = scan.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if not 0 < len(files) < cores:
         return scan
-    return scan.repartition(cores)
+    n_bytes = sum(folder_bytes(spark, unquote(file)) for file in files)
+    return scan if n_bytes > cores * _split_bytes(spark) else scan.repartition(cores)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -17,7 +17,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
+    """The size of all files below a folder, or of a single file."""
     file_system, path = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
