@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import boards
+from textlens.session import COMPILER_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark() -> SparkSession:
     """A local session. Its time zone is not UTC, since no result may depend on that."""
     return (
         SparkSession.builder.master("local[*]")
+        .config(map=COMPILER_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Jobs of many short steps spend much of their time compiling generated code. With a class loader
+# per session, executors look its classes up over the network, and the default cache of 100 classes
+# forgets one step before its like comes up again. No job here adds jars of its own.
+COMPILER_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SESSION_DEFAULTS = {
+    **COMPILER_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows the building of plans.
