@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textlens.execution import local_table
+from textlens.functions.columns import array_literal
 
 # The published texts of short licences, and the standard notices of long ones.
 MIT = """\
@@ -145,4 +146,6 @@ def starter_catalogue(spark: SparkSession) -> DataFrame:
         for title in ("", *names, *(f"The {name}" for name in names)):
             rows.append((license_id, f"{title}\n{wording}"))
             rows.append((license_id, f"{title}\nAll rights reserved.\n{wording}"))
-    return local_table(spark, rows, "license_id string, text string")
+    entry = F.explode(array_literal(rows, "array<string>")).alias("entry")
+    entries = spark.range(1, numPartitions=1).select(entry)
+    return entries.selectExpr("entry[0] AS license_id", "entry[1] AS text")
