@@ -9,6 +9,7 @@ empty table into an empty table.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from textlens.llm.quality import judge_quality
 from textlens.llm.queries import read_corpus_table
 from textlens.llm.tokens import Tokenizer
 from textlens.session import build_session
+from textlens.sources.job_output import JobRun, digest_of_files
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,14 +80,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the batch plan.
 
-    Each stage's result is written as Parquet to a subfolder of its name and read back for the
-    next. ``output`` must be a new folder; by default one is made under the shared folder.
+    Each stage's result is written as Parquet under its name and read back for the next. If the
+    last run in ``output`` stopped early and had the same input files, its finished stages are not
+    done again. By default a new folder is made under the shared one.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    documents, benchmark = f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"
+    inputs = "\n".join(digest_of_files(spark, path) for path in (documents, benchmark))
+    job = JobRun(spark, output or scratch_folder(spark, "corpus"), inputs)
+    docs = spark.read.parquet(documents)
     for name, stage in STAGES:
-        stage(spark, spread(docs), sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = job.table(name, partial(stage, spark, spread(docs), sf_dir))
+    job.complete()
     return docs
 
 
@@ -116,7 +121,7 @@ def _with_kept_text(result: DataFrame) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage; a stopped run goes on")
     arguments = parser.parse_args()
     run(build_session("corpus pipeline"), arguments.data, arguments.output)
 
