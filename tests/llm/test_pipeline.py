@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ import corpus_pipeline
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, with_clashing_columns
 from textlens.execution import local_table
+from textlens.sources.job_output import read_output
 
 QUESTION = prose("question", 30)
 
@@ -39,7 +42,7 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir):
 
     plan = corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
     filters = corpus_pipeline.STAGES[:-1]
-    left = {name: spark.read.parquet(f"{data_dir}/out/{name}") for name, _ in filters}
+    left = {name: read_output(spark, f"{data_dir}/out", name) for name, _ in filters}
     survivors = [[102, 103, 104], [102, 103, 104], [104], []]
     for stage, ids in zip(left.values(), survivors, strict=True):
         assert stage.dtypes == docs.dtypes
@@ -78,3 +81,28 @@ def test_packing_takes_odd_rows(spark, data_dir):
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == []
+
+
+@pytest.mark.parametrize(
+    ("late_rows", "redone"), [([], ["last"]), ([(2, "late", "a")], ["first", "last"])]
+)
+def test_a_stopped_run_goes_on_only_with_the_same_input(
+    spark, data_dir, monkeypatch, late_rows, redone
+):
+    calls, rows, documents = [], [(1, "early", "a")], f"{data_dir}/documents.parquet"
+
+    def stage(name, spark, docs, sf_dir):
+        calls.append(name)
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs
+
+    stages = [(name, partial(stage, name)) for name in ("first", "last")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus(spark, rows).write.parquet(documents)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
+    if late_rows:
+        corpus(spark, late_rows).write.parquet(documents, mode="append")
+    assert_rows(corpus_pipeline.run(spark, data_dir, f"{data_dir}/out"), rows + late_rows)
+    assert calls[2:] == redone
