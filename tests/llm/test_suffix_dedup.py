@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, with_clashing_columns
 from textlens.llm.difference_cover import suffix_array
-from textlens.llm.suffix_dedup import remove_repeated_bytes
+from textlens.llm.suffix_dedup import _segments, remove_repeated_bytes
 
 RESULT = ("doc_id", "n_bytes", "n_removed", "size(removed_spans)", "kept_bytes")
 
@@ -67,5 +68,16 @@ def test_crowded_anchors_are_dealt_anew_without_loss(spark, width, max_anchor_by
     assert_rows(result.selectExpr(*RESULT), brute_force.repeated_bytes(rows, width))
 
 
+def test_periodic_text_makes_few_segments_and_loses_no_repeat(spark):
+    anchors, *_ = _segments(b"=" * 200_000 + b"-+" * 100_000, 0, width=400, slack=200)
+    assert len(anchors) < 100
+
+    rng = random.Random(0)
+    periods = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(90)]
+    rows = numbered(map("".join, batched((period * rng.randint(1, 20) for period in periods), 3)))
+    result = remove_repeated_bytes(corpus(spark, rows), 16)
+    assert_rows(result.selectExpr(*RESULT), brute_force.repeated_bytes(rows, 16))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_repeated_bytes(corpus(spark, [])).selectExpr(*RESULT), [])

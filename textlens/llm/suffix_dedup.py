@@ -104,9 +104,10 @@ def _repeated_spans(pieces: DataFrame, width: int, slack: int, max_anchor_bytes:
     shared = segments.groupBy("anchor").count().where("count > 1")
     segments = settle(lookup(segments, shared, ["anchor"], "semi"))
 
-    place = [F.first(name).alias(name) for name in (*_PIECE, "start", "end")]
+    place = [F.first(name).alias(name) for name in (*_PIECE, "start")]
+    end = (F.first("start") + F.min(F.expr("end - start"))).alias("end")
     copies = F.count("*").alias("copies")
-    variants = settle(segments.groupBy("anchor", "digest").agg(copies, *place))
+    variants = settle(segments.groupBy("anchor", "digest").agg(copies, *place, end))
     copied = lookup(segments, variants.where("copies > 1"), ["anchor", "digest"], "semi")
     undecided = settle(
         variants.groupBy("anchor")
@@ -159,30 +160,40 @@ def _without_spans(data: Column, spans: Column) -> Column:
     return F.array_join(parts, "")
 
 
-def _segments(data: bytes, offset: int, width: int, slack: int) -> tuple[np.ndarray, ...]:
-    """The ``_SEGMENT`` columns of a piece.
+def _segments(data: bytes, offset: int, width: int, slack: int) -> tuple:
+    """The ``_SEGMENT`` columns of a piece, which is worked through in stretches of bounded size."""
+    n_bytes = _SUFFIXES_AT_A_TIME + width - 1
+    stretches = [
+        _cut_stretch(data[first : first + n_bytes], offset + first, width, slack)
+        for first in range(0, len(data) - width + 1, _SUFFIXES_AT_A_TIME)
+    ]
+    return tuple(map(np.concatenate, zip(*stretches))) or ([],) * len(_SEGMENT)
+
+
+def _cut_stretch(data: bytes, offset: int, width: int, slack: int) -> tuple[np.ndarray, ...]:
+    """The ``_SEGMENT`` columns of a stretch of at least ``width`` bytes.
 
     The suffixes of a segment have their leftmost least gram at the same place in the text, and so
     at different distances from their starts. No two of them can therefore have the same prefix.
+
+    Periodic text, such as padding, gives a run of equal segments, up to one per byte. Only the
+    first two of a run are kept, and the second reaches to the run's end.
     """
-    n_suffixes = max(len(data) - width + 1, 0)
-    anchors, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for first in range(0, n_suffixes, _SUFFIXES_AT_A_TIME):
-        stretch = np.frombuffer(data[first : first + _SUFFIXES_AT_A_TIME + width - 1], np.uint8)
-        grams = slide(stretch.astype(np.uint64), width - slack)
-        least = slide(grams, slack + 1, np.minimum)
-        opens = np.ones(len(least), bool)
-        opens[1:] = (least[1:] != least[:-1]) | (grams[: len(least) - 1] == least[:-1])
-        anchors.append(least[opens])
-        firsts.append(first + np.flatnonzero(opens))
-    edges = np.concatenate([*firsts, [n_suffixes]]).astype(np.int32)
-    starts, ends = edges[:-1], edges[1:] + (width - 1)
+    grams = slide(np.frombuffer(data, np.uint8).astype(np.uint64), width - slack)
+    least = slide(grams, slack + 1, np.minimum)
+    opens = np.ones(len(least), bool)
+    opens[1:] = (least[1:] != least[:-1]) | (grams[: len(least) - 1] == least[:-1])
+    starts = np.flatnonzero(opens)
+    ends = np.append(starts[1:] + (width - 1), len(data))
     digests = hash_each([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+
+    kept = np.ones(len(digests), bool)
+    kept[2:] = (digests[2:] != digests[1:-1]) | (digests[2:] != digests[:-2])
     return (
-        np.concatenate(anchors).view(np.int64),
-        digests.view(np.int64),
-        starts + offset,
-        ends + offset,
+        least[starts[kept]].view(np.int64),
+        digests[kept].view(np.int64),
+        (offset + starts[kept]).astype(np.int32),
+        (offset + ends[np.append(kept[1:], True)]).astype(np.int32),
     )
 
 
