@@ -1,4 +1,4 @@
-"""A starter catalogue of licence wordings. ``read_catalogue`` loads a fuller one from files."""
+"""A starter catalogue of licence wordings and digests. ``read_catalogue`` loads one from files."""
 
 from __future__ import annotations
 
@@ -101,6 +101,33 @@ WORDINGS = (
     ("MPL-2.0", MPL_2_NOTICE),
 )
 
+# The ``canonical_digest`` of each long licence's published text, in hex.
+WHOLE_TEXT_DIGESTS = {
+    "Apache-2.0": "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589",
+    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
+    "CC0-1.0": "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188",
+    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0": "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49",
+    "GPL-2.0": "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f",
+    "GPL-3.0": "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004",
+    "LGPL-2.0": "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62",
+    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
+    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "bc8c9b3acd20fb0f96ee31abb6bbca1cf1384ddc17f02bf59632d5ce77da42b9",
+    "MPL-2.0": "5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200",
+}
+
+# The same up to "END OF TERMS AND CONDITIONS", since many copies leave out the appendix after it.
+TERMS_DIGESTS = {
+    "Apache-2.0": "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde",
+    "GPL-1.0": "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1",
+    "GPL-2.0": "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119",
+    "GPL-3.0": "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+    "LGPL-2.0": "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93",
+    "LGPL-2.1": "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
+}
+
 # What licences are called in titles and one-line statements, besides their identifiers.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
@@ -132,7 +159,10 @@ STATEMENTS = (
 
 
 def starter_catalogue(spark: SparkSession) -> DataFrame:
-    """Each wording with and without its usual heading, and the one-line statements of each name."""
+    """Each wording with and without its usual heading, and the one-line statements of each name.
+
+    Long licences have a ``digest`` in place of their ``text``.
+    """
     rows = [
         (license_id, f"{statement} {article}{name}")
         for license_id, names in NAMES.items()
@@ -146,6 +176,13 @@ def starter_catalogue(spark: SparkSession) -> DataFrame:
         for title in ("", *names, *(f"The {name}" for name in names)):
             rows.append((license_id, f"{title}\n{wording}"))
             rows.append((license_id, f"{title}\nAll rights reserved.\n{wording}"))
-    entry = F.explode(array_literal(rows, "array<string>")).alias("entry")
+    digests = [*WHOLE_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items()]
+    return _entries(spark, rows, "text").unionByName(
+        _entries(spark, digests, "digest"), allowMissingColumns=True
+    )
+
+
+def _entries(spark: SparkSession, pairs: list[tuple[str, str]], value_col: str) -> DataFrame:
+    entry = F.explode(array_literal(pairs, "array<string>")).alias("entry")
     entries = spark.range(1, numPartitions=1).select(entry)
-    return entries.selectExpr("entry[0] AS license_id", "entry[1] AS text")
+    return entries.selectExpr("entry[0] AS license_id", f"entry[1] AS {value_col}")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.columns import evaluated_once
 from textlens.llm.corpus import (
     KEY,
     attach,
@@ -68,10 +69,23 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license_id"), F.col("value").alias("text"))
 
 
+def known_digests(catalogue: DataFrame) -> DataFrame:
+    """Reduce a catalogue to ``license_id`` and hex ``digest``, which serves as a catalogue too.
+
+    An entry gives its licence's ``text``, or in its place a ``digest`` that was computed before.
+    """
+    given = [canonical_digest(text_of("text"))] if "text" in catalogue.columns else []
+    given += [F.unhex("digest")] if "digest" in catalogue.columns else []
+    if not given:
+        raise ValueError("a catalogue needs a text or a digest column")
+    digest = evaluated_once(F.lower(F.hex(F.coalesce(*given))))
+    return catalogue.select("license_id", digest.alias("digest")).dropna().distinct()
+
+
 def identify_licenses(
     docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Look up every document in a ``catalogue`` of ``license_id`` and ``text``.
+    """Look up every document in a ``catalogue`` of ``license_id`` and ``text`` or ``digest``.
 
     The entire text is looked up, and so is each entire paragraph and line, which finds the notices
     inside longer documents. Nothing matches in part: one changed or added word makes another text.
@@ -83,8 +97,8 @@ def identify_licenses(
     all of them. Repeated rows get equal results, and a null id is an id like any other. Long texts
     are read whole, an empty table stays empty, and input columns with the added names are replaced.
     """
-    known = catalogue.select("license_id", canonical_digest(text_of("text")).alias("digest"))
-    known = broadcast_if_small(settle(known.distinct()).dropna())
+    known = known_digests(catalogue).withColumn("digest", F.unhex("digest"))
+    known = broadcast_if_small(settle(known))
     key = document_key(id_col, text_col)
     units = keyed_texts(docs, key, text_col).select(
         *KEY, F.inline(let(canonical_lines(F.col("text")), _units))
