@@ -11,6 +11,7 @@ import pytest
 from tests import brute_force
 from tests.boards import HEADER
 from tests.comparison import assert_rows, connect, rows_of
+from textlens.execution import local_table
 from textlens.jobs import analysis
 from textlens.jobs.analysis import AnalysisSettings, run_analysis
 from textlens.models.forest import ForestSettings
@@ -18,7 +19,8 @@ from textlens.models.popularity import EmptyVocabularyError, ModelSettings, Popu
 from textlens.operators.word_lists import StopList
 from textlens.plans import exports, exports_sql
 from textlens.plans.board_data import BoardData
-from textlens.sources.job_output import read_output
+from textlens.sources.job_output import digest_of_rows, read_output
+from textlens.sources.tables import SCHEMAS, table_path
 
 SMALL_FOREST = AnalysisSettings(model=ModelSettings(forest=ForestSettings(trees=10, max_depth=4)))
 
@@ -145,6 +147,23 @@ def test_other_rows_are_not_hidden_by_a_stopped_run(spark, tmp_path, small_dir):
         assert_rows(loaded, rows_of(petitions))
 
 
+def test_a_stored_table_is_told_from_a_changed_one_by_its_files(spark, tmp_path, monkeypatch):
+    def digest_of_lists(table):
+        assert "record_text" not in table.columns
+        return digest_of_rows(table)
+
+    monkeypatch.setattr(analysis, "digest_of_rows", digest_of_lists)
+    monkeypatch.setattr(analysis.JobRun, "complete", lambda run: None)
+    load = partial(exports.csv_ingest, spark, str(tmp_path), f"{tmp_path}/out")
+    for number in (1, 2):
+        record = (number, "a.csv", number, f"{number},,,,150,road")
+        records = local_table(spark, [record], SCHEMAS["petition_csv"])
+        records.write.parquet(table_path(str(tmp_path), "petition_csv"), mode="append")
+        assert load().count() == number
+    monkeypatch.setattr(analysis, "check_records", lambda _: pytest.fail("validated again"))
+    assert load().count() == 2
+
+
 def test_an_edited_stop_list_is_not_hidden_by_a_stopped_run(spark, tmp_path):
     petitions = spark.createDataFrame([(1, 150, "road school")], ["article_id", "votes", "title"])
     for stop_word, term in [("road", "school"), ("school", "road")]:

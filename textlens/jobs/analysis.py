@@ -81,6 +81,7 @@ def run_analysis(
     stop_list: StopList | None = None,
     blocklist: Blocklist | None = None,
     settings: AnalysisSettings = AnalysisSettings(),
+    source_version: str | None = None,
     resume: bool = True,
     pause: bool = False,
 ) -> DataFrame:
@@ -89,13 +90,14 @@ def run_analysis(
     ``source`` is the path of CSV exports, a table of their raw records, or a table of petitions
     that are already typed. If the last run in ``output_dir`` stopped early and had the same input,
     word lists and settings, it is resumed. Files are the same if their names, sizes and
-    modification times are, and a table if its rows are. ``pause`` leaves the run open on purpose,
-    so that a later call can take it to a further goal.
+    modification times are, and a table if its rows are. A ``source_version`` that changes whenever
+    the input does saves that scan of the rows. ``pause`` leaves the run open on purpose, so that a
+    later call can take it to a further goal.
     """
     if goal not in STAGES:
         raise ValueError(f"unknown stage {goal!r}; choose one of {', '.join(STAGES)}")
     word_lists = CloudFilter(stop_list or StopList.of(spark), blocklist or Blocklist.of(spark))
-    digest = digest_of_files(spark, source) if isinstance(source, str) else digest_of_rows(source)
+    digest = source_version or _digest_of_source(spark, source)
     entries = word_lists.stop_list.matches().unionByName(
         word_lists.blocklist.fragments(), allowMissingColumns=True
     )
@@ -107,6 +109,10 @@ def run_analysis(
     return result
 
 
+def _digest_of_source(spark: SparkSession, source: str | DataFrame) -> str:
+    return digest_of_files(spark, source) if isinstance(source, str) else digest_of_rows(source)
+
+
 @dataclass
 class _Analysis:
     """The stages of one run. Each is computed on first use and calls on those that it needs."""

@@ -10,11 +10,16 @@ from textlens.jobs.analysis import run_analysis
 from textlens.operators.ingest import check_records, rejected_records
 from textlens.operators.vectors import known_indices, known_values, vector_sum
 from textlens.plans.board_data import BoardData
+from textlens.sources.job_output import digest_of_files
+from textlens.sources.tables import table_path
 
 
 def _analyse(board: BoardData, goal: str, **options) -> DataFrame:
     records = spread(board.table("petition_csv"))
-    return run_analysis(board.spark, records, board.output_dir, goal, **options)
+    version = digest_of_files(board.spark, table_path(board.data_dir, "petition_csv"))
+    return run_analysis(
+        board.spark, records, board.output_dir, goal, source_version=version, **options
+    )
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
