@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.models.common import predict
+from textlens.models.common import Classifier, predict
 from textlens.operators.vectors import Vectorizer, known_indices, known_values, with_values
 
 
 def term_effects(
-    model: ProbabilisticClassificationModel,
+    model: Classifier,
     vectorizer: Vectorizer,
     vectors: DataFrame,
     key: str = "article_id",
