@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from tests.boards import BROKEN_RECORDS, HEADER, csv_record
 from tests.comparison import assert_rows, rows_of
+from tests.shuffles import bytes_shuffled
 from textlens.jobs.export_folder import load_exports
 from textlens.operators import ingest
 from textlens.sources.csv_files import read_csv, write_csv
@@ -189,3 +190,40 @@ def test_exports_are_loaded_by_their_header_names(spark, tmp_path):
     (folder / "c.csv").write_text("article_id,start_date,category,answered,likes,title\n")
     with pytest.raises(ValueError, match="c.csv lacks the columns votes"):
         load_exports(spark, str(folder), f"{tmp_path}/out")
+
+
+def write_large_export(spark, folder):
+    """Petitions with titles that do not compress, one in a hundred of two lines. Gives the size."""
+    title = "concat(sha2(string(id), 512), if(id % 100 = 0, '\nmore', '')) AS title"
+    others = ["'' AS start_date", "'' AS category", "0 AS answered", "id AS votes"]
+    petitions = spark.range(20_000, numPartitions=4).selectExpr("id AS article_id", *others, title)
+    write_csv(petitions, str(folder))
+    return sum(file.stat().st_size for file in folder.glob("*.csv"))
+
+
+def test_loading_exports_leaves_records_of_one_line_in_place(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    size = write_large_export(spark, tmp_path / "in")
+    moved = bytes_shuffled(spark, lambda: load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+    assert 0 < moved < size / 10
+    assert read_output(spark, f"{tmp_path}/out", "records").count() == 20_000
+
+
+@pytest.mark.parametrize("limit", ["_MAX_BROADCAST_BLOCKS", "_MAX_BROADCAST_SPANS"])
+def test_records_are_the_same_when_too_many_to_broadcast(
+    spark, tmp_path, configure, monkeypatch, limit
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(f"textlens.sources.csv_records.{limit}", 0)
+    records = ["id,title", *map(csv_record, enumerate([*FRAGILE_TITLES[:-1], "long\n" * 10]))]
+    (tmp_path / "a.csv").write_bytes("\n".join(records).encode())
+    assert texts_in_order(spark, tmp_path) == records
+
+
+def test_a_scan_leaves_records_of_one_line_in_place(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    size, rows = write_large_export(spark, tmp_path / "in"), []
+    moved = bytes_shuffled(spark, lambda: rows.extend(rows_of(read_csv(spark, f"{tmp_path}/in"))))
+    assert 0 < moved < size / 10
+    assert len(rows) == 20_000

@@ -96,7 +96,8 @@ def _infer_schema(rows: DataFrame, values: dict[str, Column]) -> StructType:
             choices.append(F.when(F.every(F.when(value.isNotNull(), fits)), kind))
         return F.coalesce(*choices, F.lit("string"))
 
-    kinds = rows.select(*map(narrowest, values.values())).first() or ()
+    texts = rows.select(*(value.alias(f"text_{n}") for n, value in enumerate(values.values())))
+    kinds = texts.select(*map(narrowest, map(F.col, texts.columns))).first() or ()
     return StructType(list(map(StructField, values, map(DataType.fromDDL, kinds))))
 
 

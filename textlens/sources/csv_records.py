@@ -4,10 +4,19 @@ Files are read as lines, which Spark can split among tasks however large a file
 record with quoted line breaks are then put together again, but only if together they are well
 quoted and have as many fields as the file's header. Otherwise the first line stands alone and
 reading goes on at the next, so a stray or unclosed quote cannot swallow the records after it.
+
+The lines stay where they were read, in *blocks* of some thousand. Only those that may belong to a
+record of several lines are shuffled, and each block is then told where its long records lie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -19,6 +28,9 @@ MAX_COLUMNS = 10_000
 
 _BLOCK = ["file_name", "block"]
 
+# What is known of a block takes about 500 bytes, and 12 more for each of its long records.
+_MAX_BROADCAST_BLOCKS, _MAX_BROADCAST_SPANS = 100_000, 5_000_000
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder as the rows of :func:`records_from_lines`."""
@@ -41,32 +53,36 @@ def records_from_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     both are 0 for the header, which takes one line. ``record_id`` rises from ``first_id`` with file
     name and line, so exports that are named by date supersede each other. Lines end in LF or CRLF.
     """
-    scanned = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    scanned = materialize(_in_blocks(lines))
     blocks = materialize(_describe_blocks(scanned))
-    spans = materialize(_long_records(_numbered(scanned, blocks)))
-
-    extra_lines = F.col("last_line") - F.col("first_line")
-    line_ids = F.explode(F.sequence("first_line", "last_line")).alias("line_id")
-    placed = _numbered(scanned, _with_lines_joined_before(blocks, spans)).join(
-        spans.select("first_line", extra_lines.alias("extra_lines"), line_ids), "line_id", "left"
+    are_few = blocks.count() <= _MAX_BROADCAST_BLOCKS
+    described = scanned.select("block", "lines", "telling").join(
+        F.broadcast(blocks) if are_few else blocks, "block"
     )
-    single = placed.where(F.col("first_line").isNull())
+    spans = materialize(_long_records(materialize(_telling_lines(described))))
+
+    layouts = _with_spans(blocks, spans)
+    if are_few and spans.count() <= _MAX_BROADCAST_SPANS:
+        layouts = F.broadcast(materialize(layouts))
+    placed = scanned.select("block", "lines").join(layouts, "block")
+    opens, closes, joined = F.col("opens"), F.col("closes"), F.col("joined")
+    single = _lines_between(placed, closes, F.array_append(opens, F.size("lines")), joined)
+    several = _lines_between(placed, F.array_prepend(opens, 0), closes, F.array_prepend(joined, 0))
+    first_line = F.when(F.col("stretch") == 0, F.col("carried_from")).otherwise(F.col("start_id"))
+    place = ["line_id", "file_name", "record_no", "line_no", "header"]
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
-    joined = (
-        placed.where(F.col("first_line").isNotNull())
-        .groupBy("first_line")
+    long_records = (
+        several.groupBy(first_line)
         .agg(
-            F.min_by(F.struct(*placed.drop("line").columns), "line_id").alias("opening"),
+            F.min_by(F.struct(*place), "line_id").alias("opening"),
             F.array_join(in_order["line"], "\n").alias("line"),
         )
         .select("opening.*", "line")
     )
-    above = Window.partitionBy(_BLOCK).orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    joined_above = F.col("joined_before") + F.zeroifnull(F.sum("extra_lines").over(above))
-    return joined.unionByName(single).select(
+    return long_records.unionByName(single.select(*place, "line")).select(
         (F.col("line_id") + first_id).alias("record_id"),
         "file_name",
-        (F.col("line_no") - joined_above).alias("record_no"),
+        "record_no",
         "line_no",
         _without_line_end(F.col("line")).alias("record_text"),
         "header",
@@ -91,38 +107,127 @@ def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """One row per ``block`` of consecutive ``lines`` of a file's ``split``, without a shuffle.
+
+    ``telling`` lists the lines that :func:`_long_records` needs: those that may open a record, and
+    the quoted ones from there, or from the block's start, up to the next mark.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, splits, texts, marks in (batch.columns for batch in batches if len(batch)):
+            is_new = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (names, splits)))
+            for start, end in pairwise([0, *(np.flatnonzero(is_new) + 1), len(texts)]):
+                quotes = pc.count_substring(texts[start:end], '"').to_numpy()
+                may_open = np.append(True, quotes % 2 == 1)
+                is_mark = np.append(True, marks[start:end])
+                last_mark = np.maximum.accumulate(np.arange(len(is_mark)) * is_mark)[:-1]
+                telling = np.flatnonzero(may_open[1:] | (may_open[last_mark] & (quotes > 0)))
+                yield pa.record_batch(
+                    {
+                        "file_name": names.take([start]),
+                        "split": splits.take([start]),
+                        "lines": pa.ListArray.from_arrays([0, end - start], texts[start:end]),
+                        "telling": pa.array([telling], pa.list_(pa.int32())),
+                    }
+                )
+
+    line = F.col("line")
+    mark = line.contains('"') & ~csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
+    schema = "file_name string, split bigint, lines array<string>, telling array<int>"
+    blocks = lines.select(*_BLOCK, line, mark.alias("is_mark")).mapInArrow(gather, schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
 def _describe_blocks(scanned: DataFrame) -> DataFrame:
-    """Per block of a file, the file's ``header`` and what turns serials into line numbers.
+    """Per block, its file's ``header`` and its first line's number in the file and in all files.
 
     Only these summary rows are ever sorted across blocks.
     """
-    blocks = scanned.groupBy(_BLOCK).agg(
-        F.count("*").alias("n_lines"), F.min("serial").alias("serial")
-    )
-    first_lines = scanned.where("block = 0").select("serial", "line")
-    own_part = F.col("n_lines") + F.col("serial")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    header = csv_text.field_values(_without_line_end(F.col("line")))
-    return blocks.join(first_lines.join(blocks, "serial", "left_semi"), "serial", "left").select(
+    top = F.when(F.col("split") == 0, _without_line_end(F.col("lines")[0])).alias("top")
+    blocks = scanned.select(*_BLOCK, "split", top, F.size("lines").alias("n_lines"))
+    in_file = Window.partitionBy("file_name").orderBy("split", "block")
+    in_all = Window.orderBy("file_name", "split", "block")
+    header = F.first(csv_text.field_values(F.col("top"))).over(in_file)
+    return blocks.select(
         *_BLOCK,
-        F.coalesce(F.first(header).over(in_file), F.array()).alias("header"),
-        (F.sum("n_lines").over(in_file) - own_part).alias("to_line_no"),
-        (F.sum("n_lines").over(Window.orderBy(_BLOCK)) - own_part).alias("to_line_id"),
+        F.coalesce(header, F.array()).alias("header"),
+        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("top_no"),
+        (F.sum("n_lines").over(in_all) - F.col("n_lines")).alias("top_id"),
     )
 
 
-def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Number the lines within their file (``line_no``) and across all files (``line_id``)."""
-    numbers = {name: F.col("serial") + F.col(f"to_{name}") for name in ("line_no", "line_id")}
-    return scanned.join(blocks, _BLOCK).withColumns(numbers).drop("to_line_no", "to_line_id")
+def _telling_lines(blocks: DataFrame) -> DataFrame:
+    def numbered(place: Column) -> Column:
+        line_id = F.col("top_id") + place
+        return F.struct(line_id.alias("line_id"), F.col("lines")[place].alias("line"))
+
+    return blocks.select(*_BLOCK, "header", F.inline(F.transform("telling", numbered)))
+
 
+def _with_spans(blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add where in each block a long record ``opens``, and the place before which it ``closes``.
 
-def _with_lines_joined_before(blocks: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add how many of a file's lines continue records that began in its earlier blocks."""
-    joined = spans.groupBy(_BLOCK).agg(F.sum(F.expr("last_line - first_line")).alias("joined"))
-    own = F.zeroifnull("joined")
-    so_far = F.sum(own).over(Window.partitionBy("file_name").orderBy("block"))
-    return blocks.join(joined, _BLOCK, "left").withColumn("joined_before", so_far - own)
+    ``closes`` begins with the end of the record ``carried_from`` an earlier block, or with 0. The
+    file's lines that continued a record, up to each close, are ``joined_before`` plus ``joined``.
+    """
+    extra_lines = F.col("last_line") - F.col("first_line")
+    span = F.struct(
+        (F.col("first_line") - F.col("top_id")).cast("int").alias("open"),
+        (F.col("last_line") + 1 - F.col("top_id")).cast("int").alias("close"),
+        F.sum(extra_lines).over(Window.partitionBy("block").orderBy("first_line")).alias("joined"),
+    )
+    own = (
+        spans.join(blocks.select("block", "top_id"), "block")
+        .withColumn("span", span)
+        .groupBy("block")
+        .agg(
+            F.sort_array(F.collect_list("span")).alias("spans"),
+            F.sum(extra_lines).alias("extra_lines"),
+            F.max("first_line").alias("first_line"),
+            F.max("last_line").alias("last_line"),
+        )
+    )
+    in_file = Window.partitionBy("file_name").orderBy("top_id")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.greatest(F.max("last_line").over(earlier) + 1 - F.col("top_id"), F.lit(0))
+
+    def listed(field: str) -> Column:
+        return F.coalesce(F.col("spans")[field], F.array()).cast("array<int>")
+
+    return blocks.join(own, "block", "left").select(
+        *blocks.columns,
+        F.max("first_line").over(earlier).alias("carried_from"),
+        F.coalesce(F.sum("extra_lines").over(earlier), F.lit(0)).alias("joined_before"),
+        listed("open").alias("opens"),
+        F.concat(F.array(carried.cast("int")), listed("close")).alias("closes"),
+        F.array_prepend(listed("joined"), 0).alias("joined"),
+    )
+
+
+def _lines_between(blocks: DataFrame, starts: Column, ends: Column, joined: Column) -> DataFrame:
+    """The numbered lines of each ``stretch`` of a block, from its start up to before its end."""
+
+    def cut(stretch: Column, number: Column) -> Column:
+        start = stretch["start"]
+        lines = F.slice("lines", start + 1, F.greatest(stretch["end"] - start, F.lit(0)))
+        return F.struct(
+            number.alias("stretch"),
+            (F.col("top_id") + start).alias("start_id"),
+            (F.col("top_no") + start).alias("start_no"),
+            (F.col("joined_before") + stretch["joined"]).alias("joined_above"),
+            lines.alias("lines"),
+        )
+
+    stretches = F.arrays_zip(starts.alias("start"), ends.alias("end"), joined.alias("joined"))
+    shared = ["file_name", "header", "carried_from"]
+    return (
+        blocks.select(*shared, F.inline(F.transform(stretches, cut)))
+        .select("*", F.posexplode("lines").alias("place", "line"))
+        .withColumn("line_id", F.col("start_id") + F.col("place"))
+        .withColumn("line_no", F.col("start_no") + F.col("place"))
+        .withColumn("record_no", F.col("line_no") - F.col("joined_above"))
+    )
 
 
 def _long_records(lines: DataFrame) -> DataFrame:
