@@ -11,6 +11,7 @@ import pytest
 from tests import brute_force
 from tests.boards import instant
 from tests.comparison import assert_rows, rows_of
+from tests.shuffles import bytes_shuffled
 from textlens.jobs.upkeep import Archive, RollingVocabulary
 from textlens.operators.splits import split_by_quarter
 from textlens.operators.vocabulary import VocabularySettings
@@ -56,6 +57,23 @@ def test_a_petition_that_changes_back_is_unchanged(spark, tmp_path):
         assert_rows(archive.read(), [(1, *state, day, status)])
 
 
+def test_a_batch_of_scattered_keys_does_not_shuffle_the_archive(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    state = ["date(null) start_date", "'' category", "0 answered", "id votes"]
+    title = "sha2(string(id), 512) title"
+    petitions = spark.range(50_000).selectExpr("id article_id", *state, title)
+    archive = Archive(spark, str(tmp_path))
+    whole = bytes_shuffled(spark, lambda: archive.create(petitions))
+
+    def deliver():
+        for day in (1, 2):
+            seen = [f"bigint({day}) snapshot_id", f"timestamp_seconds({day}) seen_at"]
+            archive.apply(petitions.where("article_id % 500 = 0").selectExpr("*", *seen))
+
+    assert bytes_shuffled(spark, deliver) < whole / 10
+    assert_rows(archive.read().groupBy("snapshot_id").count(), [(None, 49_900), (2, 100)])
+
+
 def test_a_stop_during_a_batch_leaves_the_previous_state(spark, tmp_path, awkward_dir, monkeypatch):
     data, archive = BoardData(spark, awkward_dir), Archive(spark, str(tmp_path))
     archive.create(data.petitions)

@@ -13,7 +13,7 @@ from textlens.operators.terms import term_statistics, with_words
 from textlens.operators.vocabulary import VocabularySettings, select_vocabulary
 from textlens.operators.word_lists import StopList
 from textlens.sources.job_output import digest_of_rows
-from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable, ranges_of
+from textlens.sources.stored_tables import AppendTable, CountTable, UpsertTable
 
 # The number of documents is stored as the document count of this term, which all of them hold.
 _EMPTY_TERM = ""
@@ -37,8 +37,8 @@ class Archive:
         self.table.upsert(self.changes(snapshots), self.table.next_number())
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
-        """The rows that a batch would write, found by reading only the id ranges it touches."""
-        return changed_rows(self.table.read().where(ranges_of(snapshots, "article_id")), snapshots)
+        """The rows that a batch would write. Petitions that it does not touch are not shuffled."""
+        return changed_rows(self.table.around(snapshots), snapshots)
 
     def read(self) -> DataFrame:
         """Each petition's current state, the snapshot that it came from and its ``status``."""

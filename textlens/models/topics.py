@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.execution import local_table
-from textlens.models.common import dealt_by_key
+from textlens.execution import local_table, materialize, shared_value
+from textlens.models.mixtures import term_affinities, topic_counts
 from textlens.operators.profile import QUANTILE_ACCURACY
-from textlens.operators.vectors import Vectorizer, known_indices
+from textlens.operators.vectors import Vectorizer, known_indices, known_values
 
 # The topic under which titles without any known term are listed.
 NO_TOPIC = -1
 
+# Pass ``n`` takes a step of ``(offset + n) ** -decay``. It sees all titles, so the offset is small.
+_LEARNING_OFFSET, _LEARNING_DECAY = 0.01, 0.51
+# Expected counts are summed as whole multiples of this, so their order makes no difference.
+_COUNT_UNIT = 2.0**-20
+_LEAST_VECTORS_PER_TASK, _VECTORS_PER_TASK = 5_000, 500_000
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -34,9 +42,7 @@ class TopicSettings:
     distinctiveness: float = 0.7
 
 
-def describe_topics(
-    df: DataFrame, settings: TopicSettings = TopicSettings(), key: str = "article_id"
-) -> DataFrame:
+def describe_topics(df: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Learn topics from the ``words`` of labelled petitions, and report on each.
 
     A petition counts for the topic with the largest part in its title. The petitions without a
@@ -44,11 +50,12 @@ def describe_topics(
     """
     vectorizer = Vectorizer.fit(df)
     terms = vectorizer.vocabulary.column("term")
-    counts = vectorizer.counts(df).select(key, "votes", "label", "counts")
+    entries = known_indices("counts").alias("indices"), known_values("counts").alias("values")
+    counts = vectorizer.counts(df).select("votes", "label", *entries)
     descriptions = [(NO_TOPIC, None)]
     if terms:
-        n_rows = vectorizer.vocabulary.entries[0].n_docs
-        model = _fit(dealt_by_key(counts.select(key, "counts"), key, n_rows), settings)
+        counts = materialize(counts)
+        model = _fit(counts, len(terms), settings)
         assigned = _assign(model, counts)
         frequencies = vectorizer.vocabulary.column("cf")
         for topic, indices in enumerate(_most_relevant(model, frequencies, settings)):
@@ -71,28 +78,61 @@ def describe_topics(
     )
 
 
-def _fit(counts: DataFrame, settings: TopicSettings) -> LDAModel:
-    # Every pass sees all titles, so it can take a large step.
-    return LDA(
-        featuresCol="counts",
-        topicDistributionCol="mixture",
-        k=settings.topics,
-        seed=settings.seed,
-        maxIter=settings.passes,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-
+def _fit(counts: DataFrame, n_terms: int, settings: TopicSettings) -> np.ndarray:
+    """The Dirichlet parameters by term and topic, by online variational Bayes on all titles.
 
-def _most_relevant(model: LDAModel, frequencies: list[int], settings: TopicSettings) -> np.ndarray:
+    Equal count vectors have equal mixtures, so each is inferred once and weighted by its copies.
+    """
+    spark = counts.sparkSession
+    distinct = materialize(counts.groupBy("indices", "values").agg(F.count("*").alias("copies")))
+    n_vectors, cores = distinct.count(), spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_vectors / _VECTORS_PER_TASK / cores)
+    n_tasks = min(waves * cores, math.ceil(n_vectors / _LEAST_VECTORS_PER_TASK))
+    vectors = materialize(distinct.repartition(n_tasks).sortWithinPartitions(F.size("values")))
+
+    rng = np.random.default_rng(settings.seed % 2**64)
+    model = rng.gamma(100, 0.01, (n_terms, settings.topics))
+    for number in range(1, settings.passes + 1):
+        with shared_value(spark, term_affinities(model)) as affinities:
+            expected = _expected_counts(vectors, affinities).reshape(model.shape)
+        step = (_LEARNING_OFFSET + number) ** -_LEARNING_DECAY
+        model = (1 - step) * model + step * (expected + 1 / settings.topics)
+    return model
+
+
+def _expected_counts(vectors: DataFrame, affinities: Broadcast) -> np.ndarray:
+    """How often each term is expected to have come from each topic, term after term."""
+    n_cells, n_topics = affinities.value.size, affinities.value.shape[1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = np.zeros(n_cells, np.int64)
+        for indices, values, copies in (batch.columns for batch in batches):
+            for rows, terms, parts in topic_counts(indices, values, affinities.value):
+                amounts = np.int64(parts / _COUNT_UNIT + 0.5) * copies.to_numpy()[rows, None, None]
+                cells = terms[:, :, None] * np.int64(n_topics) + np.arange(n_topics)
+                np.add.at(units, cells.ravel(), amounts.ravel())
+        yield pa.record_batch({"cell": np.flatnonzero(units), "units": units[units != 0]})
+
+    partial = vectors.mapInArrow(count, "cell bigint, units bigint")
+    cells, units = partial.groupBy("cell").sum("units").toArrow().columns
+    return np.bincount(cells.to_numpy(), units.to_numpy() * _COUNT_UNIT, n_cells)
+
+
+def _most_relevant(
+    model: np.ndarray, frequencies: list[int], settings: TopicSettings
+) -> np.ndarray:
     """The indices of each topic's leading terms, one row per topic."""
-    relevance = model.topicsMatrix().toArray().T / np.power(frequencies, settings.distinctiveness)
+    relevance = model.T / np.power(frequencies, settings.distinctiveness)
     return np.argsort(-relevance, kind="stable")[:, : settings.leading_terms]
 
 
-def _assign(model: LDAModel, counts: DataFrame) -> DataFrame:
-    mixed = model.transform(counts).withColumn("mixture", vector_to_array("mixture"))
-    largest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    has_terms = F.size(known_indices("counts")) > 0
-    return mixed.withColumn("topic", F.coalesce(F.when(has_terms, largest), F.lit(NO_TOPIC)))
+def _assign(model: np.ndarray, counts: DataFrame) -> DataFrame:
+    affinities = term_affinities(model)
+
+    def largest_topic(indices: pa.Array, values: pa.Array) -> pa.Array:
+        topics = np.full(len(values), NO_TOPIC, np.int32)
+        for rows, _, parts in topic_counts(indices, values, affinities):
+            topics[rows] = parts.sum(axis=1).argmax(axis=1)
+        return pa.array(topics)
+
+    return counts.withColumn("topic", F.arrow_udf(largest_topic, "int")("indices", "values"))

@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.execution import materialize
 from textlens.functions.columns import literal
 from textlens.sources.files import folder_bytes, list_names, read_text, write_text
 from textlens.sources.versions import Version, VersionedFolder, new_name
@@ -27,6 +28,8 @@ MAX_PARTS = 16
 # The stored column that tells which batch an upserted row came from.
 _BATCH = "_batch"
 _MAX_BROADCAST_KEYS = 1_000_000
+# The most 64-bit words in the Bloom filter of a batch's keys, however many keys there are.
+_FILTER_WORDS = 2**19
 
 
 def ranges_of(rows: DataFrame, column: str, n_ranges: int = 16) -> Column:
@@ -37,6 +40,20 @@ def ranges_of(rows: DataFrame, column: str, n_ranges: int = 16) -> Column:
     return reduce(or_, within, F.lit(False))
 
 
+def sieve_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps all rows with one of ``keys``, and few others, without shuffling any.
+
+    It joins a Bloom filter of bounded size, in which each key sets three bits of one word.
+    """
+    word = F.pmod(F.hash(*keys.columns), F.lit(_FILTER_WORDS))
+    places = (F.hash(*keys.columns, F.lit(number)) for number in range(3))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return lambda rows: rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 class _BatchTable(VersionedFolder, ABC):
     """Rows in about ``max_parts`` parts at most, which are merged by ``key`` when they are read.
 
@@ -141,11 +158,27 @@ class UpsertTable(_BatchTable):
         """Store the new rows of the keys that changed."""
         self._store(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys of ``rows``, and of a few others.
+
+        The rest of the table is dropped as it is scanned, before the parts are merged.
+        """
+        parts = self._parts(self.latest())
+        stored = self._rows(parts).schema
+        keys = rows.select([F.col(name).cast(stored[name].dataType) for name in self.key])
+        keys = materialize(keys.distinct())
+        within, sieve = ranges_of(keys, self.key[0]), sieve_of(keys)
+        found = self._current(parts, lambda some: sieve(self._rows(some).where(within)))
+        return found.drop(_BATCH)
+
     def _merged(self, parts: list[str]) -> DataFrame:
-        rows = self._rows(parts)
+        return self._current(parts, self._rows)
+
+    def _current(self, parts: list[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        rows = read(parts)
         if len(parts) == 1:
             return rows
-        newest = self._rows(parts[1:]).groupBy(self.key).agg(F.max(_BATCH).alias("_newest"))
+        newest = read(parts[1:]).groupBy(self.key).agg(F.max(_BATCH).alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col(_BATCH) == F.col("_newest"))
         return rows.join(newest, self.key, "left").where(is_current).select(rows.columns)
 
