@@ -1,4 +1,4 @@
-"""Models that learn from titles, and their validation. MLlib does the fitting."""
+"""Models that learn from titles, and their validation."""
 
 import sys
 
