@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlens.functions.columns import evaluated_once
 from textlens.models.common import Classifier, predict
+from textlens.models.forest import Forest
 from textlens.operators.vectors import Vectorizer, known_indices, known_values, with_values
 
 
@@ -27,7 +29,12 @@ def term_effects(
         known_values("features"),
         lambda index, value: F.when(index == F.col("term_index"), 0.0).otherwise(value),
     )
-    return predict(model, terms.withColumn("features", with_values("features", muted))).selectExpr(
+    if isinstance(model, Forest):
+        # Building a vector per term costs more than scoring it, and a forest needs none.
+        without = terms.withColumn("probability", evaluated_once(model.chance("features", muted)))
+    else:
+        without = predict(model, terms.withColumn("features", with_values("features", muted)))
+    return without.selectExpr(
         f"`{key}`",
         "term_index",
         "term",
