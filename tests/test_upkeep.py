@@ -71,6 +71,7 @@ def test_a_batch_of_scattered_keys_does_not_shuffle_the_archive(spark, tmp_path,
             archive.apply(petitions.where("article_id % 500 = 0").selectExpr("*", *seen))
 
     assert bytes_shuffled(spark, deliver) < whole / 10
+    assert bytes_shuffled(spark, lambda: archive.read().toArrow()) < whole / 10
     assert_rows(archive.read().groupBy("snapshot_id").count(), [(None, 49_900), (2, 100)])
 
 

@@ -42,7 +42,7 @@ class Archive:
 
     def read(self) -> DataFrame:
         """Each petition's current state, the snapshot that it came from and its ``status``."""
-        return self.table.read().drop("seen_at", "archived")
+        return self.table.read_in_place().drop("seen_at", "archived")
 
 
 class RollingVocabulary:

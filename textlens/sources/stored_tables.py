@@ -40,10 +40,11 @@ def ranges_of(rows: DataFrame, column: str, n_ranges: int = 16) -> Column:
     return reduce(or_, within, F.lit(False))
 
 
-def sieve_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def sieve_of(keys: DataFrame) -> Callable[..., DataFrame]:
     """A step that keeps all rows with one of ``keys``, and few others, without shuffling any.
 
-    It joins a Bloom filter of bounded size, in which each key sets three bits of one word.
+    It joins a Bloom filter of bounded size, in which each key sets three bits of one word. Given
+    the join type ``left_anti``, the step keeps exactly the rows that it would otherwise drop.
     """
     word = F.pmod(F.hash(*keys.columns), F.lit(_FILTER_WORDS))
     places = (F.hash(*keys.columns, F.lit(number)) for number in range(3))
@@ -51,7 +52,7 @@ def sieve_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return lambda rows: rows.join(F.broadcast(words), is_set, "left_semi")
+    return lambda rows, how="left_semi": rows.join(F.broadcast(words), is_set, how)
 
 
 class _BatchTable(VersionedFolder, ABC):
@@ -171,6 +172,18 @@ class UpsertTable(_BatchTable):
         found = self._current(parts, lambda some: sieve(self._rows(some).where(within)))
         return found.drop(_BATCH)
 
+    def read_in_place(self) -> DataFrame:
+        """:meth:`read` for a table whose first part is large and mostly still current.
+
+        That part is scanned twice, and only its rows that may have been replaced are shuffled.
+        """
+        parts = self._parts(self.latest())
+        if len(parts) == 1:
+            return self._rows(parts).drop(_BATCH)
+        sieve = sieve_of(self._rows(parts[1:]).select(self.key))
+        touched = self._current(parts, lambda some: sieve(self._rows(some)))
+        return sieve(self._rows(parts[:1]), "left_anti").unionByName(touched).drop(_BATCH)
+
     def _merged(self, parts: list[str]) -> DataFrame:
         return self._current(parts, self._rows)
 
