@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from tests.comparison import assert_rows, rows_of
 from textlens.models.common import predict
 from textlens.models.forest import ForestSettings, fit_forest, load_forest
-from textlens.models.trees import SparseRows, Tree, best_splits, summed
+from textlens.models.trees import FeatureDraw, Grove, SparseRows, Tree, best_splits, summed
 
 
 def table(spark, rows):
@@ -38,6 +38,40 @@ def test_rows_end_where_the_splits_send_them_one_by_one():
     assert list(Tree(32, *splits).leaves(sparse(matrix))) == list(expected)
 
 
+def test_trees_that_are_walked_together_add_up_their_own_leaves():
+    rng = np.random.default_rng(5)
+    matrix = rng.integers(6, size=(3000, 32)) * (rng.random((3000, 32)) < rng.random((3000, 1)))
+    stump = Tree(32, *np.zeros((3, 0), int))
+    trees = [stump, *(Tree(32, *random_splits(rng, 32)) for _ in range(4)), stump]
+    values = [rng.random(len(tree.sources) + 1) for tree in trees]
+    expected = np.zeros(3000)
+    for tree, by_leaf in zip(trees, values):
+        leaves = np.zeros(3000, int)
+        for n, source in enumerate(tree.sources):
+            leaves[(leaves == source) & (matrix[:, tree.columns[n]] >= tree.thresholds[n])] = n + 1
+        expected += by_leaf[leaves]
+    grove, edges = Grove.of(trees)
+    found = grove.totals(*sparse(matrix).binned(edges), np.concatenate(values))
+    assert list(found) == list(expected)
+
+
+@pytest.mark.parametrize(("n_features", "n_tried"), [(1, 1), (127, 12), (2000, 45), (40_000, 200)])
+def test_a_leaf_tries_exactly_its_stretch_of_the_ring(n_features, n_tried):
+    draw = FeatureDraw(n_features, n_tried, [(50, np.arange(50), np.random.default_rng(6))])
+    features = np.tile(np.arange(-1, n_features)[:, None], 50)
+    entries, _, leaves = draw.tried(features, np.arange(50)[:, None], True)
+    rng = np.random.default_rng(6)
+    places = rng.permutation(n_features)[:, None] + rng.integers(n_features, size=50)
+    expected = np.argwhere(places % n_features < n_tried)
+    assert np.array_equal(np.column_stack([features.take(entries), leaves]), expected)
+
+
+@pytest.mark.parametrize("large", [9, 2**62])
+def test_amounts_are_summed_under_keys_of_any_size(large):
+    found = summed(np.array([large, 0, large]), np.uint8([200, 3, 100]))
+    assert found.tolist() == [[0, large], [3, 300]]
+
+
 def test_an_open_leaf_sees_its_tried_features_in_all_its_sampled_rows():
     rng = np.random.default_rng(2)
     rows, wanted = sparse(rng.integers(1, 6, size=(2000, 32))), rng.random(2000) < 0.6
