@@ -5,9 +5,44 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from textlens.functions import text
+from textlens.jobs import training
+from textlens.models.forest import ForestSettings
+from textlens.models.popularity import ModelSettings
 from textlens.operators import vectors
+from textlens.operators.word_lists import StopList
+
+SMALL = ModelSettings(forest=ForestSettings(trees=2, max_depth=1))
+
+
+@pytest.fixture
+def petitions(spark):
+    """100 petitions of two quarters in one partition: 70 to train on and 30 to test."""
+    return spark.range(100, numPartitions=1).selectExpr(
+        "id article_id",
+        "date_add(date'2023-02-01', int(id)) start_date",
+        "200 + id % 2 * 900 votes",
+        "if(id % 2 = 0, 'road', 'school') title",
+    )
+
+
+@pytest.fixture
+def tokenized(spark, configure, monkeypatch):
+    """Counts the titles that are tokenized, in each of four tasks."""
+    configure("spark.sql.shuffle.partitions", 4)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    counts, words = [spark.sparkContext.accumulator(0) for _ in range(4)], text.words
+
+    @F.udf("array<string>", useArrow=False)
+    def counted(found):
+        counts[TaskContext.get().partitionId() % 4].add(1)
+        return found
+
+    monkeypatch.setattr(text, "words", lambda tokens: counted.asNondeterministic()(words(tokens)))
+    return lambda: [count.value for count in counts]
 
 
 def test_only_vectors_with_a_repeated_term_are_rebuilt(spark, monkeypatch):
@@ -24,3 +59,10 @@ def test_only_vectors_with_a_repeated_term_are_rebuilt(spark, monkeypatch):
     plain, repeated = (list(row.features) for row in vectorizer.features(words).collect())
     assert plain == [1, 1, 1]
     assert repeated == pytest.approx([1 + math.log(2), 1, 1])
+
+
+def test_both_models_of_a_challenge_share_their_words(spark, petitions, tokenized, tmp_path):
+    service = training.ModelService(spark, str(tmp_path))
+    service.install(petitions, StopList.of(spark), SMALL)
+    assert service.challenge(petitions).count() == 2 * 30
+    assert sum(tokenized()) == 2 * 70 + 30

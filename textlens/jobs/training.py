@@ -14,7 +14,7 @@ from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators.evaluation import accuracy
 from textlens.operators.labels import Bounds, drop_outliers, label_above_mean, mean_of
 from textlens.operators.splits import TRAIN_FRACTION, split_in_order
-from textlens.operators.terms import with_words
+from textlens.operators.terms import stored_words, with_words
 from textlens.operators.vectors import known_values
 from textlens.operators.word_lists import StopList
 from textlens.sources.job_output import read_output, write_output, write_output_files
@@ -134,11 +134,12 @@ class ModelService:
 
         learned = self.spark.read.parquet(f"{paths[STANDING]}/trained_on")
         unseen = test.join(learned, "article_id", "left_anti")
+        words = stored_words(unseen.drop("votes"), standing.stop_list)
         scored = [
-            model.score(unseen).select(F.lit(name).alias("model"), "*").drop("title", "votes")
+            model.score_words(words).select(F.lit(name).alias("model"), "*")
             for name, model in models.items()
         ]
-        scores = materialize(reduce(DataFrame.unionByName, scored))
+        scores = materialize(reduce(DataFrame.unionByName, scored).drop("words", "features"))
         accuracies = accuracy(scores, ["model"])
         n_correct = dict(accuracies.select("model", "n_correct").collect())
         winner = FRESH if n_correct.get(FRESH, 0) > n_correct.get(STANDING, 0) else STANDING
