@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import text
 from textlens.jobs import training
+from textlens.jobs.analysis import run_analysis
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings
 from textlens.operators import vectors
@@ -66,3 +67,8 @@ def test_both_models_of_a_challenge_share_their_words(spark, petitions, tokenize
     service.install(petitions, StopList.of(spark), SMALL)
     assert service.challenge(petitions).count() == 2 * 30
     assert sum(tokenized()) == 2 * 70 + 30
+
+
+def test_the_analysis_tokenizes_each_title_once(spark, petitions, tokenized, tmp_path):
+    assert run_analysis(spark, petitions, str(tmp_path), "features").count() == 100
+    assert sum(tokenized()) == 100

@@ -48,7 +48,7 @@ from textlens.operators.splits import (
     class_balance,
     split_in_order,
 )
-from textlens.operators.terms import with_words
+from textlens.operators.terms import stored_words
 from textlens.operators.vectors import Vectorizer
 from textlens.operators.vocabulary import Vocabulary, fit_vocabulary, preview_vocabulary
 from textlens.operators.word_lists import Blocklist, StopList
@@ -260,7 +260,8 @@ class _Analysis:
 
     @cached_property
     def _words(self) -> DataFrame:
-        return with_words(spread(self._kept), self.word_lists.stop_list)
+        titles = self._kept.select("article_id", "votes", "label", "title")
+        return stored_words(titles, self.word_lists.stop_list)
 
     @cached_property
     def _vocabulary(self) -> DataFrame:
