@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from textlens.functions import text
 from textlens.jobs import training
 from textlens.jobs.analysis import run_analysis
+from textlens.models import validation
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings
 from textlens.operators import vectors
@@ -72,3 +73,9 @@ def test_both_models_of_a_challenge_share_their_words(spark, petitions, tokenize
 def test_the_analysis_tokenizes_each_title_once(spark, petitions, tokenized, tmp_path):
     assert run_analysis(spark, petitions, str(tmp_path), "features").count() == 100
     assert sum(tokenized()) == 100
+
+
+def test_a_backtest_deals_its_quarters_out_to_all_tasks(spark, petitions, tokenized):
+    assert validation.backtest_by_quarter(petitions, StopList.of(spark), SMALL).count() == 1
+    assert sum(tokenized()) == 100
+    assert max(tokenized()) < 40

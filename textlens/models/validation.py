@@ -22,7 +22,7 @@ from textlens.models.popularity import EmptyVocabularyError, ModelSettings, Popu
 from textlens.operators.evaluation import accuracy, mean_accuracy_pct, ranking_quality
 from textlens.operators.labels import label_above_mean
 from textlens.operators.splits import FOLDS, assign_folds, split_by_quarter, split_in_order
-from textlens.operators.terms import with_words
+from textlens.operators.terms import stored_words
 from textlens.operators.vocabulary import Vocabulary, fit_vocabulary
 from textlens.operators.word_lists import StopList
 
@@ -62,7 +62,7 @@ def out_of_fold_predictions(
     seed: int = 0,
 ) -> DataFrame:
     """Score each labelled title with a vocabulary, IDF and forest fitted without its fold."""
-    words = _tokenized(train, stop_list)
+    words = stored_words(train, stop_list)
     _count_for_folds(words, folds)
     rows = assign_folds(words, folds=folds, seed=seed)
 
@@ -73,10 +73,6 @@ def out_of_fold_predictions(
     return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, score, range(folds)))
 
 
-def _tokenized(petitions: DataFrame, stop_list: StopList) -> DataFrame:
-    return materialize(with_words(petitions, stop_list).drop("title"))
-
-
 def _count_for_folds(rows: DataFrame, folds: int) -> int:
     n_rows = rows.count()
     if n_rows < folds:
@@ -95,7 +91,7 @@ def tune(
 
     Returns the trials and the most accurate model. Of equally accurate ones the smallest wins.
     """
-    words = _tokenized(train, stop_list)
+    words = stored_words(train, stop_list)
     split = split_in_order(words)
     widest = replace(settings.vocabulary, max_features=max(vocabulary_sizes))
     terms = Vocabulary.from_table(fit_vocabulary(split.train(words), widest, split.n_train))
@@ -135,7 +131,7 @@ def backtest_by_quarter(
     The mean behind the labels also comes from the past alone. A quarter whose past yields no
     vocabulary gets null scores.
     """
-    words = _tokenized(petitions, stop_list)
+    words = stored_words(petitions, stop_list)
     quarters = split_by_quarter(words, "start_date")
 
     def measure(start: datetime.date) -> tuple:
