@@ -79,3 +79,10 @@ def test_a_backtest_deals_its_quarters_out_to_all_tasks(spark, petitions, tokeni
     assert validation.backtest_by_quarter(petitions, StopList.of(spark), SMALL).count() == 1
     assert sum(tokenized()) == 100
     assert max(tokenized()) < 40
+
+
+def test_both_sides_of_an_ordered_split_occupy_all_tasks(petitions, configure):
+    configure("spark.sql.shuffle.partitions", 4)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for side in training.labelled_split(petitions):
+        assert side.select(F.spark_partition_id()).distinct().count() == 4

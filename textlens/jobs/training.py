@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.execution import in_parallel, materialize, spread
+from textlens.execution import in_parallel, materialize
 from textlens.functions.statistics import prediction_error
 from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators.evaluation import accuracy
@@ -34,13 +34,13 @@ def labelled_split(
     """Drop outliers, label the rest against their mean, and cut them into training and test rows.
 
     ``key`` is a unique integer that gives the order. Both tables have the three named columns and
-    ``label``.
+    ``label``, and are dealt out anew, since an ordered table holds each side in only some files.
     """
     kept = drop_outliers(df.select(key, text, measure), measure, bounds)
     split = split_in_order(kept, key, train_fraction)
-    rows = label_above_mean(spread(kept), measure, mean_of(kept, measure))
+    rows = label_above_mean(kept, measure, mean_of(kept, measure))
     rows = rows.select(key, text, measure, "label")
-    return split.train(rows), split.test(rows)
+    return split.train(rows).repartition(key), split.test(rows).repartition(key)
 
 
 def popularity_pipeline(
