@@ -13,7 +13,7 @@ from textlens.jobs import training
 from textlens.jobs.analysis import run_analysis
 from textlens.models import validation
 from textlens.models.forest import ForestSettings
-from textlens.models.popularity import ModelSettings
+from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators import vectors
 from textlens.operators.word_lists import StopList
 
@@ -86,3 +86,10 @@ def test_both_sides_of_an_ordered_split_occupy_all_tasks(petitions, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     for side in training.labelled_split(petitions):
         assert side.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_a_model_deals_its_training_titles_out_to_all_tasks(spark, petitions, tokenized):
+    labelled = petitions.selectExpr("*", "article_id % 2 label")
+    PopularityModel.fit(labelled, StopList.of(spark), SMALL)
+    assert sum(tokenized()) == 100
+    assert max(tokenized()) < 40
