@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
 from textlens.models import forest, trees
+from textlens.models.common import predict
 
 N_ROWS, N_TREES, N_FEATURES, N_BINS = 1500, 4, 100, 300
 COLUMNS = np.arange(N_BINS) // 3 * 2
@@ -50,3 +54,14 @@ def test_a_level_counts_all_rows_but_searches_only_those_outside_the_root(monkey
     found = level.histograms(tickets, labels, lengths, bins, index.starts, index.rows)
     assert {(number, key): n for number, counts in found for key, n in counts.T} == expected
     assert sum(searched) < len(bins) * N_TREES * 0.7
+
+
+def test_training_rows_are_stored_in_chunks_instead_of_one_by_one(spark, monkeypatch):
+    rows = spark.range(25_000, numPartitions=2).selectExpr("id article_id", "id % 2 label")
+    rows = rows.withColumn("features", array_to_vector(F.array(F.col("label").cast("double"))))
+    stored, store = [], forest.materialize
+    monkeypatch.setattr(forest, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    model = forest.fit_forest(rows, forest.ForestSettings(trees=2, max_depth=1))
+    scores = predict(model, rows)
+    assert_rows(scores.select("label", "probability").distinct(), [(0, 0.0), (1, 1.0)])
+    assert max(table.count() for table in stored) <= 4
