@@ -23,7 +23,7 @@ from textlens.operators.evaluation import accuracy, mean_accuracy_pct, ranking_q
 from textlens.operators.labels import label_above_mean
 from textlens.operators.splits import FOLDS, assign_folds, split_by_quarter, split_in_order
 from textlens.operators.terms import stored_words
-from textlens.operators.vocabulary import Vocabulary, fit_vocabulary
+from textlens.operators.vocabulary import Vocabulary, fit_fold_vocabularies, fit_vocabulary
 from textlens.operators.word_lists import StopList
 
 
@@ -65,9 +65,11 @@ def out_of_fold_predictions(
     words = stored_words(train, stop_list)
     _count_for_folds(words, folds)
     rows = assign_folds(words, folds=folds, seed=seed)
+    vocabularies = fit_fold_vocabularies(rows, folds, settings.vocabulary)
 
     def score(fold: int) -> DataFrame:
-        model = PopularityModel.fit_words(rows.where(F.col("fold") != fold), stop_list, settings)
+        others, terms = rows.where(F.col("fold") != fold), Vocabulary.from_table(vocabularies[fold])
+        model = PopularityModel.fit_words(others, stop_list, settings, vocabulary=terms)
         return model.score_words(rows.where(F.col("fold") == fold)).drop("words", "features")
 
     return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, score, range(folds)))
