@@ -13,6 +13,7 @@ from textlens.models.popularity import ModelSettings
 from textlens.operators import terms, vocabulary
 from textlens.operators.vocabulary import VocabularySettings
 from textlens.operators.word_lists import StopList
+from textlens.plans import modelling
 
 SMALL = ModelSettings(forest=ForestSettings(trees=2, max_depth=1))
 SETTINGS = [VocabularySettings(25), VocabularySettings(min_df=0, min_words=2)]
@@ -28,6 +29,13 @@ def petitions(spark):
     )
 
 
+@pytest.fixture
+def board_dir(spark, petitions, tmp_path):
+    petitions.write.parquet(f"{tmp_path}/petitions.parquet")
+    StopList.of(spark).table.write.parquet(f"{tmp_path}/stop_words.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def words(spark):
     rng = random.Random(1)
@@ -48,3 +56,11 @@ def test_all_folds_share_one_pass_over_the_terms(spark, petitions, monkeypatch):
     labelled = petitions.selectExpr("*", "article_id % 2 label")
     assert validation.out_of_fold_predictions(labelled, StopList.of(spark), SMALL).count() == 100
     assert passes == [3]
+
+
+def test_classifiers_read_each_side_without_the_other(spark, board_dir, monkeypatch, capsys):
+    monkeypatch.setattr(modelling, "compare_classifiers", lambda *sides: sides)
+    for side, size in zip(modelling.classifier_comparison(spark, board_dir), (70, 30), strict=True):
+        side.explain()
+        assert "Filter" not in capsys.readouterr().out
+        assert side.count() == size
