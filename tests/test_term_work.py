@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from textlens.models import validation
 from textlens.models.forest import ForestSettings
-from textlens.models.popularity import ModelSettings
+from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators import terms, vocabulary
 from textlens.operators.vocabulary import VocabularySettings
 from textlens.operators.word_lists import StopList
@@ -36,6 +36,21 @@ def board_dir(spark, petitions, tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def shuffled_phrases(monkeypatch):
+    """Tells how many different phrases were counted for each vocabulary so far."""
+    sizes, count = [], vocabulary.term_statistics
+
+    def counted(df, max_words, min_words=1):
+        statistics = count(df, max_words, min_words)
+        if max_words > 1:
+            sizes.append(statistics.where("term LIKE '% %'").count())
+        return statistics
+
+    monkeypatch.setattr(vocabulary, "term_statistics", counted)
+    return sizes
+
+
 @pytest.fixture
 def words(spark):
     rng = random.Random(1)
@@ -64,3 +79,10 @@ def test_classifiers_read_each_side_without_the_other(spark, board_dir, monkeypa
         side.explain()
         assert "Filter" not in capsys.readouterr().out
         assert side.count() == size
+
+
+def test_a_model_counts_no_phrase_with_a_rare_word(spark, petitions, shuffled_phrases):
+    labelled = petitions.selectExpr("*", "article_id % 2 label")
+    model = PopularityModel.fit(labelled, StopList.of(spark), SMALL)
+    assert model.vectorizer.vocabulary.column("term") == ["road", "school"]
+    assert shuffled_phrases == [0]
