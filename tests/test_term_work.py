@@ -11,6 +11,7 @@ from textlens.models import validation
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings, PopularityModel
 from textlens.operators import terms, vocabulary
+from textlens.operators.vectors import Vectorizer, Weighting
 from textlens.operators.vocabulary import VocabularySettings
 from textlens.operators.word_lists import StopList
 from textlens.plans import modelling
@@ -86,3 +87,17 @@ def test_a_model_counts_no_phrase_with_a_rare_word(spark, petitions, shuffled_ph
     model = PopularityModel.fit(labelled, StopList.of(spark), SMALL)
     assert model.vectorizer.vocabulary.column("term") == ["road", "school"]
     assert shuffled_phrases == [0]
+
+
+def test_only_beginnings_of_wanted_phrases_are_extended(spark):
+    title = spark.createDataFrame([(list("abcabd"),)], "words array<string>")
+    found = terms.with_candidate_terms(title, ["a b c", "d"]).first().terms
+    assert found == [*"abcabd", "a b", "a b", "a b c", "a b d"]
+
+
+@pytest.mark.parametrize("settings", [*SETTINGS, VocabularySettings(2)])
+def test_features_miss_no_occurrence_of_a_known_term(words, settings):
+    known = Vectorizer.fit(words, settings).vocabulary
+    vectorizer = Vectorizer(known, settings, Weighting(norm=None, use_idf=False))
+    rows = vectorizer.counts(vectorizer.features(words)).collect()
+    assert [row.features for row in rows] == [row.counts for row in rows]
