@@ -101,3 +101,9 @@ def test_features_miss_no_occurrence_of_a_known_term(words, settings):
     vectorizer = Vectorizer(known, settings, Weighting(norm=None, use_idf=False))
     rows = vectorizer.counts(vectorizer.features(words)).collect()
     assert [row.features for row in rows] == [row.counts for row in rows]
+
+
+def test_the_weighted_forest_counts_no_phrase_with_a_rare_word(spark, board_dir, shuffled_phrases):
+    scored = modelling.class_weighted_forest(spark, board_dir)
+    assert scored.where("label = predicted").count() == 30
+    assert shuffled_phrases == [0]
