@@ -10,6 +10,9 @@ from textlens.operators.ingest import FIELDS, check_records, rejected_records, v
 from textlens.sources.csv_records import column_names, read_records
 from textlens.sources.job_output import write_output
 
+# Exports are mostly free text, which Parquet's default codec shrinks far less.
+_COMPRESSION = "zstd"
+
 
 def load_exports(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Store and return one typed row per valid record, repeats included.
@@ -23,5 +26,6 @@ def load_exports(spark: SparkSession, folder: str, output_dir: str) -> DataFrame
     extra = [name for name in column_names(records, FIELDS) if name and name not in FIELDS]
     others = [F.col("extra")[place].alias(name) for place, name in enumerate(extra)]
     with cached(check_records(records, extra)) as checked:
-        write_output(rejected_records(checked), output_dir, "quarantine")
-        return write_output(valid_records(checked).select(*FIELDS, *others), output_dir, "records")
+        write_output(rejected_records(checked), output_dir, "quarantine", _COMPRESSION)
+        typed = valid_records(checked).select(*FIELDS, *others)
+        return write_output(typed, output_dir, "records", _COMPRESSION)
