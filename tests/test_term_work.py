@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tests.comparison import assert_rows, rows_of
+from textlens.jobs.analysis import run_analysis
 from textlens.models import validation
 from textlens.models.forest import ForestSettings
 from textlens.models.popularity import ModelSettings, PopularityModel
@@ -107,3 +108,8 @@ def test_the_weighted_forest_counts_no_phrase_with_a_rare_word(spark, board_dir,
     scored = modelling.class_weighted_forest(spark, board_dir)
     assert scored.where("label = predicted").count() == 30
     assert shuffled_phrases == [0]
+
+
+def test_analysis_counts_no_phrase_with_a_rare_word(spark, petitions, shuffled_phrases, tmp_path):
+    assert run_analysis(spark, petitions, str(tmp_path), "features").count() == 100
+    assert shuffled_phrases == [0]

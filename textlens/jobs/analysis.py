@@ -266,8 +266,8 @@ class _Analysis:
     @cached_property
     def _vocabulary(self) -> DataFrame:
         def build() -> DataFrame:
-            train = self._split.train(self._words)
-            return fit_vocabulary(train, self.settings.model.vocabulary, self._split.n_train)
+            train, settings = self._split.train(self._words), self.settings.model.vocabulary
+            return fit_vocabulary(train, settings, self._split.n_train, settings.prunable)
 
         return self.run.table("vocabulary", build)
 
