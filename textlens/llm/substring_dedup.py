@@ -142,7 +142,10 @@ def _extend_in_groups(places: DataFrame, texts: DataFrame, block: int, min_words
         .where("source_id < last")
     )
     later = lookup(extensions, owners, ["digest"]).where("source_id < doc_id")
-    return later.select(*KEY, "start", (F.col("start") + min_words).alias("end"), "source_id")
+    # There is a match for every word of a repeat, so only its start is sent back.
+    starts = later.groupBy(*KEY, "source_id").agg(F.collect_list("start").alias("starts"))
+    cover = row_function(partial(_covered, min_words=min_words), _REPEATS)
+    return starts.select(*KEY, F.inline(cover("starts", "source_id")))
 
 
 def _surroundings(
@@ -185,6 +188,10 @@ def _extensions(text: bytes, positions: list[int], block: int, min_words: int) -
     ]
 
 
+def _covered(starts: list[int], source: int, min_words: int) -> list[tuple]:
+    return [(*span, source) for span in merge_spans((one, one + min_words) for one in starts)]
+
+
 def _maximal_repeats(starts: list[int], ends: list[int], sources: list[int]) -> list[tuple]:
     spans = defaultdict(list)
     for start, end, source in zip(starts, ends, sources):
