@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.comparison import assert_rows
 from tests.llm.corpora import corpus, numbered, prose
+from tests.shuffles import bytes_shuffled
 from textlens.llm import substring_dedup
 
 
@@ -19,3 +22,18 @@ def test_a_crowded_passage_comes_back_as_one_span_per_document(spark, monkeypatc
     substring_dedup.remove_repeated_passages(corpus(spark, numbered(texts)))
     spans = found[0].select("doc_id", "start", "end", "source_id")
     assert_rows(spans, [(n, n, n + 400, 0) for n in range(1, 8)])
+
+
+def test_texts_are_shuffled_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rng, hot, removed = random.Random(1), prose("hot", 50), []
+    # Long random words do not compress, and weigh far more than their probes.
+    own = [" ".join(rng.randbytes(200).hex() for _ in range(100)) for _ in range(100)]
+    texts = [f"{prose(n // 2, 50)} {text} {hot}" for n, text in enumerate(own)]
+
+    def work():
+        result = substring_dedup.remove_repeated_passages(corpus(spark, numbered(texts)))
+        removed.extend(row.n_removed for row in result.collect())
+
+    assert bytes_shuffled(spark, work) < 1.5 * sum(map(len, texts))
+    assert sum(removed) == 50 * (50 + 99)

@@ -64,5 +64,30 @@ def test_texts_of_few_distinct_words(spark, width, paired):
     assert_like_brute_force(corpus(spark, rows), rows, width, max_paired_places=paired)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_null_and_shared_ids_keep_their_rows_and_columns(spark, configure, copies, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shared, other = prose("shared", 60), prose("other", 60)
+    whole = [{"start": 0, "end": 60, "source_id": 1}]
+    expected = [
+        (1, shared, "a", [], shared),
+        (1, f"{shared} more", "b", [], f"{shared} more"),
+        (None, shared, "c", [], shared),
+        (None, other, "d", [], other),
+        (None, None, None, [], ""),
+        (2, other, "e", [], other),
+        (3, None, "f", [], ""),
+        (4, "", "g", [], ""),
+        *[(5, f"{shared} end", f"copy {n}", whole, "end") for n in range(copies)],
+    ]
+    docs = spark.createDataFrame([row[:3] for row in expected], "id int, body string, chunk string")
+    result = remove_repeated_passages(docs, id_col="id", text_col="body")
+    assert result.columns == [*docs.columns, "repeats", *RESULT[1:]]
+    assert_rows(result.drop("n_words", "n_removed"), expected)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_repeated_passages(corpus(spark, [])).select(*RESULT), [])

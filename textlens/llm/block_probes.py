@@ -14,39 +14,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from textlens.llm.chunks import ChunkedDocuments
 from textlens.llm.sequences import hash_each, is_among, slide, sorted_set
 
-CHUNK_BYTES = 4 * 2**20
 _CHUNKS_PER_SHARD = 4
 _TAG_BITS = np.uint64(32)
 
 
-def probe_blocks(texts: DataFrame, block_words: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The rows of ``texts`` (binary column ``text``) that take part in a hit.
+def probe_blocks(docs: ChunkedDocuments, block_words: int) -> DataFrame:
+    """The keys of the documents that take part in a hit.
 
     A hit is a window that equals one of the non-overlapping blocks of any text, other than itself.
     The arrays ``position`` and ``anchor`` give the first word and the 64-bit hash of all those
     windows and blocks. None is missed, but as tags are shorter than hashes, a few more may appear.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_chunks = max(math.ceil(n_bytes / chunk_bytes), _CHUNKS_PER_SHARD * cores)
-    prober = _Prober(block_words, n_chunks // _CHUNKS_PER_SHARD)
+    n_shards = math.ceil(docs.n_chunks / _CHUNKS_PER_SHARD)
+    prober = _Prober(block_words, n_shards)
 
-    chunk = F.pmod(F.xxhash64(*texts.columns), F.lit(n_chunks))
-    chunks = texts.withColumn("chunk", chunk).groupBy("chunk")
+    chunks = docs.texts.groupBy("chunk")
     packets = chunks.applyInArrow(
-        lambda rows: prober.ask(rows), "shard long, sender long, windows binary, blocks binary"
+        lambda rows: prober.ask(rows), "shard int, sender int, windows binary, blocks binary"
     )
-    answers = packets.groupBy("shard").applyInArrow(
-        lambda rows: prober.answer(rows), "sender long, addresses binary"
-    )
-    found = StructType.fromDDL("position array<int>, anchor array<long>")
-    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(
-        lambda rows, hits: prober.locate(rows, hits), StructType([*texts.schema, *found])
+    shards = packets.repartitionById(n_shards, "shard").groupBy("shard")
+    answers = shards.applyInArrow(lambda rows: prober.answer(rows), "sender int, addresses binary")
+    returned = answers.repartitionById(docs.n_partitions, "sender")
+    return chunks.cogroup(returned.groupBy("sender")).applyInArrow(
+        lambda rows, hits: prober.locate(rows, hits),
+        "doc_id long, text_hash long, position array<int>, anchor array<long>",
     )
 
 
@@ -69,7 +64,7 @@ class _Prober:
 
         return pa.table(
             {
-                "shard": shards.view(np.int64),
+                "shard": shards.astype(np.int32),
                 "sender": pa.repeat(chunk["chunk"][0], len(shards)),
                 "windows": tags(windows),
                 "blocks": tags(blocks),
@@ -100,7 +95,7 @@ class _Prober:
             positions.append(found.astype(np.int32))
             anchors.append(hashes[found].view(np.int64))
         return (
-            chunk.drop_columns("chunk")
+            chunk.drop_columns(["chunk", "text"])
             .append_column("position", pa.array(positions, pa.list_(pa.int32())))
             .append_column("anchor", pa.array(anchors, pa.list_(pa.int64())))
             .filter([len(found) > 0 for found in positions])

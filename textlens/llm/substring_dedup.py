@@ -23,18 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.block_probes import CHUNK_BYTES, probe_blocks
-from textlens.llm.corpus import (
-    KEY,
-    attach,
-    document_key,
-    keyed_texts,
-    lookup,
-    one_row_per_key,
-    settle,
-    text_of,
-    with_fields,
-)
+from textlens.llm.block_probes import probe_blocks
+from textlens.llm.chunks import CHUNK_BYTES, CHUNK_KEY, ChunkedDocuments
+from textlens.llm.corpus import KEY, lookup, settle, text_of, with_fields
 from textlens.llm.expressions import WHITE_SPACE, or_empty
 from textlens.llm.sequences import hash_each, merge_spans
 from textlens.llm.tasks import row_function
@@ -65,17 +56,13 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    key, block = document_key(id_col, text_col), (min_words + 1) // 2
-    texts = (
-        keyed_texts(one_row_per_key(docs, key), key, text_col)
-        .where("doc_id IS NOT NULL")
-        .selectExpr("bigint(doc_id) AS doc_id", "text_hash", "binary(text) AS text")
-    )
-    hits = settle(probe_blocks(texts, block, chunk_bytes))
+    block = (min_words + 1) // 2
+    chunked = ChunkedDocuments(docs, id_col, text_col, chunk_bytes)
+    hits = settle(probe_blocks(chunked, block))
     places = settle(_shared_places(hits, block))
-    texts, few = hits.select(*KEY, "text"), F.col("n_places") <= max_paired_places
-    extensions = settle(_extend_in_pairs(places.where(few), texts, block, min_words)).union(
-        _extend_in_groups(places.where(~few), texts, block, min_words)
+    few = F.col("n_places") <= max_paired_places
+    extensions = settle(_extend_in_pairs(places.where(few), chunked, block, min_words)).union(
+        _extend_in_groups(places.where(~few), chunked, block, min_words)
     )
     spans = F.collect_list(F.struct("start", "end", "source_id")).alias("spans")
     merged = row_function(_maximal_repeats, _REPEATS)("spans.start", "spans.end", "spans.source_id")
@@ -83,7 +70,7 @@ def remove_repeated_passages(
 
     cut = row_function(_cut_words, "n_words long, n_removed long, kept_text string")
     return with_fields(
-        attach(docs, repeats, key).withColumn("repeats", or_empty("repeats")),
+        chunked.rows_with(repeats).withColumn("repeats", or_empty("repeats")),
         cut(text_of(text_col).cast("binary"), "repeats.start", "repeats.end"),
         ["n_words", "n_removed", "kept_text"],
     )
@@ -101,40 +88,47 @@ def _shared_places(hits: DataFrame, block: int) -> DataFrame:
     return lookup(places, shared, ["anchor"])
 
 
-def _extend_in_pairs(places: DataFrame, texts: DataFrame, block: int, min_words: int) -> DataFrame:
-    """Send each block's surroundings, never its whole text, to the later documents that hit it."""
-    reach = min_words - block
-    blocks = (
-        places.where((F.col("position") % block == 0) & (F.col("doc_id") < F.col("last")))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("position", "anchor")).alias("blocks"))
-    )
+def _extend_in_pairs(
+    places: DataFrame, docs: ChunkedDocuments, block: int, min_words: int
+) -> DataFrame:
+    """Send each block's surroundings, never its whole text, to the later documents that hit it.
+
+    Places are paired before any words are fetched, so that an excerpt is shuffled only once.
+    """
+    blocks = places.where((F.col("position") % block == 0) & (F.col("doc_id") < F.col("last")))
+    targets = places.select("anchor", F.struct(*KEY, "position").alias("target"))
+    pairs = blocks.join(targets, "anchor").where("doc_id < target.doc_id")
+    # In the order of the text, overlapping excerpts follow each other and compress well.
+    in_order = F.sort_array(F.collect_list(F.struct("position", "target")))
+    wanted = docs.deal(pairs).groupBy(*CHUNK_KEY).agg(in_order.alias("pairs"))
     surround = row_function(
-        partial(_surroundings, block=block, reach=reach),
-        "array<struct<anchor: long, lead: int, excerpt: binary>>",
+        partial(_surroundings, block=block, reach=min_words - block),
+        "array<struct<lead: int, excerpt: binary>>",
     )
-    sources = lookup(texts, blocks, KEY).select(
-        F.col("doc_id").alias("source_id"),
-        F.inline(surround("text", "blocks.position", "blocks.anchor")),
+    around = surround("text", "pairs.position").alias("around")
+    excerpts = docs.with_texts(wanted).select(
+        F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("pairs", around))
     )
     hits = (
-        places.join(sources, "anchor")
-        .where("source_id < doc_id")
-        .groupBy(*KEY)
+        docs.deal(excerpts.select("pairs.target.*", "around.*", "source_id"))
+        .groupBy(*CHUNK_KEY)
         .agg(F.collect_list(F.struct("position", "lead", "excerpt", "source_id")).alias("hits"))
     )
     extend = row_function(partial(_extend, min_words=min_words), _REPEATS)
-    return lookup(texts, hits, KEY).select(*KEY, F.inline(extend("text", "hits")))
+    return docs.with_texts(hits).select(*KEY, F.inline(extend("text", "hits")))
 
 
-def _extend_in_groups(places: DataFrame, texts: DataFrame, block: int, min_words: int) -> DataFrame:
+def _extend_in_groups(
+    places: DataFrame, docs: ChunkedDocuments, block: int, min_words: int
+) -> DataFrame:
     """Match the extensions of crowded anchors by their 128-bit digests, with one row for each."""
     positions = places.groupBy(*KEY).agg(F.collect_list("position").alias("positions"))
     widen = row_function(
         partial(_extensions, block=block, min_words=min_words),
         "array<struct<start: int, digest: binary>>",
     )
-    widened = lookup(texts, positions, KEY).select(*KEY, widen("text", "positions").alias("each"))
+    texts = docs.with_texts(docs.deal(positions))
+    widened = texts.select(*KEY, widen("text", "positions").alias("each"))
     extensions = settle(widened).select(*KEY, F.inline("each"))
     owners = (
         extensions.groupBy("digest")
@@ -148,15 +142,13 @@ def _extend_in_groups(places: DataFrame, texts: DataFrame, block: int, min_words
     return starts.select(*KEY, F.inline(cover("starts", "source_id")))
 
 
-def _surroundings(
-    text: bytes, positions: list[int], anchors: list[int], block: int, reach: int
-) -> list[tuple]:
+def _surroundings(text: bytes, positions: list[int], block: int, reach: int) -> list[tuple]:
     """Each block with up to ``reach`` words on either side, and how many of them lead up to it."""
     words = text.split()
     leads = [min(position, reach) for position in positions]
     return [
-        (anchor, lead, b" ".join(words[position - lead : position + block + reach]))
-        for position, anchor, lead in zip(positions, anchors, leads)
+        (lead, b" ".join(words[position - lead : position + block + reach]))
+        for position, lead in zip(positions, leads)
     ]
 
 
