snapshot_upsert: scan a batch and each stored part once per merge

Symptom: Merging snapshots into the archive read the same files over and over.
Evidence: Each batch was scanned three times (keys, semi join, latest state) and the newer stored parts twice; 45 stages scanned files on 0.01 GB.
Fix: Reduce the batch to each petition's latest state once and work from that checkpoint, and pick the newest of the narrowed stored rows with a window instead of a self-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 628 s, shuffle 1.90 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 6.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2481 -> 2023 s, shuffle 12.79 -> 13.22 GB, spill 0.00 -> 0.00 GB, read 52.80 -> 36.51 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 755 -> 554 s, shuffle 1.81 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 6.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,8 +7,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.execution import materialize
 from textlens.functions.columns import literal
-from textlens.operators.snapshots import archive_rows, changed_rows
+from textlens.operators.snapshots import archive_rows, changed_rows, latest_states
 from textlens.operators.terms import term_statistics, with_words
 from textlens.operators.vocabulary import VocabularySettings, select_vocabulary
 from textlens.operators.word_lists import StopList
@@ -38,7 +39,8 @@ class Archive:
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         """The rows that a batch would write. Petitions that it does not touch are not shuffled."""
-        return changed_rows(self.table.around(snapshots), snapshots)
+        latest = materialize(latest_states(snapshots))
+        return changed_rows(self.table.around(latest), latest, are_latest=True)
 
     def read(self) -> DataFrame:
         """Each petition's current state, the snapshot that it came from and its ``status``."""

@@ -36,18 +36,24 @@ def archive_rows(petitions: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(current: DataFrame, snapshots: DataFrame) -> DataFrame:
+def latest_states(snapshots: DataFrame) -> DataFrame:
+    """One row per petition, with all that :func:`changed_rows` needs of a batch."""
+    return latest_snapshots(snapshots, *STATE_COLUMNS, "snapshot_id", "seen_at")
+
+
+def changed_rows(current: DataFrame, snapshots: DataFrame, are_latest: bool = False) -> DataFrame:
     """The rows that a batch of snapshots adds to ``current`` or replaces in it.
 
     Any snapshot beats the archive, but none beats one that is as recent or more so. Late and
     repeated snapshots thus yield nothing. A replaced row remembers its ``archived`` state, so that
     ``status`` always compares with the archive and not with the previous snapshot.
+
+    ``current`` is shuffled, and need only hold the batch's petitions. ``are_latest`` says that
+    ``snapshots`` already comes from :func:`latest_states`.
     """
     state = F.struct(*STATE_COLUMNS)
     from_archive = F.col("snapshot_id").isNull()
-    # Narrowed first, so that a small batch is broadcast and the stored table is not shuffled.
-    touched = current.join(snapshots.select("article_id").distinct(), "article_id", "left_semi")
-    stored = touched.select(
+    stored = current.select(
         "article_id",
         F.when(~from_archive, recency()).alias("stored_recency"),
         F.when(from_archive, state).otherwise(F.col("archived")).alias("archived"),
@@ -57,9 +63,9 @@ def changed_rows(current: DataFrame, snapshots: DataFrame) -> DataFrame:
         .when(state.eqNullSafe(F.col("archived")), "unchanged")
         .otherwise("updated")
     )
+    latest = snapshots if are_latest else latest_states(snapshots)
     return (
-        latest_snapshots(snapshots, *STATE_COLUMNS, "snapshot_id", "seen_at")
-        .join(stored, "article_id", "left")
+        latest.join(stored, "article_id", "left")
         .where(F.col("stored_recency").isNull() | (recency() > F.col("stored_recency")))
         .withColumn("status", status)
         .select(current.columns)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.execution import materialize
@@ -162,15 +162,14 @@ class UpsertTable(_BatchTable):
     def around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys of ``rows``, and of a few others.
 
-        The rest of the table is dropped as it is scanned, before the parts are merged.
+        The rest of the table is dropped as it is scanned, before the parts are merged. ``rows``
+        is read twice, so it should be a stored result rather than a costly plan.
         """
         parts = self._parts(self.latest())
         stored = self._rows(parts).schema
         keys = rows.select([F.col(name).cast(stored[name].dataType) for name in self.key])
-        keys = materialize(keys.distinct())
         within, sieve = ranges_of(keys, self.key[0]), sieve_of(keys)
-        found = self._current(parts, lambda some: sieve(self._rows(some).where(within)))
-        return found.drop(_BATCH)
+        return self._current(sieve(self._rows(parts).where(within))).drop(_BATCH)
 
     def read_in_place(self) -> DataFrame:
         """:meth:`read` for a table whose first part is large and mostly still current.
@@ -181,20 +180,26 @@ class UpsertTable(_BatchTable):
         if len(parts) == 1:
             return self._rows(parts).drop(_BATCH)
         sieve = sieve_of(self._rows(parts[1:]).select(self.key))
-        touched = self._current(parts, lambda some: sieve(self._rows(some)))
+        touched = self._current(sieve(self._rows(parts)))
         return sieve(self._rows(parts[:1]), "left_anti").unionByName(touched).drop(_BATCH)
 
     def _merged(self, parts: list[str]) -> DataFrame:
-        return self._current(parts, self._rows)
-
-    def _current(self, parts: list[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
-        rows = read(parts)
+        rows = self._rows(parts)
         if len(parts) == 1:
             return rows
-        newest = read(parts[1:]).groupBy(self.key).agg(F.max(_BATCH).alias("_newest"))
+        newest = self._rows(parts[1:]).groupBy(self.key).agg(F.max(_BATCH).alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col(_BATCH) == F.col("_newest"))
         return rows.join(newest, self.key, "left").where(is_current).select(rows.columns)
 
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Merge all stored rows of some keys in one scan, where :meth:`_merged` takes two.
+
+        All of ``rows`` are shuffled, so they should have been narrowed down first.
+        """
+        newest = F.max(_BATCH).over(Window.partitionBy(self.key))
+        is_current = reduce(or_, map(F.isnull, self.key), F.col(_BATCH) == F.col("_newest"))
+        return rows.withColumn("_newest", newest).where(is_current).select(rows.columns)
+
 
 class CountTable(_BatchTable):
     """A table of counters, in which a batch adds to the earlier counts of its keys."""
