snapshot_upsert: part a batch's id ranges at their widest gaps

Symptom: Four of eight batches read the whole stored archive, although three of those touch only a third of it or less.
Evidence: The 16 ranges held equal shares of the ids, so one stray id stretched a range over the table (over 2,000,000 rows a batch on 0.08 GB), and finding them took five stages.
Fix: Find where integer ids lie with one bounded aggregate and leave out the widest gaps; other keys, and ids too close together for that, keep equal shares.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 628 s, shuffle 1.90 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 6.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2481 -> 2023 s, shuffle 12.79 -> 13.22 GB, spill 0.00 -> 0.00 GB, read 52.80 -> 36.51 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 755 -> 554 s, shuffle 1.81 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 6.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,10 +13,12 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from textlens.execution import materialize
 from textlens.functions.columns import literal
@@ -33,13 +35,33 @@ _FILTER_WORDS = 2**19
 
 
 def ranges_of(rows: DataFrame, column: str, n_ranges: int = 16) -> Column:
-    """A filter of at most ``n_ranges`` intervals that hold every non-null value of a column."""
-    values = rows.select(column).dropna().distinct().repartitionByRange(n_ranges, column)
-    ranges = values.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
-    within = (F.col(column).between(literal(low), literal(high)) for _, low, high in ranges)
+    """A filter of at most ``n_ranges`` intervals that hold every non-null value of a column.
+
+    Scattered integers are parted at their widest gaps, so that a few stray ids do not stretch an
+    interval over the whole table. All other values are parted into equal shares.
+    """
+    values, ends, ranges = rows.select(column).dropna(), (F.min(column), F.max(column)), []
+    if isinstance(values.schema[0].dataType, IntegralType):
+        # Steps of a thousandth of the value, of which all 64-bit integers take fewer than 90,000.
+        ranges = values.groupBy(F.floor(F.asinh(column) * 1000)).agg(*ends).collect()
+    if len(ranges) < n_ranges:
+        shares = values.distinct().repartitionByRange(n_ranges, column)
+        ranges = shares.groupBy(F.spark_partition_id()).agg(*ends).collect()
+    bridged = _bridged(sorted((low, high) for _, low, high in ranges), n_ranges)
+    within = (F.col(column).between(literal(low), literal(high)) for low, high in bridged)
     return reduce(or_, within, F.lit(False))
 
 
+def _bridged(ranges: list[tuple], n_ranges: int) -> list[tuple]:
+    """Join sorted, disjoint intervals across their narrowest gaps until ``n_ranges`` are left."""
+    if len(ranges) <= n_ranges:
+        return ranges
+    lows, highs = zip(*ranges)
+    widest_first = sorted(range(1, len(ranges)), key=lambda cut: highs[cut - 1] - lows[cut])
+    cuts = [0, *sorted(widest_first[: n_ranges - 1]), len(ranges)]
+    return [(lows[first], highs[end - 1]) for first, end in pairwise(cuts)]
+
+
 def sieve_of(keys: DataFrame) -> Callable[..., DataFrame]:
     """A step that keeps all rows with one of ``keys``, and few others, without shuffling any.
 
