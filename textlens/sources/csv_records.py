@@ -54,12 +54,14 @@ def records_from_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     name and line, so exports that are named by date supersede each other. Lines end in LF or CRLF.
     """
     scanned = materialize(_in_blocks(lines))
-    blocks = materialize(_describe_blocks(scanned))
+    outline = materialize(_outline(scanned))
+    with_tops = materialize(_describe_blocks(outline))
+    blocks = with_tops.drop("top")
     are_few = blocks.count() <= _MAX_BROADCAST_BLOCKS
-    described = scanned.select("block", "lines", "telling").join(
+    described = outline.select("block", "telling").join(
         F.broadcast(blocks) if are_few else blocks, "block"
     )
-    spans = materialize(_long_records(materialize(_telling_lines(described))))
+    spans = materialize(_long_records(_telling_lines(described)))
 
     layouts = _with_spans(blocks, spans)
     if are_few and spans.count() <= _MAX_BROADCAST_SPANS:
@@ -79,7 +81,9 @@ def records_from_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
         )
         .select("opening.*", "line")
     )
-    return long_records.unionByName(single.select(*place, "line")).select(
+    # Headers come from the summary of the blocks, so asking only for them reads no other line.
+    data = long_records.unionByName(single.select(*place, "line")).where("line_no != 0")
+    return _header_lines(with_tops).unionByName(data).select(
         (F.col("line_id") + first_id).alias("record_id"),
         "file_name",
         "record_no",
@@ -139,30 +143,49 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _describe_blocks(scanned: DataFrame) -> DataFrame:
+def _outline(scanned: DataFrame) -> DataFrame:
+    """All that it takes of a block to find its records, gathered in one pass over the lines.
+
+    That is its size, its ``telling`` lines and, in a file's first split, its ``top`` line.
+    """
+
+    def placed(place: Column) -> Column:
+        return F.struct(place.alias("place"), F.col("lines")[place].alias("line"))
+
+    return scanned.select(
+        *_BLOCK,
+        "split",
+        F.when(F.col("split") == 0, F.col("lines")[0]).alias("top"),
+        F.size("lines").alias("n_lines"),
+        F.transform("telling", placed).alias("telling"),
+    )
+
+
+def _describe_blocks(outline: DataFrame) -> DataFrame:
     """Per block, its file's ``header`` and its first line's number in the file and in all files.
 
     Only these summary rows are ever sorted across blocks.
     """
-    top = F.when(F.col("split") == 0, _without_line_end(F.col("lines")[0])).alias("top")
-    blocks = scanned.select(*_BLOCK, "split", top, F.size("lines").alias("n_lines"))
     in_file = Window.partitionBy("file_name").orderBy("split", "block")
     in_all = Window.orderBy("file_name", "split", "block")
-    header = F.first(csv_text.field_values(F.col("top"))).over(in_file)
-    return blocks.select(
+    header = F.first(csv_text.field_values(_without_line_end(F.col("top")))).over(in_file)
+    return outline.select(
         *_BLOCK,
+        "top",
         F.coalesce(header, F.array()).alias("header"),
         (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("top_no"),
         (F.sum("n_lines").over(in_all) - F.col("n_lines")).alias("top_id"),
     )
 
 
-def _telling_lines(blocks: DataFrame) -> DataFrame:
-    def numbered(place: Column) -> Column:
-        line_id = F.col("top_id") + place
-        return F.struct(line_id.alias("line_id"), F.col("lines")[place].alias("line"))
+def _header_lines(blocks: DataFrame) -> DataFrame:
+    place = ["top_id AS line_id", "file_name", "top_no AS record_no", "top_no AS line_no"]
+    return blocks.where("top_no = 0").selectExpr(*place, "header", "top AS line")
 
-    return blocks.select(*_BLOCK, "header", F.inline(F.transform("telling", numbered)))
+
+def _telling_lines(blocks: DataFrame) -> DataFrame:
+    lines = blocks.select(*_BLOCK, "header", "top_id", F.inline("telling"))
+    return lines.selectExpr(*_BLOCK, "header", "top_id + place AS line_id", "line")
 
 
 def _with_spans(blocks: DataFrame, spans: DataFrame) -> DataFrame:
